@@ -153,3 +153,102 @@ def application_school_year(events: DataFrame) -> DataFrame:
     """Per application, its repaired school year (the largest repaired year
     among its events); needs ``schooljaar_afgeleid``."""
     return events.groupBy(*APP_KEYS).agg(F.max("schooljaar_afgeleid").alias("schooljaar_afgeleid"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the collapse
+# computes; tests compare the Spark operators with it.  Ends with the
+# ``apps`` relation so that other statements can continue from it.
+APPLICATIONS_SQL_CTE = """
+WITH app_base AS (
+  SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode,
+         CAST(date_diff('day', min(CAST(begindatum AS DATE)), max(CAST(begindatum AS DATE))) AS INT)
+           AS application_duration_days,
+         string_agg(coalesce(status, 'NA'), ', ' ORDER BY event_seq) AS statusses,
+         CASE WHEN bool_or(coalesce(status = 'ENROLLED', false)) THEN true
+              WHEN bool_or(status IS NULL) THEN NULL ELSE false END AS is_enrolled,
+         min(CAST(begindatum AS DATE)) AS first_date
+  FROM status_events GROUP BY 1, 2, 3, 4
+), track_first AS (
+  SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode, leertrajectmbo AS v,
+         min(event_seq) AS s
+  FROM status_events WHERE leertrajectmbo IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+), tracks AS (
+  SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode,
+         string_agg(v, ', ' ORDER BY s) AS leertrajectmbo
+  FROM track_first GROUP BY 1, 2, 3, 4
+), source_first AS (
+  SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode, statussource AS v,
+         min(event_seq) AS s
+  FROM status_events WHERE statussource IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+), sources AS (
+  SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode,
+         string_agg(v, ', ' ORDER BY s) AS statussource
+  FROM source_first GROUP BY 1, 2, 3, 4
+), app_joined AS (
+  SELECT a.*, t.leertrajectmbo, s.statussource
+  FROM app_base a
+  LEFT JOIN tracks t ON a.bsnhash IS NOT DISTINCT FROM t.bsnhash
+    AND a.schooljaar IS NOT DISTINCT FROM t.schooljaar
+    AND a.opleidingcode IS NOT DISTINCT FROM t.opleidingcode
+    AND a.instellingserkenningscode IS NOT DISTINCT FROM t.instellingserkenningscode
+  LEFT JOIN sources s ON a.bsnhash IS NOT DISTINCT FROM s.bsnhash
+    AND a.schooljaar IS NOT DISTINCT FROM s.schooljaar
+    AND a.opleidingcode IS NOT DISTINCT FROM s.opleidingcode
+    AND a.instellingserkenningscode IS NOT DISTINCT FROM s.instellingserkenningscode
+), sy_inst AS (
+  SELECT bsnhash, schooljaar,
+         count(DISTINCT coalesce(instellingserkenningscode, chr(0))) AS n_inst
+  FROM app_base GROUP BY 1, 2
+), apps AS (
+  SELECT j.*,
+         count(*) OVER (PARTITION BY j.bsnhash, j.schooljaar) AS applications_total_number,
+         count(*) OVER (PARTITION BY j.bsnhash, j.schooljaar, j.instellingserkenningscode)
+           AS applications_total_number_within_institution,
+         y.n_inst AS applications_total_number_of_institutions
+  FROM app_joined j JOIN sy_inst y
+    ON j.bsnhash IS NOT DISTINCT FROM y.bsnhash AND j.schooljaar IS NOT DISTINCT FROM y.schooljaar
+), apps_flagged AS (
+  SELECT *, applications_total_number > 1 AS applications_is_multiple,
+         applications_total_number_within_institution > 1
+           AS applications_is_multiple_within_institution,
+         applications_total_number_of_institutions > 1
+           AS applications_is_multiple_across_institutions,
+         CASE WHEN applications_total_number_within_institution > 1
+                   AND applications_total_number_of_institutions > 1 THEN 'within_and_across'
+              WHEN applications_total_number_within_institution > 1 THEN 'within'
+              WHEN applications_total_number_of_institutions > 1 THEN 'across'
+              ELSE 'single' END AS pattern_type
+  FROM apps
+)
+"""
+
+COLLAPSE_EVENTS_SQL = APPLICATIONS_SQL_CTE + """
+SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode, application_duration_days,
+       statusses, is_enrolled, leertrajectmbo, statussource, applications_total_number,
+       applications_total_number_within_institution, applications_total_number_of_institutions,
+       applications_is_multiple, applications_is_multiple_within_institution,
+       applications_is_multiple_across_institutions
+FROM apps_flagged
+"""
+
+LATEST_ATTRIBUTES_SQL = """
+SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode,
+       arg_max_null(leeftijdscategorie, (begindatum IS NOT NULL, CAST(begindatum AS DATE), -event_seq))
+         AS leeftijdscategorie,
+       arg_max_null(postcodecijfers, (begindatum IS NOT NULL, CAST(begindatum AS DATE), -event_seq))
+         AS postcodecijfers
+FROM status_events GROUP BY 1, 2, 3, 4
+"""
+
+COLLAPSE_BY_ATTRIBUTES_SQL = """
+WITH g AS (
+  SELECT bsnhash, schooljaar, opleidingcode, instellingserkenningscode, leeftijdscategorie,
+         postcodecijfers,
+         CAST(date_diff('day', min(CAST(begindatum AS DATE)), max(CAST(begindatum AS DATE))) AS INT)
+           AS application_duration_days,
+         CASE WHEN bool_or(coalesce(status = 'ENROLLED', false)) THEN true
+              WHEN bool_or(status IS NULL) THEN NULL ELSE false END AS is_enrolled
+  FROM status_events GROUP BY 1, 2, 3, 4, 5, 6
+)
+SELECT *, count(*) OVER (PARTITION BY bsnhash, schooljaar) AS applications_total_number FROM g
+"""

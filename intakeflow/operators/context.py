@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import status_numeric
 from intakeflow.operators.common import sequential_ids
+from intakeflow.operators.enrich import STATUS_NUMERIC_SQL
 from intakeflow.schema import APP_KEYS, SY_KEYS, require_columns
 
 _DAY = "__day"
@@ -100,3 +101,50 @@ def with_context(events: DataFrame) -> DataFrame:
            .withColumnsRenamed({c: f"__id_{c}" for c in APP_KEYS}))
     joined = e.join(ids, [e[c].eqNullSafe(ids[f"__id_{c}"]) for c in APP_KEYS], "left")
     return joined.drop(*[f"__id_{c}" for c in APP_KEYS])
+
+
+# Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
+# operators with it.
+_APP = "bsnhash, schooljaar, opleidingcode, instellingserkenningscode"
+_DATED = f"""
+WITH e AS (SELECT *, CAST(begindatum AS DATE) AS d, {STATUS_NUMERIC_SQL} AS sn FROM status_events)
+"""
+
+APPLICATION_ID_SQL = f"""
+SELECT {_APP},
+       dense_rank() OVER (ORDER BY bsnhash ASC NULLS FIRST, schooljaar ASC NULLS FIRST,
+                          opleidingcode ASC NULLS FIRST,
+                          instellingserkenningscode ASC NULLS FIRST) AS group_id,
+       count(*) AS events
+FROM status_events GROUP BY 1, 2, 3, 4
+"""
+
+STATUS_PROGRESSION_SQL = _DATED + f"""
+SELECT event_seq, lag(status) OVER w AS prev_status,
+       (lag(status) OVER w IS NULL) OR coalesce(sn > lag(sn) OVER w, false) AS is_status_upgrade,
+       CAST(date_diff('day', min(d) OVER (PARTITION BY {_APP}), d) AS INT)
+         AS days_since_first_application
+FROM e WINDOW w AS (PARTITION BY {_APP} ORDER BY d ASC NULLS LAST, event_seq)
+"""
+
+STUDENT_SEQUENCE_SQL = _DATED + f"""
+, n AS (SELECT bsnhash, schooljaar,
+               count(DISTINCT concat_ws(chr(1), coalesce(opleidingcode, chr(0)),
+                                        coalesce(instellingserkenningscode, chr(0)))) AS apps
+        FROM status_events GROUP BY 1, 2)
+SELECT e.event_seq,
+       CAST(row_number() OVER (PARTITION BY e.bsnhash, e.schooljaar
+                               ORDER BY e.d ASC NULLS LAST, e.event_seq) AS INT)
+         AS applications_so_far,
+       n.apps > 1 AS student_other_applications_exist
+FROM e JOIN n ON e.bsnhash IS NOT DISTINCT FROM n.bsnhash
+             AND e.schooljaar IS NOT DISTINCT FROM n.schooljaar
+"""
+
+STUDENT_BEST_STATUS_SQL = _DATED + """
+, b AS (SELECT event_seq, sn,
+               CAST(max(sn) OVER (PARTITION BY bsnhash, schooljaar ORDER BY d ASC NULLS LAST
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INT) AS best
+        FROM e)
+SELECT event_seq, best AS student_max_status_numeric, sn = best AS student_is_max_status FROM b
+"""

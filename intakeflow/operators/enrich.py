@@ -169,3 +169,118 @@ def attach_programme_name(df: DataFrame, programmes: DataFrame) -> DataFrame:
     d = df.withColumn("_code_int", whole_number(F.col("opleidingcode")))
     return (d.join(progs, d["_code_int"] == progs["_prog_code"], "left")
             .drop("_prog_code", "_code_int"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the derived columns;
+# tests compare the Spark operators with it.
+STATUS_NUMERIC_SQL = """CAST(CASE status WHEN 'ENROLLED' THEN 6 WHEN 'OFFERED' THEN 5
+  WHEN 'RECEIVED' THEN 4 WHEN 'SUBMITTED' THEN 3 WHEN 'WITHDRAWN' THEN 2 WHEN 'REJECTED' THEN 1
+  ELSE 0 END AS INT)"""
+STATUS_LABEL_SQL = """CASE status WHEN 'ENROLLED' THEN 'Enrolled' WHEN 'OFFERED' THEN 'Offered'
+  WHEN 'RECEIVED' THEN 'Received' WHEN 'SUBMITTED' THEN 'Submitted'
+  WHEN 'WITHDRAWN' THEN 'Withdrawn' WHEN 'REJECTED' THEN 'Rejected' END"""
+WEEK_SQL = "CAST((dayofyear(begindatum) - 1) // 7 + 1 AS INT)"
+ACADEMIC_WEEK_SQL = ("CAST(CASE WHEN month(begindatum) >= 10 THEN (dayofyear(begindatum) - 1) // 7 + 1"
+                     " - 39 ELSE (dayofyear(begindatum) - 1) // 7 + 1 + 13 END AS INT)")
+ACADEMIC_MONTH_SQL = ("CAST(CASE WHEN month(begindatum) >= 10 THEN month(begindatum) - 9"
+                      " ELSE month(begindatum) + 3 END AS INT)")
+VALID_POSTCODE_SQL = "coalesce(regexp_full_match(postcodecijfers, '[0-9]{4}'), false)"
+PROGRAMME_CODE_INT_SQL = r"""CASE WHEN regexp_full_match(trim(opleidingcode),
+  '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  THEN TRY_CAST(trunc(TRY_CAST(trim(opleidingcode) AS DOUBLE)) AS INT) END"""
+
+SCHOOL_YEAR_SQL_CTE = """
+WITH candidates AS (
+  SELECT *,
+    CAST(year(createdat) + CASE WHEN month(createdat) >= 10 THEN 1 ELSE 0 END AS INT)
+      AS schooljaar_afgeleid_created,
+    CAST(year(startmoment) - CASE WHEN month(startmoment) < 8 THEN 1 ELSE 0 END AS INT)
+      AS schooljaar_afgeleid_startmoment
+  FROM status_events
+), repaired AS (
+  SELECT *, CAST(CASE
+    WHEN schooljaar = schooljaar_afgeleid_startmoment AND schooljaar = schooljaar_afgeleid_created
+      THEN schooljaar
+    WHEN schooljaar = 0 THEN schooljaar_afgeleid_created
+    WHEN schooljaar = schooljaar_afgeleid_startmoment AND schooljaar_afgeleid_created = schooljaar - 1
+      AND month(createdat) IN (8, 9) THEN schooljaar
+    WHEN schooljaar = schooljaar_afgeleid_startmoment AND schooljaar_afgeleid_created = schooljaar + 1
+      AND month(createdat) = 10 AND day(createdat) = 1 THEN schooljaar
+    WHEN schooljaar = schooljaar_afgeleid_startmoment AND schooljaar_afgeleid_created = schooljaar + 1
+      AND CAST(createdat AS DATE) < startmoment THEN schooljaar
+    WHEN schooljaar = schooljaar_afgeleid_startmoment AND schooljaar_afgeleid_created > schooljaar + 1
+      AND month(createdat) = 10 AND day(createdat) = 1 THEN schooljaar_afgeleid_created - 1
+    WHEN schooljaar_afgeleid_created > schooljaar THEN schooljaar_afgeleid_created
+    ELSE schooljaar END AS INT) AS schooljaar_afgeleid
+  FROM candidates
+)
+"""
+
+SIMPLE_SCHOOL_YEAR_SQL_CTE = """
+WITH simple_candidates AS (
+  SELECT *,
+    CAST(year(createdat) + CASE WHEN month(createdat) >= 10 THEN 1 ELSE 0 END AS INT) AS c_year,
+    CAST(year(begindatum) - CASE WHEN month(begindatum) < 8 THEN 1 ELSE 0 END AS INT) AS s_year
+  FROM status_events
+), simple_repaired AS (
+  SELECT *, CAST(CASE
+    WHEN schooljaar = s_year AND schooljaar = c_year THEN schooljaar
+    WHEN schooljaar = 0 THEN c_year
+    WHEN schooljaar = s_year AND c_year = schooljaar - 1 AND month(createdat) IN (8, 9) THEN schooljaar
+    WHEN schooljaar = s_year AND c_year = schooljaar + 1 AND month(createdat) = 10
+      AND day(createdat) = 1 THEN schooljaar
+    ELSE coalesce(c_year, schooljaar) END AS INT) AS schooljaar_afgeleid
+  FROM simple_candidates
+)
+"""
+
+ACADEMIC_CALENDAR_SQL = f"""
+SELECT event_seq, CAST(begindatum AS DATE) AS begindatum_parsed, createdat AS created_date_parsed,
+       {WEEK_SQL} AS week_of_year, CAST(year(begindatum) AS INT) AS year_of_date,
+       {ACADEMIC_WEEK_SQL} AS academic_week, {ACADEMIC_MONTH_SQL} AS academic_month
+FROM status_events
+"""
+
+STATUS_RANK_SQL = f"""
+SELECT event_seq, {STATUS_NUMERIC_SQL} AS status_numeric, {STATUS_LABEL_SQL} AS status_proper_case
+FROM status_events
+"""
+
+POSTCODE_FLAGS_SQL = rf"""
+SELECT event_seq, {VALID_POSTCODE_SQL} AS valid_postcode,
+       TRY_CAST(nullif(regexp_extract(postcodecijfers, '-?[0-9]+(\.[0-9]+)?', 0), '') AS DOUBLE)
+         AS postcode_4_numeriek
+FROM status_events
+"""
+
+RECONCILE_SCHOOL_YEAR_SQL = SCHOOL_YEAR_SQL_CTE + """
+SELECT event_seq, schooljaar_afgeleid_created, schooljaar_afgeleid_startmoment, schooljaar_afgeleid
+FROM repaired
+"""
+
+RECONCILE_SCHOOL_YEAR_SIMPLE_SQL = SIMPLE_SCHOOL_YEAR_SQL_CTE + """
+SELECT event_seq, schooljaar_afgeleid FROM simple_repaired
+"""
+
+PREPARE_ENRICHED_EVENTS_SQL = SCHOOL_YEAR_SQL_CTE + f"""
+, prog AS (SELECT Opleidingcode, min(Opleidingsnaam) AS Opleidingsnaam FROM programmes
+           WHERE Opleidingcode IS NOT NULL GROUP BY 1)
+, inst AS (SELECT BRIN, min(school) AS school FROM institutions WHERE BRIN IS NOT NULL GROUP BY 1)
+, coded AS (SELECT *, {PROGRAMME_CODE_INT_SQL} AS opleidingcode_int FROM repaired)
+SELECT c.event_seq, c.opleidingcode_int, p.Opleidingsnaam, i.school,
+       {WEEK_SQL} AS week_of_year, {ACADEMIC_WEEK_SQL} AS academic_week,
+       {ACADEMIC_MONTH_SQL} AS academic_month, {STATUS_NUMERIC_SQL} AS status_numeric,
+       {VALID_POSTCODE_SQL} AS valid_postcode, c.schooljaar_afgeleid
+FROM coded c
+LEFT JOIN prog p ON p.Opleidingcode = c.opleidingcode_int
+LEFT JOIN inst i ON i.BRIN = c.instellingserkenningscode
+"""
+
+DIMENSION_KEY_CHECK_SQL = """
+SELECT 'programmes' AS lookup, CAST(Opleidingcode AS VARCHAR) AS "key", count(*) AS "rows",
+       count(DISTINCT Opleidingsnaam) AS distinct_names
+FROM programmes GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'institutions', BRIN, count(*), count(DISTINCT school)
+FROM institutions GROUP BY 2 HAVING count(*) > 1
+"""

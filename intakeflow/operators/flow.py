@@ -18,6 +18,8 @@ from intakeflow.functions import calendar as cal
 from intakeflow.functions import status as stf
 from intakeflow.operators.common import attach_one_row, pct
 from intakeflow.operators.enrich import with_school_year
+from intakeflow.operators.enrich import (ACADEMIC_MONTH_SQL, ACADEMIC_WEEK_SQL, SCHOOL_YEAR_SQL_CTE,
+                                         STATUS_LABEL_SQL)
 from intakeflow.schema import APP_KEYS, require_columns
 
 
@@ -106,3 +108,74 @@ def weekly_status_stock_dense(entries: DataFrame, transitions: DataFrame) -> Dat
     grid = (attach_one_row(weeks, _labels_row(entries))
             .select("academic_week", "academic_month", F.explode("_labels").alias("status")))
     return _stock(entries, transitions, grid)
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the 2024 defaults;
+# tests compare the Spark operators with it.
+_APP = "bsnhash, schooljaar, opleidingcode, instellingserkenningscode"
+FLOW_SQL_CTE = SCHOOL_YEAR_SQL_CTE + f"""
+, f AS (SELECT *, {ACADEMIC_WEEK_SQL} AS academic_week, {ACADEMIC_MONTH_SQL} AS academic_month,
+               {STATUS_LABEL_SQL} AS status_label
+        FROM repaired WHERE schooljaar_afgeleid = 2024),
+f2 AS (SELECT * FROM f WHERE academic_week IS NOT NULL AND status_label IS NOT NULL)
+"""
+DENSE_FLOW_SQL_CTE = f"""
+WITH f AS (SELECT *, {ACADEMIC_WEEK_SQL} AS academic_week, {ACADEMIC_MONTH_SQL} AS academic_month,
+                  coalesce({STATUS_LABEL_SQL}, 'Other') AS status_label
+           FROM status_events WHERE schooljaar = 2024),
+f2 AS (SELECT * FROM f WHERE academic_week IS NOT NULL)
+"""
+
+_ENTRIES = f"""
+, entries AS (SELECT DISTINCT {_APP}, academic_week, academic_month, status_label FROM f2),
+trans AS (
+  SELECT academic_week, academic_month, from_status, status_label AS to_status,
+         count(*) AS transition_count
+  FROM (SELECT *, lag(status_label) OVER (PARTITION BY {_APP} ORDER BY begindatum, event_seq)
+                    AS from_status FROM f2)
+  WHERE from_status IS NOT NULL AND from_status <> status_label GROUP BY 1, 2, 3, 4),
+net AS (
+  SELECT academic_week, status, sum(flow) AS net FROM (
+    SELECT academic_week, status_label AS status, 1 AS flow FROM entries
+    UNION ALL SELECT academic_week, from_status, -transition_count FROM trans) GROUP BY 1, 2),
+labels AS (SELECT DISTINCT status_label AS status FROM entries)
+"""
+
+_STOCK = """
+, stock AS (
+  SELECT g.academic_week, g.academic_month, g.status,
+         CAST(sum(coalesce(n.net, 0)) OVER (PARTITION BY g.status ORDER BY g.academic_week
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS "count"
+  FROM grid g LEFT JOIN net n ON n.academic_week = g.academic_week AND n.status = g.status),
+totals AS (SELECT *, CAST(sum("count") OVER (PARTITION BY academic_week) AS BIGINT) AS total
+           FROM stock)
+SELECT academic_week, academic_month, status, "count", total,
+       100.0 * "count" / NULLIF(total, 0) AS percentage
+FROM totals
+"""
+
+WEEKLY_STATUS_ENTRIES_SQL = FLOW_SQL_CTE + f"""
+SELECT DISTINCT {_APP}, academic_week, academic_month, status_label, 1 AS "count" FROM f2
+"""
+
+STATUS_TRANSITIONS_SQL = FLOW_SQL_CTE + _ENTRIES + """
+SELECT * FROM trans
+"""
+
+MONTH_START_WEEKS_SQL = FLOW_SQL_CTE + """
+SELECT academic_month, min(academic_week) AS first_week FROM f2 GROUP BY 1
+"""
+
+WEEKLY_STATUS_STOCK_SQL = FLOW_SQL_CTE + _ENTRIES + """
+, weeks AS (SELECT academic_week, min(academic_month) AS academic_month FROM entries GROUP BY 1),
+grid AS (SELECT w.academic_week, w.academic_month, l.status FROM weeks w CROSS JOIN labels l)
+""" + _STOCK
+
+WEEKLY_STATUS_STOCK_DENSE_SQL = DENSE_FLOW_SQL_CTE + _ENTRIES + """
+, observed AS (SELECT academic_week, min(academic_month) AS academic_month FROM entries GROUP BY 1),
+span AS (SELECT CAST(range AS INT) AS academic_week FROM range(
+           (SELECT min(academic_week) FROM entries), (SELECT max(academic_week) FROM entries) + 1)),
+weeks AS (SELECT s.academic_week, o.academic_month FROM span s
+          LEFT JOIN observed o ON o.academic_week = s.academic_week),
+grid AS (SELECT w.academic_week, w.academic_month, l.status FROM weeks w CROSS JOIN labels l)
+""" + _STOCK

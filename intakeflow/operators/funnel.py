@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions import calendar as cal
+from intakeflow.operators.applications import APPLICATIONS_SQL_CTE as _APPS
 from intakeflow.operators.applications import with_pattern
 from intakeflow.operators.common import (attach_one_row, distinct_count, enrolled_rate,
                                          pct, rounded)
+from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE as _REPAIRED
 from intakeflow.schema import INSTITUTION, require_columns
 
 ENROLLED = "ENROLLED"
@@ -264,3 +266,169 @@ def filter_years(events: DataFrame, years=(2023, 2024)):
                         F.count_if(F.coalesce(keep, F.lit(False))).alias("rows_kept"))
     report = report.withColumn("share_kept", pct(F.col("rows_kept"), F.col("rows_total"), 1.0))
     return kept, report
+
+
+# Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
+# operators with it.  Statements over applications continue the collapse.
+
+_RATE = "100.0 * count(*) FILTER (WHERE is_enrolled) / NULLIF(count(is_enrolled), 0)"
+
+SUMMARY_STATS_SQL = _APPS + f"""
+SELECT count(*) AS total_applications,
+       count(DISTINCT coalesce(bsnhash, chr(0))) AS total_students,
+       count(*) FILTER (WHERE is_enrolled) AS enrolled_applications,
+       avg(CAST(is_enrolled AS DOUBLE)) AS average_conversion_rate,
+       count(*) / count(DISTINCT coalesce(bsnhash, chr(0))) AS applications_per_student
+FROM apps_flagged
+"""
+
+INSTITUTION_STATS_SQL = _APPS + """
+SELECT instellingserkenningscode, count(*) AS applications,
+       avg(CAST(is_enrolled AS DOUBLE)) AS conversion_rate,
+       count(DISTINCT coalesce(bsnhash, chr(0))) AS students
+FROM apps_flagged GROUP BY 1
+"""
+
+CONVERSION_BY_PATTERN_SQL = _APPS + f"""
+SELECT pattern_type, count(*) AS total, count(*) FILTER (WHERE is_enrolled) AS enrolled,
+       {_RATE} AS conversion_rate
+FROM apps_flagged GROUP BY 1
+"""
+
+APPLICATION_COUNT_DISTRIBUTION_SQL = _APPS + """
+, sy AS (SELECT DISTINCT schooljaar, bsnhash, applications_total_number FROM apps_flagged),
+c AS (SELECT schooljaar, applications_total_number, count(*) AS students FROM sy GROUP BY 1, 2),
+s AS (SELECT *, 100.0 * students / sum(students) OVER (PARTITION BY schooljaar) AS students_pct
+      FROM c)
+SELECT * FROM s WHERE applications_total_number <= 10
+"""
+
+CONVERSION_BY_COUNT_SQL = _APPS + """
+, sy AS (SELECT schooljaar, bsnhash, max(applications_total_number) AS n,
+                bool_or(coalesce(is_enrolled, false)) AS conv
+         FROM apps_flagged GROUP BY 1, 2)
+SELECT schooljaar, n AS applications_total_number, count(*) AS students,
+       count(*) FILTER (WHERE conv) AS converted_students,
+       100.0 * count(*) FILTER (WHERE conv) / count(*) AS student_conversion_rate,
+       100.0 * count(*) FILTER (WHERE conv) / (count(*) * n) AS application_conversion_rate
+FROM sy WHERE n <= 10 GROUP BY schooljaar, n
+"""
+
+PATTERN_RATES_BY_YEAR_SQL = _APPS + f"""
+, p AS (SELECT schooljaar, pattern_type, count(*) AS total,
+               count(*) FILTER (WHERE is_enrolled) AS enrolled, {_RATE} AS conversion_rate
+        FROM apps_flagged GROUP BY 1, 2)
+SELECT *, avg(conversion_rate) OVER (PARTITION BY pattern_type) AS mean_rate_over_years FROM p
+"""
+
+ENROLMENT_CONTRIBUTION_SQL = _APPS + """
+, p AS (SELECT schooljaar, pattern_type, count(*) FILTER (WHERE is_enrolled) AS enrolled,
+               count(*) AS n FROM apps_flagged GROUP BY 1, 2)
+SELECT schooljaar, pattern_type, enrolled,
+       100.0 * enrolled / sum(n) OVER (PARTITION BY schooljaar) AS contribution_pct
+FROM p
+"""
+
+MONTHLY_ACTIVITY_SQL = """
+WITH m AS (
+  SELECT *, CAST(CASE WHEN month(begindatum) >= 10 THEN month(begindatum) - 9
+                      ELSE month(begindatum) + 3 END AS INT) AS academic_month
+  FROM status_events WHERE begindatum IS NOT NULL)
+SELECT schooljaar, academic_month,
+       strftime(make_date(2000, CAST(CASE WHEN academic_month <= 3 THEN academic_month + 9
+                                          ELSE academic_month - 3 END AS BIGINT), 1), '%b')
+         AS month_label,
+       count(*) AS applications, count(DISTINCT coalesce(bsnhash, chr(0))) AS unique_students,
+       count(*) FILTER (WHERE status = 'ENROLLED') AS conversions,
+       100.0 * count(*) FILTER (WHERE status = 'ENROLLED') / count(*) AS conversion_rate
+FROM m GROUP BY schooljaar, academic_month
+"""
+
+MONTHLY_COHORTS_SQL = _APPS + f"""
+, c AS (SELECT *, CAST(date_trunc('month', first_date) AS DATE) AS fm
+        FROM apps_flagged WHERE first_date IS NOT NULL)
+SELECT CAST(CASE WHEN month(fm) >= 10 THEN schooljaar ELSE schooljaar - 1 END AS INT)
+         AS academic_year,
+       fm AS first_month, count(*) AS applications,
+       count(*) FILTER (WHERE is_enrolled) AS conversions, {_RATE} AS conversion_rate
+FROM c GROUP BY 1, 2
+"""
+
+ENROLMENT_COUNTS_SQL = """
+SELECT schooljaar, leertrajectmbo, instellingserkenningscode, opleidingcode,
+       count(*) AS enrolled_events
+FROM status_events WHERE status = 'ENROLLED' GROUP BY 1, 2, 3, 4
+"""
+
+SOURCE_MIX_SQL = """
+SELECT schooljaar, statussource, count(*) AS events FROM status_events GROUP BY 1, 2
+"""
+
+TRACK_MIX_SQL = _APPS + """
+, y AS (SELECT 'year' AS scope, schooljaar, leertrajectmbo AS track_history,
+               count(*) AS applications FROM apps_flagged GROUP BY 2, 3),
+a AS (SELECT 'all' AS scope, CAST(NULL AS INT) AS schooljaar, leertrajectmbo AS track_history,
+             count(*) AS applications FROM apps_flagged GROUP BY 3),
+u AS (SELECT * FROM y UNION ALL SELECT * FROM a)
+SELECT *, 100.0 * applications / sum(applications) OVER (PARTITION BY scope, schooljaar)
+         AS share_pct
+FROM u
+"""
+
+TRACK_SWITCH_RATE_SQL = _APPS + """
+, t AS (SELECT coalesce(contains(leertrajectmbo, ','), false) AS track_changed FROM apps_flagged)
+SELECT track_changed, count(*) AS applications,
+       round_even(100.0 * count(*) / (SELECT count(*) FROM t), 1) AS share_pct
+FROM t GROUP BY 1
+"""
+
+YEARLY_METRICS_SQL = _REPAIRED + """
+, k AS (SELECT 'registered' AS year_kind, schooljaar AS year, bsnhash, status FROM repaired
+        UNION ALL
+        SELECT 'derived', schooljaar_afgeleid, bsnhash, status FROM repaired)
+SELECT year_kind, year, count(*) AS events, count(DISTINCT coalesce(bsnhash, chr(0))) AS students,
+       count(*) FILTER (WHERE status = 'ENROLLED') / count(*) AS enrolled_share
+FROM k GROUP BY 1, 2
+"""
+
+DATASET_OVERVIEW_SQL = """
+SELECT count(*) AS "rows", count(DISTINCT bsnhash) AS students,
+       count(DISTINCT opleidingcode) AS programmes,
+       count(DISTINCT instellingserkenningscode) AS institutions,
+       min(CAST(begindatum AS DATE)) AS first_date, max(CAST(begindatum AS DATE)) AS last_date,
+       count(*) FILTER (WHERE status = 'ENROLLED') / count(*) AS enrolled_share
+FROM status_events
+"""
+
+INSTITUTION_DIRECTORY_SQL = """
+SELECT DISTINCT BRIN AS brin_code, school AS school_name FROM institutions
+WHERE BRIN IS NOT NULL AND school IS NOT NULL AND trim(BRIN) <> '' AND trim(school) <> ''
+"""
+
+ACTIVE_INSTITUTIONS_SQL = """
+SELECT instellingserkenningscode, count(*) AS events FROM status_events
+WHERE instellingserkenningscode IS NOT NULL GROUP BY 1 HAVING count(*) >= 50
+"""
+
+APPLICATIONS_PER_STUDENT_SQL = """
+WITH inst AS (SELECT BRIN, min(school) AS school FROM institutions
+              WHERE BRIN IS NOT NULL GROUP BY 1),
+e AS (SELECT e.*, i.school FROM status_events e
+      JOIN inst i ON e.instellingserkenningscode = i.BRIN WHERE i.school IS NOT NULL),
+k AS (SELECT school,
+             concat_ws(chr(1), coalesce(bsnhash, chr(0)), coalesce(CAST(schooljaar AS VARCHAR), chr(0)),
+                       coalesce(instellingserkenningscode, chr(0))) AS sk,
+             concat_ws(chr(1), coalesce(bsnhash, chr(0)), coalesce(CAST(schooljaar AS VARCHAR), chr(0)),
+                       coalesce(opleidingcode, chr(0)), coalesce(instellingserkenningscode, chr(0)))
+               AS ak
+      FROM e),
+g AS (SELECT school, count(DISTINCT sk) AS students, count(DISTINCT ak) AS applications
+      FROM k GROUP BY 1)
+SELECT school, students, applications, applications / students AS ratio FROM g
+"""
+
+FILTER_YEARS_SQL = """
+SELECT count(*) AS rows_total, count(*) FILTER (WHERE schooljaar IN (2023, 2024)) AS rows_kept,
+       count(*) FILTER (WHERE schooljaar IN (2023, 2024)) / count(*) AS share_kept
+FROM status_events
+"""

@@ -16,6 +16,100 @@ from intakeflow.functions.postcode import postcode_four
 from intakeflow.operators.common import attach_one_row, distinct_count, pct, rounded
 from intakeflow.schema import INSTITUTION
 
+# Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
+# operators with it.  DISTRIBUTION_SQL_CTE ends with the relations ``dist``
+# (the postcode distribution) and ``latest`` (its latest year per institution).
+ENROLLED_POSTCODES_SQL_CTE = """
+WITH ep_num AS (
+  SELECT *, CASE WHEN regexp_full_match(postcodecijfers, '[+-]?[0-9]+')
+                 THEN TRY_CAST(postcodecijfers AS BIGINT) END AS pc_number
+  FROM status_events WHERE status = 'ENROLLED'),
+ep_pad AS (SELECT *, CASE WHEN pc_number IS NOT NULL THEN printf('%04d', pc_number) END AS postcode_4
+           FROM ep_num),
+ep AS (SELECT * FROM ep_pad WHERE postcode_4 IS NOT NULL AND length(postcode_4) <= 4)
+"""
+
+ENROLLED_POSTCODES_SQL = ENROLLED_POSTCODES_SQL_CTE + """
+SELECT event_seq, bsnhash, schooljaar, instellingserkenningscode, postcode_4 FROM ep
+"""
+
+DISTRIBUTION_SQL_CTE = ENROLLED_POSTCODES_SQL_CTE + """
+, dist_counts AS (SELECT instellingserkenningscode, schooljaar, postcode_4,
+                         count(DISTINCT coalesce(bsnhash, chr(0))) AS students
+                  FROM ep GROUP BY 1, 2, 3),
+dist_all AS (SELECT *, 100.0 * students / sum(students) OVER
+               (PARTITION BY instellingserkenningscode, schooljaar) AS share FROM dist_counts),
+dist AS (SELECT * FROM dist_all WHERE students >= 2),
+latest AS (SELECT * EXCLUDE (mx) FROM (
+             SELECT *, max(schooljaar) OVER (PARTITION BY instellingserkenningscode) AS mx FROM dist)
+           WHERE schooljaar = mx),
+swp AS (SELECT l.instellingserkenningscode, l.schooljaar, a.postcode, l.students, l.share,
+               a.aantal_inwoners
+        FROM latest l JOIN areas a ON a.postcode = TRY_CAST(l.postcode_4 AS INT)
+        WHERE a.aantal_inwoners > 0 AND l.students > 0)
+"""
+
+POSTCODE_DISTRIBUTION_SQL = DISTRIBUTION_SQL_CTE + """
+SELECT instellingserkenningscode, schooljaar, postcode_4, students, share FROM dist
+"""
+
+POSTCODE_MARKET_SIZE_SQL = ENROLLED_POSTCODES_SQL_CTE + """
+SELECT schooljaar, postcode_4, count(DISTINCT coalesce(bsnhash, chr(0))) AS students
+FROM ep GROUP BY 1, 2
+"""
+
+CATCHMENT_SUMMARY_SQL = DISTRIBUTION_SQL_CTE + """
+SELECT instellingserkenningscode, schooljaar,
+       count(*) FILTER (WHERE students > 0) AS postcodes_with_students, count(*) AS postcodes,
+       avg(share) AS mean_share, max(share) AS max_share, sum(students) AS students
+FROM dist GROUP BY 1, 2
+"""
+
+CATCHMENT_CONCENTRATION_SQL = DISTRIBUTION_SQL_CTE + """
+SELECT instellingserkenningscode, 'all' AS scope,
+       count(DISTINCT postcode_4) FILTER (WHERE students > 0) AS postcodes,
+       count(*) FILTER (WHERE share > 10) AS above_10, count(*) FILTER (WHERE share > 20) AS above_20
+FROM dist GROUP BY 1
+UNION ALL
+SELECT instellingserkenningscode, 'latest',
+       count(DISTINCT postcode_4) FILTER (WHERE students > 0),
+       count(*) FILTER (WHERE share > 10), count(*) FILTER (WHERE share > 20)
+FROM latest GROUP BY 1
+"""
+
+SHARE_WITH_POPULATION_SQL = DISTRIBUTION_SQL_CTE + """
+SELECT * FROM swp
+"""
+
+POPULATION_CORRELATION_SQL = DISTRIBUTION_SQL_CTE + """
+SELECT instellingserkenningscode, count(*) AS "rows",
+       round_even(corr(log10(aantal_inwoners), share), 3) AS correlation
+FROM swp GROUP BY 1 HAVING count(*) > 10
+"""
+
+POPULATION_INDEX_SQL = """
+WITH p AS (SELECT postcode, CAST(CASE WHEN aantal_inwoners < 0 THEN 0 ELSE aantal_inwoners END AS INT)
+                  AS population FROM areas),
+b AS (SELECT min(population) AS lo, max(population) AS hi FROM p)
+SELECT postcode, population,
+       5 + (population - lo) / NULLIF(CAST(hi - lo AS DOUBLE), 0) * 45 AS size
+FROM p, b
+"""
+
+AREA_COVERAGE_SQL = DISTRIBUTION_SQL_CTE + """
+, insts AS (SELECT DISTINCT instellingserkenningscode FROM dist),
+grid AS (SELECT i.instellingserkenningscode, a.postcode FROM insts i CROSS JOIN areas a),
+y AS (SELECT instellingserkenningscode, TRY_CAST(postcode_4 AS INT) AS postcode, students, share
+      FROM dist WHERE schooljaar = 2024),
+best AS (SELECT instellingserkenningscode, max(share) AS m FROM dist GROUP BY 1)
+SELECT g.instellingserkenningscode, g.postcode, coalesce(y.students, 0) AS students,
+       coalesce(y.share, 0) AS share, coalesce(y.students, 0) > 0 AS has_students,
+       b.m AS max_share_all_years
+FROM grid g
+LEFT JOIN y ON y.instellingserkenningscode = g.instellingserkenningscode AND y.postcode = g.postcode
+LEFT JOIN best b ON b.instellingserkenningscode = g.instellingserkenningscode
+"""
+
 ENROLLED = "ENROLLED"
 
 

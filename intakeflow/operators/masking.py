@@ -60,3 +60,14 @@ def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42) -
     for c in group_vars:
         out = out.withColumn(c, F.col(f"_new_{c}"))
     return out.drop(*[f"_new_{c}" for c in group_vars], *[f"_old_{c}" for c in keys])
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the defaults; tests
+# compare the Spark operator with it.
+SAMPLE_STUDENTS_SQL = """
+WITH k AS (SELECT * FROM status_events WHERE schooljaar IN (2023, 2024)),
+s AS (SELECT bsnhash, row_number() OVER (ORDER BY bsnhash) AS n
+      FROM (SELECT DISTINCT bsnhash FROM k WHERE bsnhash IS NOT NULL))
+SELECT k.event_seq, k.bsnhash, k.schooljaar FROM k JOIN s ON s.bsnhash = k.bsnhash
+WHERE s.n % 100 = 0
+"""

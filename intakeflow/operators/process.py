@@ -20,6 +20,7 @@ from intakeflow.functions.status import is_final
 from intakeflow.functions.text import na_text
 from intakeflow.operators.common import rounded
 from intakeflow.operators.enrich import with_school_year
+from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE
 from intakeflow.schema import INSTITUTION, require_columns
 
 CASE_FIELDS = ["ketenid", "bsnhash", "schooljaar_afgeleid", "opleidingcode", INSTITUTION,
@@ -201,3 +202,75 @@ def variant_comparison(events: DataFrame) -> DataFrame:
         .unionByName(summary(closed, "closed"))
     return out.select("variant", "cases", "events",
                       rounded(F.col("events") / F.col("cases"), 2).alias("events_per_case"))
+
+
+# Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
+# operators with it.
+CASES_SQL_CTE = SCHOOL_YEAR_SQL_CTE + """
+, cases AS (
+  SELECT *, concat_ws('_', coalesce(ketenid, 'NA'), coalesce(bsnhash, 'NA'),
+                      coalesce(CAST(schooljaar_afgeleid AS VARCHAR), 'NA'),
+                      coalesce(opleidingcode, 'NA'), coalesce(instellingserkenningscode, 'NA'),
+                      coalesce(onderwijslocatiecode, 'NA')) AS case_id
+  FROM repaired WHERE status IS NOT NULL AND begindatum IS NOT NULL),
+final AS (
+  SELECT case_id, any_value(bsnhash) AS bsnhash, any_value(schooljaar_afgeleid) AS case_year,
+         arg_max(status, (begindatum, event_seq)) AS last_status, max(begindatum) AS last_date
+  FROM cases GROUP BY 1),
+final_flag AS (SELECT *, coalesce(last_status IN ('ENROLLED', 'WITHDRAWN', 'REJECTED'), false)
+                           AS is_already_closed FROM final),
+steps AS (
+  SELECT case_id, instellingserkenningscode AS resource, status AS activity,
+         coalesce(lead(status) OVER w, 'End') AS to_activity, row_number() OVER w AS pos
+  FROM cases WINDOW w AS (PARTITION BY case_id ORDER BY begindatum, event_seq)),
+edges AS (
+  SELECT resource, case_id, activity AS from_activity, to_activity FROM steps
+  UNION ALL SELECT resource, case_id, 'Start', activity FROM steps WHERE pos = 1),
+per_resource AS (SELECT instellingserkenningscode AS resource, count(DISTINCT case_id) AS n
+                 FROM cases GROUP BY 1)
+"""
+
+CASE_KEY_SQL = CASES_SQL_CTE + """
+SELECT event_seq, case_id FROM cases
+"""
+
+CASE_FINAL_STATUS_SQL = CASES_SQL_CTE + """
+SELECT case_id, last_status, last_date, is_already_closed FROM final_flag
+"""
+
+ACTIVITY_LOG_SQL = CASES_SQL_CTE + """
+SELECT event_seq, case_id, status AS activity, begindatum AS start,
+       lead(begindatum) OVER w AS complete, lead(status) OVER w AS activity_towards,
+       instellingserkenningscode AS resource
+FROM cases WINDOW w AS (PARTITION BY case_id ORDER BY begindatum, event_seq)
+"""
+
+PROCESS_NODES_SQL = CASES_SQL_CTE + """
+SELECT c.resource, c.activity, c.k / p.n AS case_fraction FROM (
+  SELECT instellingserkenningscode AS resource, status AS activity, count(DISTINCT case_id) AS k
+  FROM cases GROUP BY 1, 2) c
+JOIN per_resource p ON p.resource IS NOT DISTINCT FROM c.resource
+UNION ALL SELECT resource, 'Start', 1.0 FROM per_resource
+UNION ALL SELECT resource, 'End', 1.0 FROM per_resource
+"""
+
+PROCESS_EDGES_SQL = CASES_SQL_CTE + """
+SELECT e.resource, e.from_activity, e.to_activity, e.k / p.n AS case_fraction FROM (
+  SELECT resource, from_activity, to_activity, count(DISTINCT case_id) AS k FROM edges
+  GROUP BY 1, 2, 3) e
+JOIN per_resource p ON p.resource IS NOT DISTINCT FROM e.resource
+"""
+
+CLOSE_CASES_SQL = CASES_SQL_CTE + """
+, open_cases AS (SELECT * FROM final_flag WHERE NOT is_already_closed),
+pairs AS (SELECT DISTINCT bsnhash, case_id, begindatum FROM cases),
+nxt AS (SELECT *, lead(case_id) OVER w AS next_case, lead(begindatum) OVER w AS next_time
+        FROM pairs WINDOW w AS (PARTITION BY bsnhash ORDER BY begindatum, case_id))
+SELECT n.case_id, n.bsnhash, n.next_time AS begindatum, 'WITHDRAWN' AS status,
+       'switch' AS closure_reason
+FROM nxt n JOIN open_cases o ON o.case_id = n.case_id
+WHERE n.next_case IS NOT NULL AND n.next_case <> n.case_id
+UNION ALL
+SELECT case_id, bsnhash, make_timestamp(case_year, 10, 1, 0, 0, 0), 'WITHDRAWN', 'cutoff'
+FROM open_cases WHERE last_date < make_timestamp(case_year, 10, 1, 0, 0, 0)
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.postcode import valid_postcode
+from intakeflow.operators.enrich import (SCHOOL_YEAR_SQL_CTE, SIMPLE_SCHOOL_YEAR_SQL_CTE,
+                                         VALID_POSTCODE_SQL)
 from intakeflow.operators.common import attach_one_row, combine_one_row, pct, rounded
 from intakeflow.schema import require_columns
 
@@ -170,3 +172,133 @@ def non_numeric_codes(events: DataFrame) -> DataFrame:
     total = events.agg(F.count(F.lit(1)).alias("_all"))
     return (attach_one_row(per, total)
             .withColumn("share", pct(F.col("rows"), F.col("_all"), 1.0)).drop("_all"))
+
+
+# Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
+# operators with it.
+POSTCODE_QUALITY_SQL = f"""
+WITH v AS (SELECT schooljaar, {VALID_POSTCODE_SQL} AS ok FROM status_events),
+g AS (SELECT schooljaar, count(*) AS total, count(*) FILTER (WHERE ok) AS valid FROM v GROUP BY 1)
+SELECT schooljaar, total, valid, total - valid AS invalid,
+       round_even(100.0 * (total - valid) / total, 2) AS pct_invalid
+FROM g
+"""
+
+SCHOOL_YEAR_CROSSTAB_SQL = SCHOOL_YEAR_SQL_CTE + """
+SELECT schooljaar, schooljaar_afgeleid, count(*) AS "rows" FROM repaired GROUP BY 1, 2
+"""
+
+SCHOOL_YEAR_CHANGES_SQL = SCHOOL_YEAR_SQL_CTE + """
+, g AS (SELECT schooljaar_afgeleid, count(*) AS n,
+               count(*) FILTER (WHERE schooljaar <> schooljaar_afgeleid) AS changed
+        FROM repaired GROUP BY 1)
+SELECT schooljaar_afgeleid, n AS "rows", changed, 100.0 * changed / n AS pct_changed FROM g
+"""
+
+FREQUENT_INVALID_POSTCODES_SQL = f"""
+SELECT postcodecijfers, count(*) AS "rows" FROM status_events
+WHERE NOT {VALID_POSTCODE_SQL} GROUP BY 1 HAVING count(*) > 1
+"""
+
+MISSING_VALUES_SQL = """
+WITH m AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE postcodecijfers IS NULL) AS pc,
+         count(*) FILTER (WHERE schooljaar IS NULL OR schooljaar = 0) AS sj,
+         count(*) FILTER (WHERE opleidingcode IS NULL) AS oc,
+         count(*) FILTER (WHERE createdat IS NULL) AS ca
+  FROM status_events)
+SELECT 'postcodecijfers' AS field, pc AS missing, round_even(100.0 * pc / n, 2) AS pct_missing FROM m
+UNION ALL SELECT 'schooljaar', sj, round_even(100.0 * sj / n, 2) FROM m
+UNION ALL SELECT 'opleidingcode', oc, round_even(100.0 * oc / n, 2) FROM m
+UNION ALL SELECT 'createdat', ca, round_even(100.0 * ca / n, 2) FROM m
+"""
+
+QUALITY_SCORE_SQL = SCHOOL_YEAR_SQL_CTE + f"""
+, pq AS (
+  SELECT schooljaar, count(*) AS total, count(*) FILTER (WHERE NOT {VALID_POSTCODE_SQL}) AS invalid
+  FROM repaired GROUP BY 1),
+pq1 AS (SELECT 100 - avg(round_even(100.0 * invalid / total, 2)) AS postcode_quality,
+               sum(invalid) AS invalid_postcodes FROM pq),
+m AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE postcodecijfers IS NULL) AS pc,
+         count(*) FILTER (WHERE schooljaar IS NULL OR schooljaar = 0) AS sj,
+         count(*) FILTER (WHERE opleidingcode IS NULL) AS oc,
+         count(*) FILTER (WHERE createdat IS NULL) AS ca
+  FROM repaired),
+m1 AS (SELECT 100 - (round_even(100.0 * pc / n, 2) + round_even(100.0 * sj / n, 2)
+                     + round_even(100.0 * oc / n, 2) + round_even(100.0 * ca / n, 2)) / 4
+              AS completeness, pc + sj AS missing_key_values FROM m),
+sc AS (SELECT schooljaar_afgeleid, count(*) AS n,
+              count(*) FILTER (WHERE schooljaar <> schooljaar_afgeleid) AS changed
+       FROM repaired GROUP BY 1),
+sc1 AS (SELECT 100 - avg(100.0 * changed / n) AS schooljaar_consistency,
+               sum(changed) AS changed_years FROM sc)
+SELECT round_even(postcode_quality, 1) AS postcode_quality, round_even(completeness, 1) AS completeness,
+       round_even(schooljaar_consistency, 1) AS schooljaar_consistency,
+       round_even((postcode_quality + completeness + schooljaar_consistency) / 3, 1) AS overall_score,
+       CAST(invalid_postcodes AS BIGINT) AS invalid_postcodes,
+       CAST(changed_years AS BIGINT) AS changed_years,
+       CAST(missing_key_values AS BIGINT) AS missing_key_values
+FROM pq1, m1, sc1
+"""
+
+SCHOOL_YEAR_SHARES_SQL = SIMPLE_SCHOOL_YEAR_SQL_CTE + """
+, cells AS (SELECT schooljaar, schooljaar_afgeleid, count(*) AS n FROM simple_repaired GROUP BY 1, 2)
+SELECT schooljaar, schooljaar_afgeleid, n AS "rows",
+       n / sum(n) OVER (PARTITION BY schooljaar) AS share_of_registered,
+       n / sum(n) OVER (PARTITION BY schooljaar_afgeleid) AS share_of_derived,
+       coalesce(CAST(schooljaar AS VARCHAR), 'NA') || '-' ||
+         coalesce(CAST(schooljaar_afgeleid AS VARCHAR), 'NA') AS cell_key
+FROM cells
+"""
+
+SCHOOL_YEAR_AGREEMENT_SQL = SIMPLE_SCHOOL_YEAR_SQL_CTE + """
+, cells AS (SELECT DISTINCT schooljaar, schooljaar_afgeleid FROM simple_repaired),
+c AS (SELECT count(*) AS cells,
+             count(*) FILTER (WHERE coalesce(schooljaar <> schooljaar_afgeleid, true)) AS differing
+      FROM cells)
+SELECT cells, differing, cells - differing AS matching,
+       round_even(100.0 * (cells - differing) / cells, 1) AS pct_match
+FROM c
+"""
+
+UNPARSED_DATES_SQL = """
+SELECT count(*) FILTER (WHERE createdat IS NULL) AS unparsed FROM status_events
+"""
+
+FREQUENCY_TABLE_SQL = """
+WITH t AS (
+  SELECT 'version' AS column_name, CAST(version AS VARCHAR) AS value FROM status_events
+  UNION ALL SELECT 'createdby', createdby FROM status_events
+  UNION ALL SELECT 'lastmodifiedby', lastmodifiedby FROM status_events
+  UNION ALL SELECT 'caketenid', caketenid FROM status_events
+  UNION ALL SELECT 'schooljaar', CAST(schooljaar AS VARCHAR) FROM status_events
+  UNION ALL SELECT 'leeftijdscategorie', leeftijdscategorie FROM status_events
+  UNION ALL SELECT 'leertrajectmbo', leertrajectmbo FROM status_events
+  UNION ALL SELECT 'statussource', statussource FROM status_events),
+c AS (SELECT column_name, value, count(*) AS n FROM t GROUP BY 1, 2)
+SELECT column_name, value, n, n / sum(n) OVER (PARTITION BY column_name) AS percent,
+       CASE WHEN value IS NOT NULL THEN
+         n / sum(CASE WHEN value IS NOT NULL THEN n ELSE 0 END) OVER (PARTITION BY column_name)
+       END AS valid_percent
+FROM c
+"""
+
+OFF_CYCLE_STARTS_SQL = """
+SELECT count(*) FILTER (WHERE startmoment IS NOT NULL AND day(startmoment) <> 1) AS off_cycle,
+       round_even(100.0 * count(*) FILTER (WHERE startmoment IS NOT NULL AND day(startmoment) <> 1)
+                  / count(*), 1) AS pct_off_cycle
+FROM status_events
+"""
+
+NON_NUMERIC_CODES_SQL = """
+WITH k AS (
+  SELECT CASE WHEN opleidingcode IS NULL THEN 'missing'
+              WHEN regexp_full_match(opleidingcode, '[0-9]+') THEN 'numeric'
+              ELSE 'non_numeric' END AS code_kind
+  FROM status_events)
+SELECT code_kind, count(*) AS "rows", count(*) / (SELECT count(*) FROM k) AS share
+FROM k GROUP BY 1
+"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from intakeflow.operators.common import enrolled_rate
 from intakeflow.operators.enrich import attach_programme_name, attach_school
 from intakeflow.operators.geography import latest_year_rows
+from intakeflow.operators.applications import APPLICATIONS_SQL_CTE as _APPS
+from intakeflow.operators.enrich import PROGRAMME_CODE_INT_SQL
+from intakeflow.operators.geography import DISTRIBUTION_SQL_CTE as _DIST
 from intakeflow.schema import INSTITUTION
 
 
@@ -91,3 +94,72 @@ def low_share_postcodes(dist: DataFrame, min_students: int = 2, max_share: float
             .where((F.col("students") >= min_students) & (F.col("share") < max_share))
             .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select(INSTITUTION, "rank", "postcode_4", "students", "share"))
+
+
+# Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
+# operators with it.
+_SCORES = """count(*) AS applications, count(*) FILTER (WHERE is_enrolled) AS conversions,
+       100.0 * count(*) FILTER (WHERE is_enrolled) / NULLIF(count(is_enrolled), 0) AS rate"""
+
+PROGRAMME_RANKING_SQL = _APPS + f"""
+, prog AS (SELECT Opleidingcode, min(Opleidingsnaam) AS nm FROM programmes
+           WHERE Opleidingcode IS NOT NULL GROUP BY 1),
+coded AS (SELECT *, {PROGRAMME_CODE_INT_SQL} AS code_int FROM apps_flagged),
+named AS (SELECT c.*, p.nm AS Opleidingsnaam FROM coded c JOIN prog p ON p.Opleidingcode = c.code_int
+          WHERE p.nm IS NOT NULL),
+sc AS (SELECT Opleidingsnaam, {_SCORES} FROM named GROUP BY 1
+       HAVING count(*) FILTER (WHERE is_enrolled) > 20),
+b AS (SELECT 'best' AS list, CAST(row_number() OVER (ORDER BY rate DESC NULLS LAST,
+             Opleidingsnaam ASC) AS INT) AS position, * FROM sc),
+w AS (SELECT 'worst' AS list, CAST(row_number() OVER (ORDER BY rate ASC NULLS LAST,
+             Opleidingsnaam DESC) AS INT) AS position, * FROM sc)
+SELECT * FROM b WHERE position <= 5 UNION ALL SELECT * FROM w WHERE position <= 5
+"""
+
+INSTITUTION_RANKING_SQL = _APPS + f"""
+, inst AS (SELECT BRIN, min(school) AS nm FROM institutions WHERE BRIN IS NOT NULL GROUP BY 1),
+named AS (SELECT a.*, i.nm AS school FROM apps_flagged a
+          LEFT JOIN inst i ON i.BRIN = a.instellingserkenningscode),
+sc AS (SELECT school, {_SCORES} FROM named GROUP BY 1 HAVING count(*) > 100),
+b AS (SELECT 'best' AS list, CAST(row_number() OVER (ORDER BY rate DESC NULLS LAST,
+             school ASC NULLS FIRST) AS INT) AS position, * FROM sc),
+w AS (SELECT 'worst' AS list, CAST(row_number() OVER (ORDER BY rate ASC NULLS LAST,
+             school DESC NULLS FIRST) AS INT) AS position, * FROM sc)
+SELECT * FROM b WHERE position <= 5 UNION ALL SELECT * FROM w WHERE position <= 5
+"""
+
+TOP_POSTCODES_SQL = _DIST + """
+SELECT * FROM (
+  SELECT instellingserkenningscode, schooljaar,
+         CAST(row_number() OVER (PARTITION BY instellingserkenningscode, schooljaar
+                                 ORDER BY students DESC, postcode_4 ASC) AS INT) AS "rank",
+         postcode_4, students, share
+  FROM dist) WHERE "rank" <= 10
+"""
+
+LEADING_POSTCODE_SQL = _DIST + """
+SELECT instellingserkenningscode, schooljaar, postcode_4, students, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY instellingserkenningscode
+                               ORDER BY students DESC, postcode_4 ASC) AS r
+  FROM latest) WHERE r = 1
+"""
+
+LOW_SHARE_POSTCODES_SQL = _DIST + """
+SELECT * FROM (
+  SELECT instellingserkenningscode,
+         CAST(row_number() OVER (PARTITION BY instellingserkenningscode
+                                 ORDER BY students DESC, postcode_4 ASC) AS INT) AS "rank",
+         postcode_4, students, share
+  FROM latest WHERE students >= 2 AND share < 5) WHERE "rank" <= 5
+"""
+
+SMALL_AREA_STRONGHOLDS_SQL = _DIST + """
+, big AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY instellingserkenningscode) AS n
+                         FROM swp) WHERE n > 10)
+SELECT * FROM (
+  SELECT instellingserkenningscode,
+         CAST(row_number() OVER (PARTITION BY instellingserkenningscode
+                                 ORDER BY share DESC, postcode ASC) AS INT) AS "rank",
+         postcode, share, aantal_inwoners
+  FROM big WHERE share > 25 AND aantal_inwoners < 5000) WHERE "rank" <= 5
+"""

@@ -81,3 +81,22 @@ def open_applications_summary(latest_per_app: DataFrame) -> DataFrame:
     return (latest_per_app.groupBy(INSTITUTION)
             .agg(F.count(F.lit(1)).alias("applications"),
                  F.count_if(~is_final(F.col("latest_status"))).alias("open_applications")))
+
+
+# Reference SQL (DuckDB dialect, tables as views): the final results the
+# streams must reach over the whole log.
+STREAM_STATUS_COUNTS_SQL = """
+SELECT instellingserkenningscode, schooljaar, status, count(*) AS events
+FROM status_events GROUP BY 1, 2, 3
+"""
+
+STREAM_OPEN_APPLICATIONS_SQL = """
+WITH latest AS (
+  SELECT instellingserkenningscode,
+         arg_max_null(status, (begindatum IS NOT NULL, begindatum, event_seq)) AS st
+  FROM status_events GROUP BY bsnhash, schooljaar, opleidingcode, instellingserkenningscode)
+SELECT instellingserkenningscode, count(*) AS applications,
+       count(*) FILTER (WHERE coalesce(st NOT IN ('ENROLLED', 'WITHDRAWN', 'REJECTED'), true))
+         AS open_applications
+FROM latest GROUP BY 1
+"""
