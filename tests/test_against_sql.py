@@ -98,7 +98,19 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, sf001, con, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_dirty_tables(spark, odd_dir, odd_con, name):
+    """The same on the small copy with nulls, repeated rows and repeated keys."""
+    query, sql = CASES[name]
+    assert_same_rows(query(spark, odd_dir), odd_con, sql)
