@@ -86,3 +86,18 @@ def sequential_ids(df: DataFrame, order: list, name: str, start: int = 1,
             .join(F.broadcast(offsets.select("__part", "__offset")), "__part")
             .withColumn(name, (F.col("__offset") + pos + F.lit(start)).cast("long"))
             .drop("__mid", "__part", "__offset"))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null matches null (the key appears once).
+
+    The right side's keys are renamed first, so the join is unambiguous even
+    when both sides derive from the same input.
+    """
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"__r_{k}" for k in keys])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.operators.applications import with_pattern
-from intakeflow.operators.common import attach_one_row
+from intakeflow.operators.common import attach_one_row, join_null_safe
 from intakeflow.schema import INSTITUTION
 
 
@@ -61,7 +61,7 @@ def enrolment_model(train: DataFrame, strength: float = 20.0) -> dict:
                     .alias("p_inst")))
     prog = (t.groupBy(INSTITUTION, "opleidingcode", "pattern_type")
             .agg(F.sum("_y").alias("_e"), F.count(F.lit(1)).alias("_n"))
-            .join(inst, [INSTITUTION, "pattern_type"])
+            .transform(lambda d: join_null_safe(d, inst, [INSTITUTION, "pattern_type"]))
             .select(INSTITUTION, "opleidingcode", "pattern_type",
                     _smoothed(F.col("_e"), F.col("_n"), F.col("p_inst"), strength)
                     .alias("p_prog")))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.geo import area_moments_sql, rd_to_wgs84_sql, reproject_geometry_sql
 from intakeflow.functions.postcode import postcode_four
-from intakeflow.operators.common import attach_one_row, distinct_count, pct, rounded
+from intakeflow.operators.common import (attach_one_row, distinct_count, join_null_safe, pct,
+                                         rounded)
 from intakeflow.schema import INSTITUTION
 
 # Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
@@ -106,8 +107,9 @@ SELECT g.instellingserkenningscode, g.postcode, coalesce(y.students, 0) AS stude
        coalesce(y.share, 0) AS share, coalesce(y.students, 0) > 0 AS has_students,
        b.m AS max_share_all_years
 FROM grid g
-LEFT JOIN y ON y.instellingserkenningscode = g.instellingserkenningscode AND y.postcode = g.postcode
-LEFT JOIN best b ON b.instellingserkenningscode = g.instellingserkenningscode
+LEFT JOIN y ON y.instellingserkenningscode IS NOT DISTINCT FROM g.instellingserkenningscode
+  AND y.postcode = g.postcode
+LEFT JOIN best b ON b.instellingserkenningscode IS NOT DISTINCT FROM g.instellingserkenningscode
 """
 
 ENROLLED = "ENROLLED"
@@ -228,15 +230,18 @@ def area_coverage(dist: DataFrame, areas: DataFrame, year: int = 2024) -> DataFr
     bounded code list (one array in one row), areas from the fixed-size area
     table.
     """
-    insts = dist.agg(F.array_sort(F.collect_set(INSTITUTION)).alias("_insts"))
+    # Wrapped in a struct so that a null institution is kept as a group.
+    insts = dist.agg(F.collect_set(F.struct(INSTITUTION)).alias("_insts"))
     grid = (attach_one_row(areas.select("postcode"), insts)
-            .select(F.explode("_insts").alias(INSTITUTION), "postcode"))
+            .select(F.explode("_insts").alias("_inst"), "postcode")
+            .select(F.col("_inst").getField(INSTITUTION).alias(INSTITUTION), "postcode"))
     year_rows = (dist.where(F.col("schooljaar") == year)
                  .select(INSTITUTION, F.col("postcode_4").try_cast("int").alias("postcode"),
                          "students", "share"))
     best = dist.groupBy(INSTITUTION).agg(F.max("share").alias("max_share_all_years"))
-    return (grid.join(year_rows, [INSTITUTION, "postcode"], "left")
-            .join(best, INSTITUTION, "left")
+    joined = join_null_safe(join_null_safe(grid, year_rows, [INSTITUTION, "postcode"], "left"),
+                            best, [INSTITUTION], "left")
+    return (joined
             .select(INSTITUTION, "postcode",
                     F.coalesce("students", F.lit(0)).cast("long").alias("students"),
                     F.coalesce("share", F.lit(0.0)).alias("share"),

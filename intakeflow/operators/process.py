@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import is_final
 from intakeflow.functions.text import na_text
-from intakeflow.operators.common import rounded
+from intakeflow.operators.common import join_null_safe, rounded
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE
 from intakeflow.schema import INSTITUTION, require_columns
@@ -101,7 +101,8 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
     nxt = (pairs.withColumns({"_next_case": F.lead("case_id").over(w),
                               "_next_start": F.lead("start").over(w)})
            .where(F.col("_next_case").isNotNull() & (F.col("_next_case") != F.col("case_id"))))
-    switch = (nxt.join(open_cases.select("bsnhash", "case_id"), ["bsnhash", "case_id"], "left_semi")
+    switch = (join_null_safe(nxt, open_cases.select("bsnhash", "case_id"), ["bsnhash", "case_id"],
+                             "left_semi")
               .select("case_id", "bsnhash", F.col("_next_start").alias("begindatum"),
                       F.lit("switch").alias("closure_reason")))
     cutoff_at = F.make_timestamp_ntz(F.col("case_year"), F.lit(cutoff_month), F.lit(cutoff_day),
@@ -113,7 +114,7 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
              .withColumn("status", F.lit("WITHDRAWN"))
              .select("case_id", "bsnhash", "begindatum", "status", "closure_reason"))
     case_info = final.select("bsnhash", "case_id", "case_year", "resource")
-    added_log = (added.join(case_info, ["bsnhash", "case_id"], "left")
+    added_log = (join_null_safe(added, case_info, ["bsnhash", "case_id"], "left")
                  .select(F.lit(None).cast("long").alias("event_seq"), "case_id", "bsnhash",
                          "case_year", F.col("status").alias("activity"),
                          F.col("begindatum").alias("start"), "resource",
@@ -142,8 +143,8 @@ def process_nodes(log: DataFrame) -> DataFrame:
     """Fraction of a resource's cases containing each activity, plus Start
     and End (always 1)."""
     n = _cases_per_resource(log)
-    per = (log.groupBy("resource", "activity").agg(F.count_distinct("case_id").alias("_with"))
-           .join(n, "resource")
+    per = (join_null_safe(log.groupBy("resource", "activity")
+                          .agg(F.count_distinct("case_id").alias("_with")), n, ["resource"])
            .select("resource", "activity",
                    (F.col("_with") / F.col("_cases")).alias("case_fraction")))
     ends = n.select("resource", F.explode(F.array(F.lit("Start"), F.lit("End"))).alias("activity"),
@@ -167,9 +168,9 @@ def process_edges(log: DataFrame) -> DataFrame:
         F.col("activity").alias("to_activity"))
     edges = inner.unionByName(starts)
     n = _cases_per_resource(log)
-    return (edges.groupBy("resource", "from_activity", "to_activity")
-            .agg(F.count_distinct("case_id").alias("_with"))
-            .join(n, "resource")
+    counted = (edges.groupBy("resource", "from_activity", "to_activity")
+               .agg(F.count_distinct("case_id").alias("_with")))
+    return (join_null_safe(counted, n, ["resource"])
             .select("resource", "from_activity", "to_activity",
                     (F.col("_with") / F.col("_cases")).alias("case_fraction")))
 
@@ -179,7 +180,7 @@ def prune_process_map(edges: DataFrame, nodes: DataFrame, threshold: float = 0.0
     kept = edges.where(F.col("case_fraction") >= threshold)
     ends = (kept.select("resource", F.col("from_activity").alias("activity"))
             .unionByName(kept.select("resource", F.col("to_activity").alias("activity"))))
-    kept_nodes = nodes.join(ends, ["resource", "activity"], "left_semi")
+    kept_nodes = join_null_safe(nodes, ends, ["resource", "activity"], "left_semi")
     e = kept.select(F.lit("edge").alias("kind"), "resource", "from_activity", "to_activity",
                     "case_fraction")
     n = kept_nodes.select(F.lit("node").alias("kind"), "resource",

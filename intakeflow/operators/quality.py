@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from intakeflow.functions.postcode import valid_postcode
 from intakeflow.operators.enrich import (SCHOOL_YEAR_SQL_CTE, SIMPLE_SCHOOL_YEAR_SQL_CTE,
                                          VALID_POSTCODE_SQL)
-from intakeflow.operators.common import attach_one_row, combine_one_row, pct, rounded
+from intakeflow.operators.common import (attach_one_row, combine_one_row, join_null_safe, pct,
+                                         rounded)
 from intakeflow.schema import require_columns
 
 PROFILE_COLUMNS = ["version", "createdby", "lastmodifiedby", "caketenid", "schooljaar",
@@ -96,7 +97,8 @@ def quality_score(events: DataFrame, by=()) -> DataFrame:
           .agg((100 - F.avg("pct_changed")).alias("schooljaar_consistency"),
                F.sum("changed").alias("changed_years")))
     if by:
-        merged = pq.join(mv, by, "full").join(sc, by, "full")
+        # Every group occurs in all three parts (they aggregate the same rows).
+        merged = join_null_safe(join_null_safe(pq, mv, by, "left"), sc, by, "left")
     else:
         merged = combine_one_row(pq, mv, sc)
     merged = merged.withColumn("overall_score", (F.col("postcode_quality") + F.col("completeness")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from intakeflow.operators import flow, funnel, geography, process, quality
 from intakeflow.operators.applications import collapse_events
+from intakeflow.operators.common import join_null_safe
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.schema import INSTITUTION
 
@@ -63,7 +64,8 @@ def institution_scorecard(events: DataFrame, apps: DataFrame | None = None,
         F.avg(F.when(F.col("pattern_type") != "single", F.col("conversion_rate"))).alias("_multi"),
         F.max(F.when(F.col("pattern_type") == "single", F.col("conversion_rate"))).alias("_single")))
     rate = F.col("conversion_rate") * 100
-    return (s.join(q, INSTITUTION, "left").join(multi, INSTITUTION, "left")
+    joined = join_null_safe(join_null_safe(s, q, [INSTITUTION], "left"), multi, [INSTITUTION], "left")
+    return (joined
             .select(INSTITUTION,
                     F.col("overall_score").alias("quality_score"),
                     F.when(F.col("overall_score") >= good_quality, "good")
