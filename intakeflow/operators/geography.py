@@ -15,7 +15,7 @@ from intakeflow.functions.geo import area_moments_sql, rd_to_wgs84_sql, reprojec
 from intakeflow.functions.postcode import postcode_four
 from intakeflow.operators.common import (attach_one_row, distinct_count, join_null_safe, pct,
                                          rounded)
-from intakeflow.schema import INSTITUTION
+from intakeflow.schema import INSTITUTION, require_columns
 
 # Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
 # operators with it.  DISTRIBUTION_SQL_CTE ends with the relations ``dist``
@@ -117,6 +117,8 @@ ENROLLED = "ENROLLED"
 
 def enrolled_postcodes(events: DataFrame) -> DataFrame:
     """ENROLLED events with a whole-number postcode padded to four digits."""
+    require_columns(events, ["status", "postcodecijfers", "bsnhash", "schooljaar", INSTITUTION],
+                    "enrolled_postcodes")
     return (events.where(F.col("status") == ENROLLED)
             .withColumn("postcode_4", postcode_four(F.col("postcodecijfers")))
             .where(F.col("postcode_4").isNotNull()))
