@@ -47,12 +47,17 @@ class ExtractResult:
     file_counts: DataFrame
 
 
+def _strip(c: Column) -> Column:
+    """Remove surrounding white space of any kind (blanks, tabs, line breaks)."""
+    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+
+
 def _clean_field(f: Column) -> Column:
-    t = F.trim(f)
+    t = _strip(f)
     quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
     unquoted = F.when(quoted, F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')) \
         .otherwise(t)
-    u = F.trim(unquoted)
+    u = _strip(unquoted)
     return F.when(u.isin(*NULL_TOKENS), F.lit(None)).otherwise(u)
 
 

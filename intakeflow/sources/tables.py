@@ -131,12 +131,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("schooljaar",),
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", only_present_partitions: bool = False) -> None:
     """Write Parquet partitioned by registered school year.
 
-    Dynamic partition overwrite replaces only the partitions present in
-    ``df``, so rewriting one year leaves the others alone.
+    By default the whole table is replaced and a ``_SUCCESS`` marker written
+    on commit.  With ``only_present_partitions`` (dynamic partition
+    overwrite) only the partitions present in ``df`` are replaced and the
+    others are left alone.
     """
+    if not only_present_partitions:
+        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+        return
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
