@@ -101,3 +101,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     if how in ("left_semi", "left_anti"):
         return out
     return out.drop(*[f"__r_{k}" for k in keys])
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a job: each
+    branch then starts from the stored rows instead of recomputing the
+    shuffles that produced them, and a lost executor costs a re-read, not a
+    recomputation of the whole lineage.
+    """
+    from intakeflow.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -146,17 +146,23 @@ def frequency_table(events: DataFrame, columns=PROFILE_COLUMNS) -> DataFrame:
     """Value frequencies of profiling columns, null a value of its own.
 
     The columns are unpivoted to (column_name, value) and counted in one
-    aggregation; the shares come from windows over that small result.
+    aggregation.  Per-column totals come from a second aggregation with one
+    row per profiled column, broadcast back; a column with millions of
+    distinct values is never gathered into one task.
     """
     text = events.select(*[F.col(c).cast("string").alias(c) for c in columns])
     counts = (text.unpivot([], list(columns), "column_name", "value")
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    col = Window.partitionBy("column_name")
-    non_null = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).over(col)
-    return counts.withColumns({
-        "percent": pct(F.col("n"), F.sum("n").over(col), 1.0),
-        "valid_percent": F.when(F.col("value").isNotNull(), pct(F.col("n"), non_null, 1.0)),
-    })
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n").alias("_all"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("_non_null"))
+    # One row per profiled column: a bounded broadcast.
+    out = counts.join(F.broadcast(totals), "column_name")
+    return out.select(
+        "column_name", "value", "n",
+        pct(F.col("n"), F.col("_all"), 1.0).alias("percent"),
+        F.when(F.col("value").isNotNull(), pct(F.col("n"), F.col("_non_null"), 1.0))
+        .alias("valid_percent"))
 
 
 def off_cycle_starts(events: DataFrame) -> DataFrame:

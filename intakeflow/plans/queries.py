@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from intakeflow.operators import (applications, context, estimates, flow, funnel, geography,
                                   masking, process, quality, ranking)
 from intakeflow.operators import enrich as enr
+from intakeflow.operators.common import materialise
 from intakeflow.plans import reports
 from intakeflow.schema import APP_KEYS, INSTITUTION
 from intakeflow.session import scratch_path
@@ -445,7 +446,7 @@ def process_edges(spark, data_dir):
 
 
 def prune_process_map(spark, data_dir, threshold: float = 0.05):
-    log = _log(spark, data_dir)
+    log = materialise(_log(spark, data_dir))
     return process.prune_process_map(process.process_edges(log), process.process_nodes(log),
                                      threshold)
 
@@ -491,7 +492,7 @@ def intake_forecast(spark, data_dir, target_year: int = 2024):
     years = (applications.application_school_year(events)
              .withColumnsRenamed({k: f"_y_{k}" for k in APP_KEYS}))
     cond = [apps[k].eqNullSafe(years[f"_y_{k}"]) for k in APP_KEYS]
-    apps = apps.join(years, cond, "left").drop(*[f"_y_{k}" for k in APP_KEYS])
+    apps = materialise(apps.join(years, cond, "left").drop(*[f"_y_{k}" for k in APP_KEYS]))
     return estimates.intake_forecast(apps, target_year)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from intakeflow.operators import flow, funnel, geography, process, quality
 from intakeflow.operators.applications import collapse_events
-from intakeflow.operators.common import join_null_safe
+from intakeflow.operators.common import join_null_safe, materialise
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.schema import INSTITUTION
 
@@ -88,8 +88,9 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
     Status flow and geography use ``year``; the rest spans all years.
     """
     e = with_school_year(events)
-    apps = collapse_events(e, keep_dates=False)
-    dist = geography.postcode_distribution(e)
+    # Applications and the postcode distribution feed several tables each.
+    apps = materialise(collapse_events(e, keep_dates=False))
+    dist = materialise(geography.postcode_distribution(e))
     swp = geography.share_with_population(dist, areas)
     return {
         "totals": funnel.institution_stats(apps),
@@ -154,6 +155,8 @@ def process_map_discovery(events: DataFrame, threshold: float = 0.05, close: boo
     if close:
         closed = process.close_cases(log)
         log, counts = closed.log, closed.counts
+    # Nodes, edges and the pruning all read the log: store it once.
+    log = materialise(log)
     nodes = process.process_nodes(log)
     edges = process.process_edges(log)
     return ProcessMap(nodes, edges, process.prune_process_map(edges, nodes, threshold), counts)
