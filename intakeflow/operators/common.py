@@ -115,3 +115,30 @@ def materialise(df: DataFrame) -> DataFrame:
 
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def previous_in_order(df: DataFrame, group_keys, order: list, columns, prefix: str = "prev_",
+                      position: str = "__pos", step: int = 1) -> DataFrame:
+    """Values of the previous row of the same group, for groups of any size.
+
+    Rows are numbered consecutively in (group keys, ``order``) order by
+    :func:`sequential_ids`, which range-partitions on the full sort key, so
+    even one enormous group is spread over many tasks.  Each row is then
+    joined to the row numbered one less (an equi-join on a unique number,
+    evenly spread) and keeps its values when that row is in the same group.
+    The row number stays in ``position``.  With ``step=-1`` the values come
+    from the next row instead.
+    """
+    keys = list(group_keys)
+    full_order = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    numbered = sequential_ids(df, full_order, position)
+    prev = numbered.select((F.col(position) + step).alias(position),
+                           *[F.col(k).alias(f"__pk_{k}") for k in keys],
+                           *[F.col(c).alias(f"__pv_{c}") for c in columns])
+    joined = numbered.join(prev, position, "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__pk_{k}"))
+    for c in columns:
+        joined = joined.withColumn(f"{prefix}{c}", F.when(same, F.col(f"__pv_{c}")))
+    return joined.drop(*[f"__pk_{k}" for k in keys], *[f"__pv_{c}" for c in columns])

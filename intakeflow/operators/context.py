@@ -1,9 +1,15 @@
 """Per-event context within the application and the student-year.
 
 Events are ordered by day of ``begindatum`` then ``event_seq``; undated rows
-sort last and so never affect dated ones.  All windows are keyed by the
-student-year or by the application (which contains the student-year key), so
-a single hash exchange on (bsnhash, schooljaar) serves all of them.
+sort last and so never affect dated ones.
+
+Rows with a student id: all windows are keyed by the student-year or by the
+application (which contains the student-year key), so a single hash exchange
+on (bsnhash, schooljaar) serves all of them, and each group is one real
+student's year.  Rows without a student id form one student-year per year
+by definition; that group may be huge, so it is never given to one task:
+positions come from distributed numbering, the previous row from a join on
+position, and running maxima from per-day aggregates.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.status import status_numeric
-from intakeflow.operators.common import sequential_ids
+from intakeflow.operators.common import join_null_safe, previous_in_order, sequential_ids
 from intakeflow.operators.enrich import STATUS_NUMERIC_SQL
 from intakeflow.schema import APP_KEYS, SY_KEYS, require_columns
 
@@ -24,57 +30,123 @@ def _by_day(partition):
             .orderBy(F.col(_DAY).asc_nulls_last(), F.col("event_seq").asc()))
 
 
-def _prepared(events: DataFrame, partitioned: bool) -> DataFrame:
+def _day_order():
+    return [F.col(_DAY).asc_nulls_last(), F.col("event_seq").asc()]
+
+
+def _with_day(events: DataFrame) -> DataFrame:
     out = events.withColumn(_DAY, F.to_date("begindatum"))
     if "status_numeric" not in events.columns:
         out = out.withColumn("status_numeric", status_numeric(F.col("status")))
-    return out if partitioned else out.repartition(*SY_KEYS)
+    return out
 
 
-def status_progression(events: DataFrame, partitioned: bool = False) -> DataFrame:
-    """Add prev_status, is_status_upgrade and days_since_first_application."""
-    require_columns(events, APP_KEYS + ["event_seq", "status", "begindatum"], "status_progression")
-    e = _prepared(events, partitioned)
+def _split(events: DataFrame):
+    """Rows with a student id, and rows without one.
+
+    A real student's year holds a few dozen events at most, so windows over
+    the student-year are safe for the first part.  Rows without a student id
+    all share one student-year per year (nulls match nulls), a group that
+    can be arbitrarily large; they take the sort-based path instead.
+    """
+    return events.where(F.col("bsnhash").isNotNull()), events.where(F.col("bsnhash").isNull())
+
+
+def _progression_windows(e: DataFrame) -> DataFrame:
     w = _by_day(APP_KEYS)
-    whole_app = Window.partitionBy(*APP_KEYS)
-    prev_rank = F.lag("status_numeric").over(w)
-    e = e.withColumns({
+    return e.withColumns({
         "prev_status": F.lag("status").over(w),
-        "_prev_rank": prev_rank,
-        "days_since_first_application": F.datediff(F.col(_DAY), F.min(_DAY).over(whole_app)),
+        "_prev_rank": F.lag("status_numeric").over(w),
+        "_first_day": F.min(_DAY).over(Window.partitionBy(*APP_KEYS)),
     })
-    return (e.withColumn("is_status_upgrade", F.col("prev_status").isNull()
-                         | F.coalesce(F.col("status_numeric") > F.col("_prev_rank"), F.lit(False)))
-            .drop("_prev_rank", _DAY))
 
 
-def student_sequence(events: DataFrame, partitioned: bool = False) -> DataFrame:
-    """Add applications_so_far (the event's position in its student-year)
-    and student_other_applications_exist (more than one application in the
-    whole student-year; it looks ahead)."""
-    require_columns(events, APP_KEYS + ["event_seq", "begindatum"], "student_sequence")
-    e = _prepared(events, partitioned)
+def _progression_sorted(e: DataFrame) -> DataFrame:
+    p = previous_in_order(e, APP_KEYS, _day_order(), ["status", "status_numeric"],
+                          prefix="_p_", position="_pos").drop("_pos")
+    first = e.groupBy(*APP_KEYS).agg(F.min(_DAY).alias("_first_day"))
+    return (join_null_safe(p, first, APP_KEYS, "left")
+            .withColumnsRenamed({"_p_status": "prev_status", "_p_status_numeric": "_prev_rank"}))
+
+
+def _finish_progression(e: DataFrame) -> DataFrame:
+    return (e.withColumn("days_since_first_application", F.datediff(F.col(_DAY), F.col("_first_day")))
+            .withColumn("is_status_upgrade", F.col("prev_status").isNull()
+                        | F.coalesce(F.col("status_numeric") > F.col("_prev_rank"), F.lit(False)))
+            .drop("_prev_rank", "_first_day"))
+
+
+def status_progression(events: DataFrame) -> DataFrame:
+    """Add prev_status, is_status_upgrade and days_since_first_application."""
+    require_columns(events, APP_KEYS + ["event_seq", "status", "begindatum"], "status_progression")
+    keyed, unkeyed = _split(_with_day(events))
+    a = _progression_windows(keyed.repartition(*SY_KEYS))
+    b = _progression_sorted(unkeyed)
+    return _finish_progression(a.unionByName(b)).drop(_DAY)
+
+
+def _sequence_windows(e: DataFrame) -> DataFrame:
     sy = Window.partitionBy(*SY_KEYS)
     apps = F.size(F.collect_set(F.struct("opleidingcode", "instellingserkenningscode")).over(sy))
-    return (e.withColumns({
+    return e.withColumns({
         "applications_so_far": F.row_number().over(_by_day(SY_KEYS)).cast("int"),
         "student_other_applications_exist": apps > 1,
-    }).drop(_DAY))
+    })
 
 
-def student_best_status(events: DataFrame, partitioned: bool = False) -> DataFrame:
+def _sequence_sorted(e: DataFrame) -> DataFrame:
+    full = [F.col("schooljaar").asc_nulls_first()] + _day_order()
+    numbered = sequential_ids(e, full, "_pos")
+    per_year = numbered.groupBy("schooljaar").agg(
+        F.min("_pos").alias("_first_pos"),
+        (F.count_distinct(F.struct("opleidingcode", "instellingserkenningscode")) > 1)
+        .alias("student_other_applications_exist"))
+    return (join_null_safe(numbered, per_year, ["schooljaar"], "left")
+            .withColumn("applications_so_far",
+                        (F.col("_pos") - F.col("_first_pos") + 1).cast("int"))
+            .drop("_pos", "_first_pos"))
+
+
+def student_sequence(events: DataFrame) -> DataFrame:
+    """Add applications_so_far (the event's position in its student-year)
+    and student_other_applications_exist (more than one application in the
+    whole student-year; it looks ahead)."""
+    require_columns(events, APP_KEYS + ["event_seq", "begindatum"], "student_sequence")
+    keyed, unkeyed = _split(_with_day(events))
+    a = _sequence_windows(keyed.repartition(*SY_KEYS))
+    return a.unionByName(_sequence_sorted(unkeyed)).drop(_DAY)
+
+
+def _best_windows(e: DataFrame) -> DataFrame:
+    upto_day = (Window.partitionBy(*SY_KEYS).orderBy(F.col(_DAY).asc_nulls_last())
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return e.withColumn("student_max_status_numeric",
+                        F.max("status_numeric").over(upto_day).cast("int"))
+
+
+def _best_sorted(e: DataFrame) -> DataFrame:
+    # One row per (year, day): at most a few hundred days per year.
+    per_day = e.groupBy("schooljaar", _DAY).agg(F.max("status_numeric").alias("_day_best"))
+    upto_day = (Window.partitionBy("schooljaar").orderBy(F.col(_DAY).asc_nulls_last())
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    running = per_day.select("schooljaar", _DAY, F.max("_day_best").over(upto_day).cast("int")
+                             .alias("student_max_status_numeric"))
+    return join_null_safe(e, running, ["schooljaar", _DAY], "left")
+
+
+def _finish_best(e: DataFrame) -> DataFrame:
+    return e.withColumn("student_is_max_status",
+                        F.col("status_numeric") == F.col("student_max_status_numeric"))
+
+
+def student_best_status(events: DataFrame) -> DataFrame:
     """Add the best status rank of the student-year up to and including the
     event's day (same-day events count), and whether this event holds it.
     An undated event sees the whole student-year."""
     require_columns(events, SY_KEYS + ["event_seq", "status", "begindatum"], "student_best_status")
-    e = _prepared(events, partitioned)
-    upto_day = (Window.partitionBy(*SY_KEYS).orderBy(F.col(_DAY).asc_nulls_last())
-                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    best = F.max("status_numeric").over(upto_day)
-    return (e.withColumn("student_max_status_numeric", best.cast("int"))
-            .withColumn("student_is_max_status",
-                        F.col("status_numeric") == F.col("student_max_status_numeric"))
-            .drop(_DAY))
+    keyed, unkeyed = _split(_with_day(events))
+    a = _best_windows(keyed.repartition(*SY_KEYS))
+    return _finish_best(a.unionByName(_best_sorted(unkeyed))).drop(_DAY)
 
 
 def application_ids(events: DataFrame) -> DataFrame:
@@ -90,13 +162,16 @@ def application_ids(events: DataFrame) -> DataFrame:
 def with_context(events: DataFrame) -> DataFrame:
     """All context columns: group_id, progression, sequence and best status.
 
-    The three window families share one exchange on the student-year key;
-    the application numbering is joined back on the null-safe key.
+    Rows with a student id share one exchange on the student-year key for
+    all three window families; rows without one take the sort-based paths.
+    The application numbering is joined back on the null-safe key.
     """
-    e = _prepared(events, partitioned=False).drop(_DAY)
-    e = status_progression(e, partitioned=True)
-    e = student_sequence(e, partitioned=True)
-    e = student_best_status(e, partitioned=True)
+    keyed, unkeyed = _split(_with_day(events))
+    k = keyed.repartition(*SY_KEYS)
+    k = _finish_best(_best_windows(_sequence_windows(_finish_progression(_progression_windows(k)))))
+    u = _finish_progression(_progression_sorted(unkeyed))
+    u = _finish_best(_best_sorted(_sequence_sorted(u)))
+    e = k.unionByName(u).drop(_DAY)
     ids = (application_ids(events).drop("events")
            .withColumnsRenamed({c: f"__id_{c}" for c in APP_KEYS}))
     joined = e.join(ids, [e[c].eqNullSafe(ids[f"__id_{c}"]) for c in APP_KEYS], "left")

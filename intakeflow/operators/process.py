@@ -1,12 +1,14 @@
 """Process mining over application cases.
 
-A case joins chain, student, school year, programme, institution and site.
-Because the student id is part of every case, hash-partitioning the events
-once on ``bsnhash`` places each case and each student's whole history in
-one partition: final statuses, closure events (which look across a
-student's cases) and the activity log all run on that single exchange.
-Node and edge counts aggregate distinct (resource, activity, case) triples
-with partial aggregation, so a large institution is spread over many tasks.
+A case joins chain, student, school year, programme, institution and site,
+so a case is one application chain: case-level windows (final status,
+activity log, edges) partition by ``case_id`` and every group is small,
+whatever the student, year or institution columns hold.  The closure rule
+looks across a student's cases: known students are handled by a window per
+student; rows without a student id form one group by definition and are
+ordered by distributed numbering instead of a window.  Node and edge counts
+aggregate distinct (resource, activity, case) triples with partial
+aggregation, so a large institution is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import is_final
 from intakeflow.functions.text import na_text
-from intakeflow.operators.common import join_null_safe, rounded
+from intakeflow.operators.common import join_null_safe, previous_in_order, rounded
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE
 from intakeflow.schema import INSTITUTION, require_columns
@@ -47,26 +49,24 @@ def case_key(events: DataFrame, year_column: str = "schooljaar_afgeleid") -> Dat
 
 
 def process_log(cases: DataFrame) -> DataFrame:
-    """Narrow log: case, student, activity, time, resource and order key,
-    partitioned once on the student."""
-    return (cases.select("event_seq", "case_id", "bsnhash", "case_year",
-                         F.col("status").alias("activity"), F.col("begindatum").alias("start"),
-                         F.col(INSTITUTION).alias("resource"),
-                         F.lit(0).alias("is_added"))
-            .repartition("bsnhash"))
+    """Narrow log: case, student, activity, time, resource and order key."""
+    return cases.select("event_seq", "case_id", "bsnhash", "case_year",
+                        F.col("status").alias("activity"), F.col("begindatum").alias("start"),
+                        F.col(INSTITUTION).alias("resource"), F.lit(0).alias("is_added"))
 
 
-def _case_window():
-    return Window.partitionBy("bsnhash", "case_id")
+def _case_order():
+    return (Window.partitionBy("case_id")
+            .orderBy("start", "is_added", F.col("event_seq").asc_nulls_last()))
 
 
 def case_final_status(log: DataFrame) -> DataFrame:
     """Per case: last status (latest time, ties to the largest event_seq),
     its time, and whether it is final."""
     last = F.max_by(F.struct("activity", "start"), F.struct("start", "event_seq"))
-    return (log.groupBy("bsnhash", "case_id")
-            .agg(last.alias("_last"), F.first("case_year").alias("case_year"),
-                 F.first("resource").alias("resource"))
+    return (log.groupBy("case_id")
+            .agg(last.alias("_last"), F.first("bsnhash").alias("bsnhash"),
+                 F.first("case_year").alias("case_year"), F.first("resource").alias("resource"))
             .select("case_id", "bsnhash", "case_year", "resource",
                     F.col("_last.activity").alias("last_status"),
                     F.col("_last.start").alias("last_date"),
@@ -98,11 +98,17 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
     open_cases = final.where(~F.col("is_already_closed"))
     pairs = log.select("bsnhash", "case_id", "start").distinct()
     w = Window.partitionBy("bsnhash").orderBy("start", "case_id")
-    nxt = (pairs.withColumns({"_next_case": F.lead("case_id").over(w),
-                              "_next_start": F.lead("start").over(w)})
+    known = (pairs.where(F.col("bsnhash").isNotNull())
+             .withColumns({"_next_case": F.lead("case_id").over(w),
+                           "_next_start": F.lead("start").over(w)}))
+    unknown = (previous_in_order(pairs.where(F.col("bsnhash").isNull()), [],
+                                 [F.col("start").asc(), F.col("case_id").asc()],
+                                 ["case_id", "start"], prefix="_n_", position="_pos", step=-1)
+               .withColumnsRenamed({"_n_case_id": "_next_case", "_n_start": "_next_start"})
+               .drop("_pos"))
+    nxt = (known.unionByName(unknown)
            .where(F.col("_next_case").isNotNull() & (F.col("_next_case") != F.col("case_id"))))
-    switch = (join_null_safe(nxt, open_cases.select("bsnhash", "case_id"), ["bsnhash", "case_id"],
-                             "left_semi")
+    switch = (nxt.join(open_cases.select("case_id"), "case_id", "left_semi")
               .select("case_id", "bsnhash", F.col("_next_start").alias("begindatum"),
                       F.lit("switch").alias("closure_reason")))
     cutoff_at = F.make_timestamp_ntz(F.col("case_year"), F.lit(cutoff_month), F.lit(cutoff_day),
@@ -113,8 +119,8 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
     added = (switch.unionByName(cutoff)
              .withColumn("status", F.lit("WITHDRAWN"))
              .select("case_id", "bsnhash", "begindatum", "status", "closure_reason"))
-    case_info = final.select("bsnhash", "case_id", "case_year", "resource")
-    added_log = (join_null_safe(added, case_info, ["bsnhash", "case_id"], "left")
+    case_info = final.select("case_id", "case_year", "resource")
+    added_log = (added.join(case_info, "case_id", "left")
                  .select(F.lit(None).cast("long").alias("event_seq"), "case_id", "bsnhash",
                          "case_year", F.col("status").alias("activity"),
                          F.col("begindatum").alias("start"), "resource",
@@ -126,8 +132,7 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
 
 def activity_log(log: DataFrame) -> DataFrame:
     """Per event: its completion (next start in the case) and next activity."""
-    w = (Window.partitionBy("bsnhash", "case_id")
-         .orderBy("start", "is_added", F.col("event_seq").asc_nulls_last()))
+    w = _case_order()
     return log.withColumns({
         "complete": F.lead("start").over(w),
         "activity_towards": F.lead("activity").over(w),
@@ -155,8 +160,7 @@ def process_nodes(log: DataFrame) -> DataFrame:
 def process_edges(log: DataFrame) -> DataFrame:
     """Fraction of a resource's cases containing each directly-follows pair,
     including Start and End edges and self-loops."""
-    w = (Window.partitionBy("bsnhash", "case_id")
-         .orderBy("start", "is_added", F.col("event_seq").asc_nulls_last()))
+    w = _case_order()
     steps = log.withColumns({
         "to_activity": F.coalesce(F.lead("activity").over(w), F.lit("End")),
         "_pos": F.row_number().over(w),

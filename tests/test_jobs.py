@@ -185,3 +185,26 @@ def test_delimited_reader_errors(spark, tmp_path):
 def test_six_rows_sample_is_empty_but_typed(spark):
     out = masking.sample_students(six_rows(spark), years=(2024,), step=100)
     assert out.count() == 0 and "bsnhash" in out.columns
+
+
+def test_with_context_equals_separate_operators_on_dirty_rows(spark, odd_dir):
+    from intakeflow.operators import context
+
+    events = load_events(spark, table_path(odd_dir, "status_events"))
+    assert events.where(F.col("bsnhash").isNull()).count() > 0
+    cols = ["prev_status", "is_status_upgrade", "days_since_first_application",
+            "applications_so_far", "student_other_applications_exist",
+            "student_max_status_numeric", "student_is_max_status"]
+    whole = context.with_context(events).select("event_seq", "group_id", *cols)
+    parts = (context.status_progression(events)
+             .join(context.student_sequence(events).select(
+                 "event_seq", "applications_so_far", "student_other_applications_exist"),
+                 "event_seq")
+             .join(context.student_best_status(events).select(
+                 "event_seq", "student_max_status_numeric", "student_is_max_status"),
+                 "event_seq")
+             .select("event_seq", *cols))
+    assert whole.count() == events.count()
+    assert sorted(whole.drop("group_id").collect()) == sorted(parts.collect())
+    ids = whole.select("group_id").distinct().count()
+    assert ids == events.select(*applications.APP_KEYS).distinct().count()
