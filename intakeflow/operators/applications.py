@@ -4,13 +4,14 @@ An application (APP) is (bsnhash, schooljaar, opleidingcode,
 instellingserkenningscode); a student-year (SY) is (bsnhash, schooljaar).
 Nulls are values of their own in both keys.
 
-Plan shape: the events are hash-partitioned once on the SY key.  The
-groupBy on the APP key (a superset of SY) and every window over SY or over
-SY plus institution reuse that partitioning, so collapsing and counting
-applications per student-year costs a single exchange of the event log.
-Student ids are hashes, so SY groups are small (tens of events at most); the
-known hot keys (one institution, school year 0) are never partition keys
-here.
+Plan shape: events with a student id are hash-partitioned once on the SY
+key.  The groupBy on the APP key (a superset of SY) and every window over SY
+or over SY plus institution reuse that partitioning, so collapsing and
+counting applications per student-year costs a single exchange of the event
+log.  A real student's year holds tens of events at most; the known hot keys
+(one institution, school year 0) are never partition keys here.  Events
+without a student id are grouped on the full application key instead, so
+they are not all sent to one task.
 """
 
 from __future__ import annotations
@@ -95,9 +96,16 @@ def collapse_events(events: DataFrame, level: str = "full", extra_keys=(),
     ]
     if keep_dates:
         aggs += [F.min(d).alias("first_date"), F.max(d).alias("last_date")]
-    apps = (events.repartition(*SY_KEYS)
-            .groupBy(*keys).agg(*aggs))
-    return multiplicity_flags(apps, level)
+    # Rows with a student id: one exchange on the student-year serves the
+    # groupBy and the student-year windows.  Rows without one would all
+    # hash to one partition per year, so they are grouped on the full key
+    # instead; their applications number at most programmes x institutions
+    # per year, which bounds their student-year windows.
+    known = events.where(F.col("bsnhash").isNotNull()).repartition(*SY_KEYS)
+    unknown = events.where(F.col("bsnhash").isNull())
+    known_apps = multiplicity_flags(known.groupBy(*keys).agg(*aggs), level)
+    unknown_apps = multiplicity_flags(unknown.groupBy(*keys).agg(*aggs), level)
+    return known_apps.unionByName(unknown_apps)
 
 
 def multiplicity_flags(apps: DataFrame, level: str = "full") -> DataFrame:
