@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.operators.common import sequential_ids
+from intakeflow.operators.common import materialise, sequential_ids
 from intakeflow.schema import EVENT_FIELDS, EVENT_PAYLOAD_COLUMNS
 
 # Splits on commas outside double quotes.
@@ -104,8 +104,11 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
     blank = F.trim("line") == ""
     repeated_header = F.trim("line") == F.trim("_header_line")
     body = body.where(~blank & ~repeated_header)
-    body = _computed_once(body, {
-        "_fields": F.transform(F.split("line", CSV_SPLIT, -1), _clean_field)})
+    # Lines without quotes (nearly all) split on a plain comma; only quoted
+    # lines need the quote-aware pattern.
+    split = F.when(F.col("line").contains('"'), F.split("line", CSV_SPLIT, -1)) \
+        .otherwise(F.split("line", ",", -1))
+    body = _computed_once(body, {"_fields": F.transform(split, _clean_field)})
     raw_cols = {}
     for name, _ in EVENT_FIELDS[1:]:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
@@ -169,12 +172,13 @@ def merge_extract(stored: DataFrame, extract_events: DataFrame) -> tuple[DataFra
     stored one in (file_name, line_no) order.  Returns ``(merged, added)``;
     loading the same extract again adds nothing.
     """
-    ext = extract_events.withColumn("_key", _row_key(extract_events))
+    # The parsed extract feeds three branches; store it once.
+    ext = materialise(extract_events.withColumn("_key", _row_key(extract_events)))
     first = (ext.groupBy("_key").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
              .select("_key", F.col("_first.file_name").alias("file_name"),
                      F.col("_first.line_no").alias("line_no")))
     candidates = ext.join(first, ["_key", "file_name", "line_no"], "left_semi")
-    years = extract_events.select("schooljaar").distinct()
+    years = ext.select("schooljaar").distinct()
     relevant = stored.join(years, stored["schooljaar"].eqNullSafe(years["schooljaar"]),
                            "left_semi")
     stored_keys = relevant.select(_row_key(relevant).alias("_key"))
