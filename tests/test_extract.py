@@ -138,3 +138,30 @@ def test_merge_is_idempotent(spark, sf0001):
     assert added_again.count() == 0
     assert again.count() == merged.count()
     merged.unpersist()
+
+
+def test_load_into_log_twice_adds_nothing_the_second_time(spark, sf0001, tmp_path):
+    from intakeflow.plans.loading import ingest, load_into_log
+    from intakeflow.sources.tables import write_partitioned
+
+    log = str(tmp_path / "log")
+    manifest = str(tmp_path / "manifest")
+    stored = load_events(spark, table_path(sf0001, "status_events"))
+    write_partitioned(stored, log)
+    before = {p for p in os.listdir(log) if p.startswith("schooljaar=")}
+    lines = spark.read.parquet(table_path(sf0001, "extract_lines"))
+    first = load_into_log(spark, lines, log, manifest)
+    assert first.added_rows > 0
+    assert spark.read.parquet(log).count() == stored.count() + first.added_rows
+    second = load_into_log(spark, lines, log, manifest)
+    assert second.added_rows == 0
+    assert spark.read.parquet(log).count() == stored.count() + first.added_rows
+    runs = spark.read.parquet(manifest)
+    assert runs.select("loaded_at").distinct().count() == 2
+    assert runs.agg({"added_lines": "sum"}).collect()[0][0] == first.added_rows
+    after = {p for p in os.listdir(log) if p.startswith("schooljaar=")}
+    assert before <= after
+    out = str(tmp_path / "ingested")
+    ingest(lines, out)
+    assert {"events", "quarantine", "file_counts"} <= set(os.listdir(out))
+    assert any(p.startswith("schooljaar=") for p in os.listdir(os.path.join(out, "events")))
