@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions import calendar as cal
 from intakeflow.functions import status as stf
-from intakeflow.operators.common import attach_one_row, pct, previous_in_order
+from intakeflow.operators.common import (attach_one_row, join_null_safe, pct,
+                                         previous_in_order)
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import (ACADEMIC_MONTH_SQL, ACADEMIC_WEEK_SQL, SCHOOL_YEAR_SQL_CTE,
                                          STATUS_LABEL_SQL)
@@ -49,9 +50,9 @@ def weekly_status_entries(flow: DataFrame) -> DataFrame:
             .withColumn("count", F.lit(1)))
 
 
-def status_transitions(flow: DataFrame) -> DataFrame:
+def status_transitions(flow: DataFrame, by=()) -> DataFrame:
     """Counts of label changes between consecutive events of an application,
-    by week and month of the later event."""
+    by week and month of the later event (and by the ``by`` keys)."""
     require_columns(flow, APP_KEYS + ["begindatum", "event_seq", "status_label"],
                     "status_transitions")
     # Known students: a window per application.  Rows without a student id
@@ -67,7 +68,7 @@ def status_transitions(flow: DataFrame) -> DataFrame:
     pairs = known.unionByName(unknown)
     return (pairs.where(F.col("from_status").isNotNull()
                         & (F.col("from_status") != F.col("status_label")))
-            .groupBy("academic_week", "academic_month", "from_status",
+            .groupBy(*by, "academic_week", "academic_month", "from_status",
                      F.col("status_label").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transition_count")))
 
@@ -76,48 +77,57 @@ def month_start_weeks(flow: DataFrame) -> DataFrame:
     return flow.groupBy("academic_month").agg(F.min("academic_week").alias("first_week"))
 
 
-def _stock(entries: DataFrame, transitions: DataFrame, grid: DataFrame) -> DataFrame:
-    """Running balance on a (week, status) grid."""
-    into = entries.groupBy("academic_week", F.col("status_label").alias("status")).agg(
+def _stock(entries: DataFrame, transitions: DataFrame, grid: DataFrame, by=()) -> DataFrame:
+    """Running balance on a (keys, week, status) grid."""
+    by = list(by)
+    into = entries.groupBy(*by, "academic_week", F.col("status_label").alias("status")).agg(
         F.count(F.lit(1)).alias("flow"))
-    out = transitions.groupBy("academic_week", F.col("from_status").alias("status")).agg(
+    out = transitions.groupBy(*by, "academic_week", F.col("from_status").alias("status")).agg(
         (-F.sum("transition_count")).alias("flow"))
-    net = into.unionByName(out).groupBy("academic_week", "status").agg(F.sum("flow").alias("net"))
-    g = grid.join(net, ["academic_week", "status"], "left")
-    running = (Window.partitionBy("status").orderBy("academic_week")
+    net = (into.unionByName(out).groupBy(*by, "academic_week", "status")
+           .agg(F.sum("flow").alias("net")))
+    g = join_null_safe(grid, net, by + ["academic_week", "status"], "left")
+    running = (Window.partitionBy(*by, "status").orderBy("academic_week")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     g = g.withColumn("count", F.sum(F.coalesce(F.col("net"), F.lit(0))).over(running).cast("long"))
-    g = g.withColumn("total", F.sum("count").over(Window.partitionBy("academic_week")).cast("long"))
+    g = g.withColumn("total",
+                     F.sum("count").over(Window.partitionBy(*by, "academic_week")).cast("long"))
     return (g.withColumn("percentage", pct(F.col("count"), F.col("total")))
-            .select("academic_week", "academic_month", "status", "count", "total", "percentage"))
+            .select(*by, "academic_week", "academic_month", "status", "count", "total",
+                    "percentage"))
 
 
-def _labels_row(entries: DataFrame) -> DataFrame:
-    # At most seven labels: the array is bounded by the vocabulary.
-    return entries.agg(F.array_sort(F.collect_set("status_label")).alias("_labels"))
+def _grid(weeks: DataFrame, entries: DataFrame, by) -> DataFrame:
+    """Weeks times the labels seen (per ``by`` group).  The label list is
+    bounded by the status vocabulary (seven labels)."""
+    by = list(by)
+    labels = entries.groupBy(*by).agg(F.array_sort(F.collect_set("status_label")).alias("_labels"))
+    joined = join_null_safe(weeks, labels, by) if by else attach_one_row(weeks, labels)
+    return joined.select(*by, "academic_week", "academic_month",
+                         F.explode("_labels").alias("status"))
 
 
-def weekly_status_stock(entries: DataFrame, transitions: DataFrame) -> DataFrame:
+def weekly_status_stock(entries: DataFrame, transitions: DataFrame, by=()) -> DataFrame:
     """Stock for every observed week times every observed label.  The month
-    of a week is the smallest month of its entries."""
-    weeks = entries.groupBy("academic_week").agg(F.min("academic_month").alias("academic_month"))
-    grid = (attach_one_row(weeks, _labels_row(entries))
-            .select("academic_week", "academic_month", F.explode("_labels").alias("status")))
-    return _stock(entries, transitions, grid)
+    of a week is the smallest month of its entries.  With ``by`` (for
+    example the institution) each group gets its own grid and balance."""
+    weeks = entries.groupBy(*by, "academic_week").agg(
+        F.min("academic_month").alias("academic_month"))
+    return _stock(entries, transitions, _grid(weeks, entries, by), by)
 
 
-def weekly_status_stock_dense(entries: DataFrame, transitions: DataFrame) -> DataFrame:
+def weekly_status_stock_dense(entries: DataFrame, transitions: DataFrame, by=()) -> DataFrame:
     """As :func:`weekly_status_stock` but over every week from the first to
     the last observed one; empty weeks carry the previous counts and have a
     null month."""
-    observed = entries.groupBy("academic_week").agg(F.min("academic_month").alias("academic_month"))
-    bounds = entries.agg(F.min("academic_week").alias("_lo"), F.max("academic_week").alias("_hi"))
-    span = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("academic_week"))
-    weeks = span.join(observed, "academic_week", "left")
-    grid = (attach_one_row(weeks, _labels_row(entries))
-            .select("academic_week", "academic_month", F.explode("_labels").alias("status")))
-    return _stock(entries, transitions, grid)
-
+    by = list(by)
+    observed = entries.groupBy(*by, "academic_week").agg(
+        F.min("academic_month").alias("academic_month"))
+    bounds = entries.groupBy(*by).agg(F.min("academic_week").alias("_lo"),
+                                      F.max("academic_week").alias("_hi"))
+    span = bounds.select(*by, F.explode(F.sequence("_lo", "_hi")).alias("academic_week"))
+    weeks = join_null_safe(span, observed, by + ["academic_week"], "left")
+    return _stock(entries, transitions, _grid(weeks, entries, by), by)
 
 # Reference SQL (DuckDB dialect, tables as views) for the 2024 defaults;
 # tests compare the Spark operators with it.

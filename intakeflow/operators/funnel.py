@@ -254,6 +254,20 @@ def select_institutions(spark: SparkSession, directory: DataFrame, codes) -> Dat
     return found.unionByName(missing).select("brin_code", "school_name", "found")
 
 
+def metrics_long(table: DataFrame, id_columns, metrics=None) -> DataFrame:
+    """Reshape metric columns to (metric, value) rows, one per id and metric.
+
+    ``metrics`` defaults to every numeric column that is not an id; values
+    become doubles so that counts and rates share one column.
+    """
+    ids = list(id_columns)
+    numeric = ("int", "bigint", "double", "float", "smallint", "tinyint", "decimal")
+    if metrics is None:
+        metrics = [n for n, t in table.dtypes if n not in ids and t.split("(")[0] in numeric]
+    cast = table.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics])
+    return cast.unpivot(ids, list(metrics), "metric", "value")
+
+
 def filter_years(events: DataFrame, years=(2023, 2024)):
     """Keep events of the chosen registered years.
 

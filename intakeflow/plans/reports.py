@@ -88,6 +88,9 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
     Status flow and geography use ``year``; the rest spans all years.
     """
     e = with_school_year(events)
+    f = flow.flow_events(e, year)
+    entries = flow.weekly_status_entries(f)
+    transitions = flow.status_transitions(f, by=[INSTITUTION])
     # Applications and the postcode distribution feed several tables each.
     apps = materialise(collapse_events(e, keep_dates=False))
     dist = materialise(geography.postcode_distribution(e))
@@ -98,6 +101,7 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
         "postcode_quality": quality.postcode_quality(e, by=[INSTITUTION]),
         "patterns": funnel.conversion_by_pattern(apps, by=[INSTITUTION]),
         "timing": funnel.monthly_activity(e, by=[INSTITUTION]),
+        "status_flow": flow.weekly_status_stock(entries, transitions, by=[INSTITUTION]),
         "catchment": geography.catchment_summary(dist),
         "concentration": geography.catchment_concentration(dist),
         "population_correlation": geography.population_correlation(swp),

@@ -208,3 +208,30 @@ def test_with_context_equals_separate_operators_on_dirty_rows(spark, odd_dir):
     assert sorted(whole.drop("group_id").collect()) == sorted(parts.collect())
     ids = whole.select("group_id").distinct().count()
     assert ids == events.select(*applications.APP_KEYS).distinct().count()
+
+
+def test_per_institution_stock_equals_single_institution_run(spark, sf001):
+    from intakeflow.operators import flow
+
+    events = with_school_year(load_events(spark, table_path(sf001, "status_events")))
+    f = flow.flow_events(events, 2024)
+    by = ["instellingserkenningscode"]
+    all_at_once = flow.weekly_status_stock(flow.weekly_status_entries(f),
+                                           flow.status_transitions(f, by=by), by=by)
+    code = (f.groupBy(*by).count().orderBy(F.desc("count")).first()[0])
+    one = f.where(F.col("instellingserkenningscode") == code)
+    alone = flow.weekly_status_stock(flow.weekly_status_entries(one), flow.status_transitions(one))
+    got = sorted(all_at_once.where(F.col("instellingserkenningscode") == code)
+                 .drop("instellingserkenningscode").collect())
+    assert got == sorted(alone.collect())
+
+
+def test_metrics_long_round_trip(spark):
+    from intakeflow.operators import funnel
+
+    wide = spark.createDataFrame([(2023, 10, 0.5), (2024, 20, 0.25)],
+                                 "schooljaar int, events bigint, share double")
+    long = funnel.metrics_long(wide, ["schooljaar"])
+    assert sorted(long.collect()) == sorted([
+        (2023, "events", 10.0), (2023, "share", 0.5), (2024, "events", 20.0),
+        (2024, "share", 0.25)])
