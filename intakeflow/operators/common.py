@@ -142,3 +142,13 @@ def previous_in_order(df: DataFrame, group_keys, order: list, columns, prefix: s
     for c in columns:
         joined = joined.withColumn(f"{prefix}{c}", F.when(same, F.col(f"__pv_{c}")))
     return joined.drop(*[f"__pk_{k}" for k in keys], *[f"__pv_{c}" for c in columns])
+
+
+def has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` holds any row (a one-row probe).
+
+    Used to plan a special path only when its input is not empty.  On a
+    Parquet source a null test is pushed into the scan, where the row-group
+    statistics skip row groups without nulls.
+    """
+    return bool(df.limit(1).take(1))

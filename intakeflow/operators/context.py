@@ -9,7 +9,8 @@ on (bsnhash, schooljaar) serves all of them, and each group is one real
 student's year.  Rows without a student id form one student-year per year
 by definition; that group may be huge, so it is never given to one task:
 positions come from distributed numbering, the previous row from a join on
-position, and running maxima from per-day aggregates.
+position, and running maxima from per-day aggregates.  That path is only
+planned when such rows exist.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.status import status_numeric
-from intakeflow.operators.common import join_null_safe, previous_in_order, sequential_ids
+from intakeflow.operators.common import (has_rows, join_null_safe, previous_in_order,
+                                         sequential_ids)
 from intakeflow.operators.enrich import STATUS_NUMERIC_SQL
 from intakeflow.schema import APP_KEYS, SY_KEYS, require_columns
 
@@ -80,9 +82,10 @@ def status_progression(events: DataFrame) -> DataFrame:
     """Add prev_status, is_status_upgrade and days_since_first_application."""
     require_columns(events, APP_KEYS + ["event_seq", "status", "begindatum"], "status_progression")
     keyed, unkeyed = _split(_with_day(events))
-    a = _progression_windows(keyed.repartition(*SY_KEYS))
-    b = _progression_sorted(unkeyed)
-    return _finish_progression(a.unionByName(b)).drop(_DAY)
+    out = _progression_windows(keyed.repartition(*SY_KEYS))
+    if has_rows(unkeyed):
+        out = out.unionByName(_progression_sorted(unkeyed))
+    return _finish_progression(out).drop(_DAY)
 
 
 def _sequence_windows(e: DataFrame) -> DataFrame:
@@ -113,8 +116,10 @@ def student_sequence(events: DataFrame) -> DataFrame:
     whole student-year; it looks ahead)."""
     require_columns(events, APP_KEYS + ["event_seq", "begindatum"], "student_sequence")
     keyed, unkeyed = _split(_with_day(events))
-    a = _sequence_windows(keyed.repartition(*SY_KEYS))
-    return a.unionByName(_sequence_sorted(unkeyed)).drop(_DAY)
+    out = _sequence_windows(keyed.repartition(*SY_KEYS))
+    if has_rows(unkeyed):
+        out = out.unionByName(_sequence_sorted(unkeyed))
+    return out.drop(_DAY)
 
 
 def _best_windows(e: DataFrame) -> DataFrame:
@@ -145,8 +150,10 @@ def student_best_status(events: DataFrame) -> DataFrame:
     An undated event sees the whole student-year."""
     require_columns(events, SY_KEYS + ["event_seq", "status", "begindatum"], "student_best_status")
     keyed, unkeyed = _split(_with_day(events))
-    a = _best_windows(keyed.repartition(*SY_KEYS))
-    return _finish_best(a.unionByName(_best_sorted(unkeyed))).drop(_DAY)
+    out = _best_windows(keyed.repartition(*SY_KEYS))
+    if has_rows(unkeyed):
+        out = out.unionByName(_best_sorted(unkeyed))
+    return _finish_best(out).drop(_DAY)
 
 
 def application_ids(events: DataFrame) -> DataFrame:
@@ -168,10 +175,11 @@ def with_context(events: DataFrame) -> DataFrame:
     """
     keyed, unkeyed = _split(_with_day(events))
     k = keyed.repartition(*SY_KEYS)
-    k = _finish_best(_best_windows(_sequence_windows(_finish_progression(_progression_windows(k)))))
-    u = _finish_progression(_progression_sorted(unkeyed))
-    u = _finish_best(_best_sorted(_sequence_sorted(u)))
-    e = k.unionByName(u).drop(_DAY)
+    e = _finish_best(_best_windows(_sequence_windows(_finish_progression(_progression_windows(k)))))
+    if has_rows(unkeyed):
+        u = _finish_progression(_progression_sorted(unkeyed))
+        e = e.unionByName(_finish_best(_best_sorted(_sequence_sorted(u))))
+    e = e.drop(_DAY)
     ids = (application_ids(events).drop("events")
            .withColumnsRenamed({c: f"__id_{c}" for c in APP_KEYS}))
     joined = e.join(ids, [e[c].eqNullSafe(ids[f"__id_{c}"]) for c in APP_KEYS], "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions import calendar as cal
 from intakeflow.functions import status as stf
-from intakeflow.operators.common import (attach_one_row, join_null_safe, pct,
+from intakeflow.operators.common import (attach_one_row, has_rows, join_null_safe, pct,
                                          previous_in_order)
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import (ACADEMIC_MONTH_SQL, ACADEMIC_WEEK_SQL, SCHOOL_YEAR_SQL_CTE,
@@ -59,13 +59,16 @@ def status_transitions(flow: DataFrame, by=()) -> DataFrame:
     # may form very large applications; they are ordered by distributed
     # numbering and paired with the previous row by a join.
     w = Window.partitionBy(*APP_KEYS).orderBy("begindatum", "event_seq")
-    known = (flow.where(F.col("bsnhash").isNotNull())
+    pairs = (flow.where(F.col("bsnhash").isNotNull())
              .withColumn("from_status", F.lag("status_label").over(w)))
-    unknown = (previous_in_order(flow.where(F.col("bsnhash").isNull()), APP_KEYS,
-                                 [F.col("begindatum").asc_nulls_first(), F.col("event_seq").asc()],
-                                 ["status_label"], prefix="_p_", position="_pos")
-               .withColumnRenamed("_p_status_label", "from_status").drop("_pos"))
-    pairs = known.unionByName(unknown)
+    without_id = flow.where(F.col("bsnhash").isNull())
+    if has_rows(without_id):
+        unknown = (previous_in_order(without_id, APP_KEYS,
+                                     [F.col("begindatum").asc_nulls_first(),
+                                      F.col("event_seq").asc()],
+                                     ["status_label"], prefix="_p_", position="_pos")
+                   .withColumnRenamed("_p_status_label", "from_status").drop("_pos"))
+        pairs = pairs.unionByName(unknown)
     return (pairs.where(F.col("from_status").isNotNull()
                         & (F.col("from_status") != F.col("status_label")))
             .groupBy(*by, "academic_week", "academic_month", "from_status",

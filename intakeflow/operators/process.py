@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import is_final
 from intakeflow.functions.text import na_text
-from intakeflow.operators.common import join_null_safe, previous_in_order, rounded
+from intakeflow.operators.common import has_rows, join_null_safe, previous_in_order, rounded
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE
 from intakeflow.schema import INSTITUTION, require_columns
@@ -98,15 +98,19 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
     open_cases = final.where(~F.col("is_already_closed"))
     pairs = log.select("bsnhash", "case_id", "start").distinct()
     w = Window.partitionBy("bsnhash").orderBy("start", "case_id")
-    known = (pairs.where(F.col("bsnhash").isNotNull())
-             .withColumns({"_next_case": F.lead("case_id").over(w),
-                           "_next_start": F.lead("start").over(w)}))
-    unknown = (previous_in_order(pairs.where(F.col("bsnhash").isNull()), [],
-                                 [F.col("start").asc(), F.col("case_id").asc()],
-                                 ["case_id", "start"], prefix="_n_", position="_pos", step=-1)
-               .withColumnsRenamed({"_n_case_id": "_next_case", "_n_start": "_next_start"})
-               .drop("_pos"))
-    nxt = (known.unionByName(unknown)
+    nxt = (pairs.where(F.col("bsnhash").isNotNull())
+           .withColumns({"_next_case": F.lead("case_id").over(w),
+                         "_next_start": F.lead("start").over(w)}))
+    without_id = pairs.where(F.col("bsnhash").isNull())
+    if has_rows(without_id):
+        unknown = (previous_in_order(without_id, [],
+                                     [F.col("start").asc(), F.col("case_id").asc()],
+                                     ["case_id", "start"], prefix="_n_", position="_pos",
+                                     step=-1)
+                   .withColumnsRenamed({"_n_case_id": "_next_case", "_n_start": "_next_start"})
+                   .drop("_pos"))
+        nxt = nxt.unionByName(unknown)
+    nxt = (nxt
            .where(F.col("_next_case").isNotNull() & (F.col("_next_case") != F.col("case_id"))))
     switch = (nxt.join(open_cases.select("case_id"), "case_id", "left_semi")
               .select("case_id", "bsnhash", F.col("_next_start").alias("begindatum"),
