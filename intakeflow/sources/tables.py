@@ -44,10 +44,25 @@ def load_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
-        df = read_delimited(spark, path, sep=",", schema=EVENT_SCHEMA)
+        df = read_delimited(spark, path, sep=",", schema=EVENT_SCHEMA, decimal=".",
+                            grouping=None, with_file_order=True)
+        if df.where(F.col("event_seq").isNotNull()).limit(1).count() == 0:
+            df = with_file_order_seq(df.drop("event_seq"))
+        df = df.drop("_file_path", "_file_block_start", "_row_in_split")
     return conform_events(df)
 
 
+def with_file_order_seq(df: DataFrame) -> DataFrame:
+    """Number rows 1, 2, ... in file order: by file path, then start of the
+    file split, then position within the split.  Numbering is distributed
+    (see :func:`intakeflow.operators.common.sequential_ids`)."""
+    from intakeflow.operators.common import sequential_ids
+
+    order = [F.col("_file_path").asc(), F.col("_file_block_start").asc(),
+             F.col("_row_in_split").asc()]
+    return sequential_ids(df, order, "event_seq")
+
+
 def load_programmes(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     require_columns(df, ["Opleidingcode", "Opleidingsnaam"], "load_programmes")
@@ -85,14 +100,17 @@ def _european_number(text: Column, decimal: str, grouping: str | None) -> Column
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
                    schema: T.StructType | None = None, decimal: str = ",",
-                   grouping: str | None = ".", null_tokens=("NA", "NULL")) -> DataFrame:
+                   grouping: str | None = ".", null_tokens=("NA", "NULL"),
+                   with_file_order: bool = False) -> DataFrame:
     """Delimited text with European defaults.
 
     Every field is read as text, trimmed, and the tokens in ``null_tokens``
     (plus the empty string) become null.  With a ``schema`` each field is then
     converted with ``try_cast``: numbers accept a decimal comma and a grouping
     dot when ``decimal=','``.  A missing path is an error; a file with only a
-    header gives an empty table and a warning.
+    header gives an empty table and a warning.  ``with_file_order`` keeps
+    each row's file path, split start and position within the split (as
+    ``_file_path``, ``_file_block_start``, ``_row_in_split``).
     """
     if not _exists(spark, path):
         raise FileNotFoundError(f"no such file: {path}")
@@ -120,6 +138,10 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
                                    ).cast("date").alias(name))
         else:
             cols.append(c.try_cast(dtype).alias(name))
+    if with_file_order:
+        cols += [F.col("_metadata.file_path").alias("_file_path"),
+                 F.col("_metadata.file_block_start").alias("_file_block_start"),
+                 F.monotonically_increasing_id().alias("_row_in_split")]
     df = raw.select(*cols)
     if schema is not None:
         for field in schema.fields:

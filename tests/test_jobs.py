@@ -235,3 +235,24 @@ def test_metrics_long_round_trip(spark):
     assert sorted(long.collect()) == sorted([
         (2023, "events", 10.0), (2023, "share", 0.5), (2024, "events", 20.0),
         (2024, "share", 0.25)])
+
+
+def test_csv_events_numbered_in_file_order(spark, tmp_path):
+    from intakeflow.schema import EVENT_PAYLOAD_COLUMNS
+
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    header = ",".join(EVENT_PAYLOAD_COLUMNS)
+    # Invented rows: student ids and dates are made up for the test.
+    for f, students in [("a.csv", ["s3", "s1", "s2"]), ("b.csv", ["s9", "s0"])]:
+        body = "\n".join(
+            ",".join([s, "K1", "2024", "25000", "X1", "P1", "L1", "SUBMITTED", "STUDENT",
+                      "2024-01-08 10:00:00", "2024-01-08 11:00:00", "2024-08-01", "1234",
+                      "BOL", "16-17", "0", "NA", "NA", "NA"]) for s in students)
+        (folder / f).write_text(header + "\n" + body + "\n")
+    events = load_events(spark, str(folder), fmt="csv")
+    got = [(r["event_seq"], r["bsnhash"]) for r in events.orderBy("event_seq").collect()]
+    assert got == [(1, "s3"), (2, "s1"), (3, "s2"), (4, "s9"), (5, "s0")]
+    row = events.where(F.col("bsnhash") == "s3").collect()[0]
+    assert row["schooljaar"] == 2024 and row["startmoment"].isoformat() == "2024-08-01"
+    assert row["createdby"] is None and row["postcodecijfers"] == "1234"
