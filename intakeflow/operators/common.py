@@ -54,7 +54,7 @@ def combine_one_row(*frames: DataFrame) -> DataFrame:
 
 
 def sequential_ids(df: DataFrame, order: list, name: str, start: int = 1,
-                   materialise: bool = True) -> DataFrame:
+                   materialise: bool = False) -> DataFrame:
     """Number the rows of ``df`` consecutively in ``order`` without a
     single-partition window.
 
