@@ -231,3 +231,34 @@ STUDENT_BEST_STATUS_SQL = _DATED + """
         FROM e)
 SELECT event_seq, best AS student_max_status_numeric, sn = best AS student_is_max_status FROM b
 """
+
+PREPARE_STUDENT_CONTEXT_SQL = _DATED + f"""
+, ids AS (
+  SELECT {_APP}, dense_rank() OVER (ORDER BY bsnhash ASC NULLS FIRST, schooljaar ASC NULLS FIRST,
+         opleidingcode ASC NULLS FIRST, instellingserkenningscode ASC NULLS FIRST) AS group_id
+  FROM (SELECT DISTINCT {_APP} FROM status_events)),
+n AS (SELECT bsnhash, schooljaar,
+             count(DISTINCT concat_ws(chr(1), coalesce(opleidingcode, chr(0)),
+                                      coalesce(instellingserkenningscode, chr(0)))) AS apps
+      FROM status_events GROUP BY 1, 2),
+w AS (
+  SELECT e.*, lag(status) OVER a AS prev_status, lag(sn) OVER a AS prev_sn,
+         min(d) OVER (PARTITION BY {_APP}) AS first_d,
+         row_number() OVER (PARTITION BY bsnhash, schooljaar ORDER BY d ASC NULLS LAST,
+                            event_seq) AS so_far,
+         max(sn) OVER (PARTITION BY bsnhash, schooljaar ORDER BY d ASC NULLS LAST
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM e WINDOW a AS (PARTITION BY {_APP} ORDER BY d ASC NULLS LAST, event_seq))
+SELECT w.event_seq, i.group_id, w.prev_status,
+       (w.prev_status IS NULL) OR coalesce(w.sn > w.prev_sn, false) AS is_status_upgrade,
+       CAST(date_diff('day', w.first_d, w.d) AS INT) AS days_since_first_application,
+       CAST(w.so_far AS INT) AS applications_so_far,
+       n.apps > 1 AS student_other_applications_exist,
+       CAST(w.best AS INT) AS student_max_status_numeric, w.sn = w.best AS student_is_max_status
+FROM w
+JOIN ids i ON w.bsnhash IS NOT DISTINCT FROM i.bsnhash
+  AND w.schooljaar IS NOT DISTINCT FROM i.schooljaar
+  AND w.opleidingcode IS NOT DISTINCT FROM i.opleidingcode
+  AND w.instellingserkenningscode IS NOT DISTINCT FROM i.instellingserkenningscode
+JOIN n ON w.bsnhash IS NOT DISTINCT FROM n.bsnhash AND w.schooljaar IS NOT DISTINCT FROM n.schooljaar
+"""

@@ -283,3 +283,51 @@ UNION ALL
 SELECT case_id, bsnhash, make_timestamp(case_year, 10, 1, 0, 0, 0), 'WITHDRAWN', 'cutoff'
 FROM open_cases WHERE last_date < make_timestamp(case_year, 10, 1, 0, 0, 0)
 """
+
+PRUNE_PROCESS_MAP_SQL = CASES_SQL_CTE + """
+, node_rows AS (
+  SELECT c.resource, c.activity, c.k / p.n AS case_fraction FROM (
+    SELECT instellingserkenningscode AS resource, status AS activity, count(DISTINCT case_id) AS k
+    FROM cases GROUP BY 1, 2) c
+  JOIN per_resource p ON p.resource IS NOT DISTINCT FROM c.resource
+  UNION ALL SELECT resource, 'Start', 1.0 FROM per_resource
+  UNION ALL SELECT resource, 'End', 1.0 FROM per_resource),
+edge_rows AS (
+  SELECT e.resource, e.from_activity, e.to_activity, e.k / p.n AS case_fraction FROM (
+    SELECT resource, from_activity, to_activity, count(DISTINCT case_id) AS k FROM edges
+    GROUP BY 1, 2, 3) e
+  JOIN per_resource p ON p.resource IS NOT DISTINCT FROM e.resource),
+kept AS (SELECT * FROM edge_rows WHERE case_fraction >= 0.05),
+ends AS (SELECT resource, from_activity AS activity FROM kept
+         UNION SELECT resource, to_activity FROM kept)
+SELECT 'edge' AS kind, resource, from_activity, to_activity, case_fraction FROM kept
+UNION ALL
+SELECT 'node', n.resource, n.activity, CAST(NULL AS VARCHAR), n.case_fraction FROM node_rows n
+WHERE EXISTS (SELECT 1 FROM ends x WHERE x.resource IS NOT DISTINCT FROM n.resource
+              AND x.activity = n.activity)
+"""
+
+VARIANT_COMPARISON_SQL = CASES_SQL_CTE + """
+, registered AS (
+  SELECT concat_ws('_', coalesce(ketenid, 'NA'), coalesce(bsnhash, 'NA'),
+                   coalesce(CAST(schooljaar AS VARCHAR), 'NA'), coalesce(opleidingcode, 'NA'),
+                   coalesce(instellingserkenningscode, 'NA'),
+                   coalesce(onderwijslocatiecode, 'NA')) AS case_id
+  FROM status_events WHERE status IS NOT NULL AND begindatum IS NOT NULL),
+open_cases AS (SELECT * FROM final_flag WHERE NOT is_already_closed),
+pairs AS (SELECT DISTINCT bsnhash, case_id, begindatum FROM cases),
+nxt AS (SELECT *, lead(case_id) OVER w AS next_case
+        FROM pairs WINDOW w AS (PARTITION BY bsnhash ORDER BY begindatum, case_id)),
+added AS (
+  SELECT n.case_id FROM nxt n JOIN open_cases o ON o.case_id = n.case_id
+  WHERE n.next_case IS NOT NULL AND n.next_case <> n.case_id
+  UNION ALL
+  SELECT case_id FROM open_cases WHERE last_date < make_timestamp(case_year, 10, 1, 0, 0, 0)),
+closed AS (SELECT case_id FROM cases UNION ALL SELECT case_id FROM added),
+v AS (
+  SELECT 'registered' AS variant, count(DISTINCT case_id) AS cases, count(*) AS events
+  FROM registered
+  UNION ALL SELECT 'derived', count(DISTINCT case_id), count(*) FROM cases
+  UNION ALL SELECT 'closed', count(DISTINCT case_id), count(*) FROM closed)
+SELECT variant, cases, events, round_even(events / cases, 2) AS events_per_case FROM v
+"""

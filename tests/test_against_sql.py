@@ -86,6 +86,9 @@ CASES = {
     "process_nodes": (q.process_nodes, process.PROCESS_NODES_SQL),
     "process_edges": (q.process_edges, process.PROCESS_EDGES_SQL),
     "close_cases": (q.close_cases, process.CLOSE_CASES_SQL),
+    "prune_process_map": (q.prune_process_map, process.PRUNE_PROCESS_MAP_SQL),
+    "variant_comparison": (q.variant_comparison, process.VARIANT_COMPARISON_SQL),
+    "prepare_student_context": (q.prepare_student_context, context.PREPARE_STUDENT_CONTEXT_SQL),
     "sample_students": (q.sample_students, masking.SAMPLE_STUDENTS_SQL),
     "stream_status_counts": (q.stream_status_counts, status_stream.STREAM_STATUS_COUNTS_SQL),
     "stream_open_applications": (q.stream_open_applications,
