@@ -256,3 +256,27 @@ def test_csv_events_numbered_in_file_order(spark, tmp_path):
     row = events.where(F.col("bsnhash") == "s3").collect()[0]
     assert row["schooljaar"] == 2024 and row["startmoment"].isoformat() == "2024-08-01"
     assert row["createdby"] is None and row["postcodecijfers"] == "1234"
+
+
+def test_report_tables_written_per_institution(spark, sf001, tmp_path):
+    from intakeflow.plans import reports
+    from intakeflow.sources.tables import load_areas
+
+    events = load_events(spark, table_path(sf001, "status_events"))
+    tables = reports.institution_report_tables(events, load_areas(spark, table_path(sf001, "areas")))
+    out = str(tmp_path / "report")
+    reports.write_report_tables({"totals": tables["totals"], "status_flow": tables["status_flow"]},
+                                out)
+    folders = os.listdir(os.path.join(out, "totals"))
+    assert any(f.startswith("instellingserkenningscode=") for f in folders)
+    back = spark.read.parquet(os.path.join(out, "totals"))
+    assert back.count() == tables["totals"].count()
+
+
+def test_strict_key_check_raises_before_joins(spark, sf001, tmp_path):
+    from intakeflow.plans.prepare import prepare
+    from intakeflow.sources.tables import DuplicateKeyError
+
+    with pytest.raises(DuplicateKeyError):
+        prepare(spark, sf001, str(tmp_path / "out"), strict_keys=True)
+    assert not os.path.exists(str(tmp_path / "out" / "enriched"))
