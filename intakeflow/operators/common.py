@@ -53,8 +53,7 @@ def combine_one_row(*frames: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def sequential_ids(df: DataFrame, order: list, name: str, start: int = 1,
-                   materialise: bool = False) -> DataFrame:
+def sequential_ids(df: DataFrame, order: list, name: str, start: int = 1) -> DataFrame:
     """Number the rows of ``df`` consecutively in ``order`` without a
     single-partition window.
 
@@ -70,9 +69,8 @@ def sequential_ids(df: DataFrame, order: list, name: str, start: int = 1,
 
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("__mid", F.monotonically_increasing_id()))
-    if materialise:
-        checkpoint_dir(df.sparkSession)
-        ranged = ranged.checkpoint(eager=True)
+    checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), 33)
     pos = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.functions.datetime import parse_date, parse_timestamp
 from intakeflow.operators.common import materialise, sequential_ids
 from intakeflow.schema import EVENT_FIELDS, EVENT_PAYLOAD_COLUMNS
 
@@ -27,15 +28,6 @@ CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 NULL_TOKENS = ("", "NA", "NULL")
 
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-TIMESTAMP_FORMATS = [
-    (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss"),
-    (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-    (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
-]
-DATE_FORMATS = [
-    (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
-    (r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z", "dd-MM-yyyy"),
-]
 
 
 @dataclass
@@ -61,19 +53,14 @@ def _clean_field(f: Column) -> Column:
     return F.when(u.isin(*NULL_TOKENS), F.lit(None)).otherwise(u)
 
 
-def _parse_with(formats, raw: Column) -> Column:
-    parsed = [F.when(raw.rlike(rx), F.try_to_timestamp(raw, F.lit(fmt))) for rx, fmt in formats]
-    return F.coalesce(*parsed)
-
-
 def _typed(name, dtype, raw: Column) -> Column:
     kind = dtype.typeName()
     if kind in ("integer", "long"):
         return F.when(raw.rlike(INTEGER_TEXT), raw.try_cast(dtype))
     if kind == "timestamp_ntz":
-        return _parse_with(TIMESTAMP_FORMATS, raw).cast("timestamp_ntz")
+        return parse_timestamp(raw)
     if kind == "date":
-        return _parse_with(DATE_FORMATS, raw).cast("date")
+        return parse_date(raw)
     return raw
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from intakeflow.functions.datetime import parse_date, parse_timestamp
 from intakeflow.schema import (AREA_SCHEMA, EVENT_SCHEMA, INSTITUTION_SCHEMA,
                                PROGRAMME_SCHEMA, conform_events, require_columns)
 
@@ -128,14 +129,9 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
                                 T.DecimalType, T.ShortType)):
             cols.append(_european_number(c, decimal, grouping).try_cast(dtype).alias(name))
         elif isinstance(dtype, T.TimestampNTZType):
-            cols.append(F.coalesce(
-                F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
-                F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
-                F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))).cast(dtype).alias(name))
+            cols.append(parse_timestamp(c).alias(name))
         elif isinstance(dtype, T.DateType):
-            cols.append(F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")),
-                                   F.try_to_timestamp(c, F.lit("dd-MM-yyyy"))
-                                   ).cast("date").alias(name))
+            cols.append(parse_date(c).alias(name))
         else:
             cols.append(c.try_cast(dtype).alias(name))
     if with_file_order:
