@@ -33,8 +33,8 @@ def ingest(lines: DataFrame, output_dir: str) -> None:
     ``file_counts`` of one delivery under ``output_dir``."""
     result = ingest_extract(lines)
     write_partitioned(result.events, os.path.join(output_dir, "events"))
-    result.quarantine.write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
-    result.file_counts.write.mode("overwrite").parquet(os.path.join(output_dir, "file_counts"))
+    result.quarantine.write.parquet(os.path.join(output_dir, "quarantine"))
+    result.file_counts.write.parquet(os.path.join(output_dir, "file_counts"))
 
 
 def load_into_log(spark: SparkSession, lines: DataFrame, log_path: str,

@@ -1,21 +1,26 @@
 """Preparation job: raw status log to the enriched and with-context tables.
 
 Both outputs are Parquet partitioned by registered school year.  An output
-that already exists (with its success marker) is skipped unless ``force``;
-a rerun after a stop therefore rewrites only what is missing.
+that already exists (with its success marker) is skipped, so a rerun after a
+stop writes only what is missing.  ``force`` recomputes both tables into a
+new run folder under ``output_dir`` and returns its paths; earlier outputs
+are never deleted or replaced.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from intakeflow.operators.context import with_context
 from intakeflow.operators.enrich import enriched_events, warn_on_duplicate_keys
 from intakeflow.sources.tables import (load_events, load_institutions, load_programmes,
-                                       output_exists, table_path, write_partitioned)
+                                       output_exists, path_exists, table_path,
+                                       write_partitioned)
 
 
 @dataclass
@@ -33,20 +38,39 @@ def enriched_table(spark: SparkSession, data_dir: str, strict_keys: bool = False
     return enriched_events(events, programmes, institutions)
 
 
+def _new_run_folder(output_dir: str) -> str:
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(output_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def _free_path(spark: SparkSession, path: str) -> str:
+    """``path`` itself when nothing is there; otherwise (files left by an
+    unfinished write, without a success marker) the same name under a new
+    run folder, leaving those files alone."""
+    if not path_exists(spark, path):
+        return path
+    return os.path.join(_new_run_folder(os.path.dirname(path)), os.path.basename(path))
+
+
 def prepare(spark: SparkSession, data_dir: str, output_dir: str, force: bool = False,
             strict_keys: bool = False) -> PrepareResult:
     """Write ``enriched`` and ``with_context`` under ``output_dir``.
 
     The with-context table is computed from the stored enriched table, so a
-    rerun that only lacks it does not recompute the enrichment.
+    rerun that only lacks it does not recompute the enrichment.  With
+    ``force`` both go to ``output_dir/run-<UTC time>-<id>/`` instead.
     """
+    if force:
+        output_dir = _new_run_folder(output_dir)
     enriched_path = os.path.join(output_dir, "enriched")
     context_path = os.path.join(output_dir, "with_context")
     written = []
-    if force or not output_exists(spark, enriched_path):
+    if not output_exists(spark, enriched_path):
+        enriched_path = _free_path(spark, enriched_path)
         write_partitioned(enriched_table(spark, data_dir, strict_keys), enriched_path)
         written.append(enriched_path)
-    if force or not output_exists(spark, context_path):
+    if not output_exists(spark, context_path):
+        context_path = _free_path(spark, context_path)
         enriched = spark.read.parquet(enriched_path)
         write_partitioned(with_context(enriched), context_path)
         written.append(context_path)

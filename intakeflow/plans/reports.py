@@ -137,9 +137,12 @@ def report_long(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_report_tables(tables: dict[str, DataFrame], output_dir: str) -> None:
-    """One Parquet table per report part, partitioned by institution."""
+    """One Parquet table per report part, partitioned by institution.
+
+    ``output_dir`` must not hold the tables yet; existing output is never
+    replaced."""
     for name, df in tables.items():
-        df.write.mode("overwrite").partitionBy(INSTITUTION).parquet(os.path.join(output_dir, name))
+        df.write.partitionBy(INSTITUTION).parquet(os.path.join(output_dir, name))
 
 
 @dataclass

@@ -53,15 +53,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (a local session, as in tests) a fresh folder is
-    made under the system temporary folder.
+    Only a local session (``local[...]`` master, as in tests) without it gets
+    a fresh folder under the system temporary folder; on a cluster a
+    machine-local folder would not survive a lost executor, so an unset
+    setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster "
+                               "(for example on HDFS or an object store)")
         configured = tempfile.mkdtemp(prefix="intakeflow-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

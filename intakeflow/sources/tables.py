@@ -149,28 +149,19 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("schooljaar",),
-                      mode: str = "overwrite", only_present_partitions: bool = False) -> None:
+                      mode: str = "errorifexists") -> None:
     """Write Parquet partitioned by registered school year.
 
-    By default the whole table is replaced and a ``_SUCCESS`` marker written
-    on commit.  With ``only_present_partitions`` (dynamic partition
-    overwrite) only the partitions present in ``df`` are replaced and the
-    others are left alone.
+    A ``_SUCCESS`` marker is written on commit.  By default an existing
+    table at ``path`` is an error: the library never deletes data it did not
+    write in the same run, so a rerun writes to a new folder (or a caller
+    passes another ``mode`` explicitly).
     """
-    if not only_present_partitions:
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-        return
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA",
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Export as delimited text with a header; nulls written as ``NA``."""
     (df.write.mode(mode).option("header", True).option("sep", sep)
      .option("nullValue", null_value).option("emptyValue", "").csv(path))
@@ -181,6 +172,11 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything (file or folder) exists at ``path``."""
+    return _exists(spark, path)
+
+
 def output_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished Parquet output (with its success marker) exists."""
     return _exists(spark, os.path.join(path, "_SUCCESS"))
@@ -188,5 +184,5 @@ def output_exists(spark: SparkSession, path: str) -> bool:
 
 __all__ = ["DuplicateKeyError", "load_events", "load_programmes", "load_institutions",
            "load_areas", "read_delimited", "write_partitioned", "write_delimited",
-           "read_prepared", "output_exists", "table_path", "EVENT_SCHEMA",
+           "read_prepared", "output_exists", "path_exists", "table_path", "EVENT_SCHEMA",
            "PROGRAMME_SCHEMA", "INSTITUTION_SCHEMA", "AREA_SCHEMA"]

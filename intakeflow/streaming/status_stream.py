@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,13 @@ def read_event_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.
 
 def _batch_writer(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Replaying a batch after a failure overwrites its own folder only.
-        (batch.write.mode("overwrite")
-         .parquet(os.path.join(output_dir, f"batch_id={batch_id}")))
+        # A batch replayed after a failure is written to a new attempt folder
+        # beside the earlier one.  A replay carries the same rows (same
+        # offsets, same state version), and readers keep one value per key
+        # and batch, so nothing is ever deleted or overwritten.
+        attempt = f"a{uuid.uuid4().hex}"
+        batch.write.parquet(os.path.join(output_dir, f"batch_id={batch_id}",
+                                         f"attempt={attempt}"))
     return write
 
 

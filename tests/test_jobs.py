@@ -29,7 +29,12 @@ def test_prepare_writes_skips_and_forces(spark, sf0001, tmp_path):
     assert enriched.count() == n and context.count() == n
     assert any(p.startswith("schooljaar=") for p in os.listdir(first.enriched_path))
     assert prepare(spark, sf0001, out).written == []
-    assert len(prepare(spark, sf0001, out, force=True).written) == 2
+    forced = prepare(spark, sf0001, out, force=True)
+    assert len(forced.written) == 2
+    assert forced.enriched_path != first.enriched_path
+    assert spark.read.parquet(forced.context_path).count() == n
+    # The first run's tables are left as they were.
+    assert spark.read.parquet(first.enriched_path).count() == n
 
 
 def test_sequential_ids_equal_dense_rank(spark):

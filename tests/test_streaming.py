@@ -50,3 +50,19 @@ def test_late_rows_update_open_applications(spark, tmp_path):
     open_applications_stream(read_event_stream(spark, src), out, ckpt).awaitTermination()
     r = open_applications_summary(read_latest(spark, out, keys, ["latest_status"])).collect()[0]
     assert (r["applications"], r["open_applications"]) == (1, 0)
+
+
+def test_replayed_batch_adds_an_attempt_and_keeps_results(spark, tmp_path):
+    from intakeflow.streaming.status_stream import _batch_writer
+
+    out = str(tmp_path / "out")
+    write = _batch_writer(out)
+    batch = spark.createDataFrame([("X", 2024, "ENROLLED", 3), ("Y", 2024, "OFFERED", 1)],
+                                  KEYS + ["events"])
+    write(batch, 0)
+    later = spark.createDataFrame([("X", 2024, "ENROLLED", 5)], KEYS + ["events"])
+    write(later, 1)
+    # The same batch written again, as after a failure before its commit.
+    write(later, 1)
+    got = sorted(tuple(r) for r in read_latest(spark, out, KEYS, ["events"]).collect())
+    assert got == [("X", 2024, "ENROLLED", 5), ("Y", 2024, "OFFERED", 1)]
