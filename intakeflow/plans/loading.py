@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.operators.common import materialise
 from intakeflow.schema import EVENT_COLUMNS
 from intakeflow.sources.extract import ingest_extract, merge_extract
 from intakeflow.sources.tables import output_exists, write_partitioned
@@ -51,7 +52,10 @@ def load_into_log(spark: SparkSession, lines: DataFrame, log_path: str,
         result.events.limit(0).drop("file_name", "line_no")
     stored = stored.select(*EVENT_COLUMNS)
     _, added = merge_extract(stored, result.events)
-    added = added.cache()
+    # The new rows are stored before the log changes: recomputing them
+    # after the append (a lost executor, an evicted cache) would compare
+    # against the grown log and find nothing new.
+    added = materialise(added)
     n_added = added.count()
     if n_added:
         added.select(*EVENT_COLUMNS).write.mode("append").partitionBy("schooljaar") \
@@ -62,5 +66,4 @@ def load_into_log(spark: SparkSession, lines: DataFrame, log_path: str,
                         F.coalesce("added_lines", F.lit(0)).cast("long").alias("added_lines"),
                         F.current_timestamp().alias("loaded_at")))
     manifest.write.mode("append").parquet(manifest_path)
-    added.unpersist()
     return LoadReport(added_rows=n_added, manifest_path=manifest_path)

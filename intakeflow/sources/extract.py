@@ -16,11 +16,11 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.datetime import parse_date, parse_timestamp
-from intakeflow.operators.common import materialise, sequential_ids
+from intakeflow.operators.common import attach_one_row, materialise
 from intakeflow.schema import EVENT_FIELDS, EVENT_PAYLOAD_COLUMNS
 
 # Splits on commas outside double quotes.
@@ -91,15 +91,19 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
     blank = F.trim("line") == ""
     repeated_header = F.trim("line") == F.trim("_header_line")
     body = body.where(~blank & ~repeated_header)
-    # Lines without quotes (nearly all) split on a plain comma; only quoted
-    # lines need the quote-aware pattern.
-    split = F.when(F.col("line").contains('"'), F.split("line", CSV_SPLIT, -1)) \
-        .otherwise(F.split("line", ",", -1))
-    body = _computed_once(body, {"_fields": F.transform(split, _clean_field)})
+    # Lines without quotes (nearly all) need no per-field work: one pass
+    # removes the white space around every separator and at both ends, and a
+    # plain comma split follows.  Only quoted lines take the quote-aware
+    # pattern and the per-field unquoting (a lambda, evaluated row by row).
+    quoted = F.transform(F.split("line", CSV_SPLIT, -1), _clean_field)
+    plain = F.split(_strip(F.regexp_replace("line", r"\s*,\s*", ",")), ",", -1)
+    fields = F.when(F.col("line").contains('"'), quoted).otherwise(plain)
+    body = _computed_once(body, {"_fields": fields})
     raw_cols = {}
     for name, _ in EVENT_FIELDS[1:]:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        raw_cols[f"_raw_{name}"] = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        value = F.try_element_at(F.col("_fields"), pos)
+        raw_cols[f"_raw_{name}"] = F.when((pos > 0) & ~value.isin(*NULL_TOKENS), value)
     body = _computed_once(body, raw_cols)
     typed_cols, bad_tests = {}, []
     for name, dtype in EVENT_FIELDS[1:]:
@@ -148,6 +152,34 @@ def _row_key(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in EVENT_PAYLOAD_COLUMNS]))
 
 
+# Lines per numbering block: the within-block window holds at most this many
+# rows, however large one file is.
+NUMBERING_BLOCK_LINES = 1 << 16
+
+
+def number_in_file_order(df: DataFrame, name: str, start: Column) -> DataFrame:
+    """Number rows consecutively from ``start + 1`` in (file_name, line_no)
+    order; (file_name, line_no) must be unique.
+
+    Lines are cut into fixed blocks of line numbers.  The rows per (file,
+    block) form a small table (files + lines / block size rows) whose
+    running total gives each block's offset; within a block a window
+    numbers at most ``NUMBERING_BLOCK_LINES`` rows.  One huge file is thus
+    spread over many tasks, and the numbering is a pure function of the
+    data, so a recomputed partition gets the same numbers.
+    """
+    block = F.floor(F.col("line_no") / F.lit(NUMBERING_BLOCK_LINES)).cast("long")
+    blocked = df.withColumn("_block", block)
+    counts = blocked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "_block",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
+    return (blocked.join(offsets, ["file_name", "_block"])
+            .withColumn(name, (start + F.col("_offset") + within).cast("long"))
+            .drop("_block", "_offset"))
+
+
 def merge_extract(stored: DataFrame, extract_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events of an extract that the stored log lacks, with new event_seq.
 
@@ -156,27 +188,25 @@ def merge_extract(stored: DataFrame, extract_events: DataFrame) -> tuple[DataFra
     rows of the extract's school years can match, so the stored side is
     narrowed to those years first (a partition filter on a log partitioned
     by school year).  New ``event_seq`` values continue after the largest
-    stored one in (file_name, line_no) order.  Returns ``(merged, added)``;
-    loading the same extract again adds nothing.
+    stored one, consecutively in (file_name, line_no) order.  Returns
+    ``(merged, added)``; loading the same extract again adds nothing.
     """
-    # The parsed extract feeds three branches; store it once.
-    ext = materialise(extract_events.withColumn("_key", _row_key(extract_events)))
-    first = (ext.groupBy("_key").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
-             .select("_key", F.col("_first.file_name").alias("file_name"),
-                     F.col("_first.line_no").alias("line_no")))
-    candidates = ext.join(first, ["_key", "file_name", "line_no"], "left_semi")
+    # The parsed extract feeds two branches; store it once.
+    ext = materialise(extract_events.drop("event_seq")
+                      .withColumn("_key", _row_key(extract_events)))
+    # The earliest line of each distinct event, found in one aggregation
+    # (partial aggregation first, so many copies of one event cost little).
+    payload = [c for c in ext.columns if c not in ("_key", "file_name", "line_no")]
+    first = (ext.groupBy("_key")
+             .agg(F.min(F.struct("file_name", "line_no", *payload)).alias("_first"))
+             .select("_key", "_first.*"))
     years = ext.select("schooljaar").distinct()
     relevant = stored.join(years, stored["schooljaar"].eqNullSafe(years["schooljaar"]),
                            "left_semi")
     stored_keys = relevant.select(_row_key(relevant).alias("_key"))
-    new = candidates.join(stored_keys, "_key", "left_anti").drop("_key")
+    new = first.join(stored_keys, "_key", "left_anti").drop("_key")
     top = stored.agg(F.coalesce(F.max("event_seq"), F.lit(0)).alias("_top"))
-    numbered = sequential_ids(new.drop("event_seq"), [F.col("file_name").asc(),
-                                                      F.col("line_no").asc()], "_n")
-    from intakeflow.operators.common import attach_one_row
-
-    added = (attach_one_row(numbered, top)
-             .withColumn("event_seq", (F.col("_top") + F.col("_n")).cast("long"))
-             .drop("_top", "_n"))
+    added = (number_in_file_order(attach_one_row(new, top), "event_seq", F.col("_top"))
+             .drop("_top"))
     merged = stored.unionByName(added.select(*stored.columns), allowMissingColumns=False)
     return merged, added
