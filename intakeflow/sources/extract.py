@@ -157,18 +157,19 @@ def _row_key(df: DataFrame) -> Column:
 NUMBERING_BLOCK_LINES = 1 << 16
 
 
-def number_in_file_order(df: DataFrame, name: str, start: Column) -> DataFrame:
+def number_in_file_order(df: DataFrame, name: str, start: Column,
+                         block_lines: int = NUMBERING_BLOCK_LINES) -> DataFrame:
     """Number rows consecutively from ``start + 1`` in (file_name, line_no)
     order; (file_name, line_no) must be unique.
 
     Lines are cut into fixed blocks of line numbers.  The rows per (file,
     block) form a small table (files + lines / block size rows) whose
     running total gives each block's offset; within a block a window
-    numbers at most ``NUMBERING_BLOCK_LINES`` rows.  One huge file is thus
+    numbers at most ``block_lines`` rows.  One huge file is thus
     spread over many tasks, and the numbering is a pure function of the
     data, so a recomputed partition gets the same numbers.
     """
-    block = F.floor(F.col("line_no") / F.lit(NUMBERING_BLOCK_LINES)).cast("long")
+    block = F.floor(F.col("line_no") / F.lit(block_lines)).cast("long")
     blocked = df.withColumn("_block", block)
     counts = blocked.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ import re
 import warnings
 
 import pytest
+from pyspark.sql import functions as F
 
 from intakeflow.sources.extract import ingest_extract, merge_extract, read_extract_lines
 from intakeflow.sources.tables import load_events, table_path
@@ -165,3 +166,19 @@ def test_load_into_log_twice_adds_nothing_the_second_time(spark, sf0001, tmp_pat
     ingest(lines, out)
     assert {"events", "quarantine", "file_counts"} <= set(os.listdir(out))
     assert any(p.startswith("schooljaar=") for p in os.listdir(os.path.join(out, "events")))
+
+
+def test_numbering_in_file_order_matches_a_sort(spark):
+    from intakeflow.sources.extract import number_in_file_order
+
+    # Files of very different sizes, gaps in line numbers, and blocks of
+    # three lines so that every file spans several blocks.
+    rows = [(f, n) for f, lines in [("a.csv", [2, 3, 4, 9, 10, 11, 12, 40]),
+                                    ("b.csv", list(range(5, 31, 2))),
+                                    ("c.csv", [7])]
+            for n in lines]
+    df = spark.createDataFrame(rows, "file_name string, line_no int").repartition(5)
+    got = number_in_file_order(df, "n", F.lit(100), block_lines=3).collect()
+    want = {key: 100 + i + 1 for i, key in enumerate(sorted(rows))}
+    assert {(r["file_name"], r["line_no"]): r["n"] for r in got} == want
+    assert len(got) == len(rows)
