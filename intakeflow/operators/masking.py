@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intakeflow.operators.common import attach_one_row, sequential_ids
+from intakeflow.operators.common import attach_one_row, has_rows, sequential_ids
 
 
 def sample_students(events: DataFrame, years=(2023, 2024), step: int = 100) -> DataFrame:
@@ -47,8 +47,16 @@ def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42) -
                               "_combo_no", start=0).drop("_h")
     m = numbered.agg(F.count(F.lit(1)).alias("_m"))
     own = df.select(id_col, *group_vars).distinct()
-    per_id = Window.partitionBy(id_col).orderBy(F.xxhash64(F.lit(seed), combo), *group_vars)
-    own = own.withColumn("_j", F.row_number().over(per_id) - 1)
+    # A real id holds a handful of combinations, so a window per id is
+    # small.  Rows without an id form one group that may hold most of the
+    # combinations; it is numbered by distributed numbering instead.
+    draw_order = [F.xxhash64(F.lit(seed), combo).asc()] + [F.col(c).asc() for c in group_vars]
+    per_id = Window.partitionBy(id_col).orderBy(*draw_order)
+    unknown = own.where(F.col(id_col).isNull())
+    own = (own.where(F.col(id_col).isNotNull())
+           .withColumn("_j", F.row_number().over(per_id) - 1))
+    if has_rows(unknown):
+        own = own.unionByName(sequential_ids(unknown, draw_order, "_j", start=0))
     own = attach_one_row(own, m).withColumn(
         "_combo_no", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)) + F.col("_j"), F.col("_m")))
     replacement = numbered.select("_combo_no", *[F.col(c).alias(f"_new_{c}") for c in group_vars])

@@ -61,6 +61,28 @@ def test_shuffle_keeps_group_sizes_and_draws_from_table(spark, sf0001):
     assert sorted(again.collect()) == sorted(out.collect())
 
 
+def test_shuffle_without_ids_keeps_combination_counts(spark):
+    # Rows without a student id share one group; it must still get as many
+    # distinct combinations as it had, without repeats, drawn from the table.
+    rows = ([(None, f"p{i % 7}", f"L{i % 3}") for i in range(40)]
+            + [("s1", "p1", "L0"), ("s1", "p2", "L1"), ("s2", "p9", None), (None, None, None)])
+    df = spark.createDataFrame(rows, "bsnhash string, pc string, loc string").repartition(3)
+    out = masking.shuffle_attributes(df, "bsnhash", ["pc", "loc"], seed=3).cache()
+    assert out.count() == len(rows)
+
+    def combos(frame, ids):
+        return frame.where(ids).select("pc", "loc").distinct().count()
+    null_id = F.col("bsnhash").isNull()
+    assert combos(out, null_id) == combos(df, null_id)
+    for sid in ["s1", "s2"]:
+        assert combos(out, F.col("bsnhash") == sid) == combos(df, F.col("bsnhash") == sid)
+    seen = df.select("pc", "loc").distinct()
+    drawn = out.select("pc", "loc").distinct()
+    assert drawn.join(seen, [seen[c].eqNullSafe(drawn[c]) for c in ["pc", "loc"]],
+                      "left_anti").count() == 0
+    out.unpersist()
+
+
 def test_approximate_students_within_bound(spark, sf001):
     events = load_events(spark, table_path(sf001, "status_events"))
     approx = estimates.approx_students_per_institution(events)
