@@ -97,7 +97,36 @@ def brute_force(rows):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_ingest_matches_plain_parser(spark, which):
     d = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    lines = spark.read.parquet(table_path(d, "extract_lines"))
+    compare_with_plain_parser(spark.read.parquet(table_path(d, "extract_lines")))
+
+
+def test_ingest_of_odd_lines_matches_plain_parser(spark):
+    # Made-up extract lines: white space around fields (blanks, tabs, a
+    # carriage return), null words, a quoted comma, blank fields, an
+    # impossible date, a short line, a bad number, a blank line and a
+    # repeated header.  The header names a subset of the fields, in its own
+    # order.
+    header = "bsnhash,status,schooljaar,begindatum,createdat,startmoment,version"
+    body = [
+        "s1 , ENROLLED ,\t2024,2024-03-01 10:00:00 , 2024-02-01,01-08-2024,3\r",
+        "s2,SUBMITTED,NA,,NULL,2024-08-01,",
+        's3,"OFF,ERED",2024,2024-03-01T10:00:00Z,2024-03-01,2024-08-01,1',
+        's4," quoted ",2024,2024-03-01,"2024-03-01 08:00:00",2024-08-01," 2 "',
+        "s5,ENROLLED,2024,2024-02-30 10:00:00,,,",
+        "s6,ENROLLED,2024",
+        "   ",
+        header,
+        "s7,  ,  ,2024-03-01,2024-03-01 00:00:00,2024-08-01, 7 ",
+        "s8,ENROLLED,20x4,,,,",
+        "s9,ENROLLED,2024,,,31-02-2024,",
+    ]
+    rows = [("odd.csv", 1, header)] + [("odd.csv", i + 2, line) for i, line in enumerate(body)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    good, bad = compare_with_plain_parser(lines)
+    assert len(good) == 5 and len(bad) == 4
+
+
+def compare_with_plain_parser(lines):
     result = ingest_extract(lines)
     good, bad = brute_force(lines.collect())
     got = {(r["file_name"], r["line_no"]): r for r in result.events.collect()}
@@ -112,6 +141,7 @@ def test_ingest_matches_plain_parser(spark, which):
     counts = {r["file_name"]: (r["good_lines"], r["bad_lines"]) for r in result.file_counts.collect()}
     assert sum(g for g, _ in counts.values()) == len(good)
     assert sum(b for _, b in counts.values()) == len(bad)
+    return good, bad
 
 
 def test_missing_and_empty_extract(spark, tmp_path):
