@@ -38,11 +38,14 @@ COLLAPSE_COLUMNS = [
 
 
 def _ordered_values(order: Column, value: Column, skip_nulls: bool) -> Column:
-    """collect_list of ``value`` sorted by ``order`` (a struct)."""
+    """collect_list of ``value`` sorted by ``order`` (a struct).
+
+    The field is read from the sorted array of structs directly (a
+    generated expression, no per-element lambda)."""
     item = F.struct(order.alias("o"), value.alias("v"))
     if skip_nulls:
         item = F.when(value.isNotNull(), item)
-    return F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"])
+    return F.array_sort(F.collect_list(item)).getField("v")
 
 
 def _joined_or_null(values: Column) -> Column:
