@@ -19,8 +19,10 @@ from intakeflow.operators.applications import APPLICATIONS_SQL_CTE as _APPS
 from intakeflow.operators.applications import with_pattern
 from intakeflow.operators.common import (attach_one_row, distinct_count, enrolled_rate,
                                          pct, rounded)
+from intakeflow.functions.status import STATUS_RANKS, status_numeric
 from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE as _REPAIRED
-from intakeflow.schema import INSTITUTION, require_columns
+from intakeflow.operators.enrich import STATUS_NUMERIC_SQL
+from intakeflow.schema import APP_KEYS, INSTITUTION, require_columns
 
 ENROLLED = "ENROLLED"
 
@@ -282,6 +284,40 @@ def filter_years(events: DataFrame, years=(2023, 2024)):
     return kept, report
 
 
+# Forward stages of an application, in funnel order.  An application has
+# reached a stage when its best status rank is at least that stage's rank, so
+# skipping a stage (SUBMITTED straight to OFFERED) still counts as passing it.
+FUNNEL_STAGES = ["SUBMITTED", "RECEIVED", "OFFERED", "ENROLLED"]
+
+
+def status_funnel(events: DataFrame, by=(INSTITUTION, "schooljaar")) -> DataFrame:
+    """Per group: applications, and per funnel stage the applications that
+    reached it, as a percent of all applications and of the previous stage.
+
+    Two partial aggregations: events to each application's best status rank
+    (on the full application key, so no student or institution is one
+    task), then applications to per-group stage counts.  The long form comes
+    from a per-row ``inline`` of at most four stages, with no window.
+    """
+    by = list(by)
+    require_columns(events, APP_KEYS + ["status"] + by, "status_funnel")
+    best = (events.groupBy(*dict.fromkeys(APP_KEYS + by))
+            .agg(F.max(status_numeric(F.col("status"))).alias("_best")))
+    counts = [F.count_if(F.col("_best") >= STATUS_RANKS[s]).alias(f"_reached_{s}")
+              for s in FUNNEL_STAGES]
+    per = best.groupBy(*by).agg(F.count(F.lit(1)).alias("applications"), *counts)
+    stages = []
+    for i, s in enumerate(FUNNEL_STAGES):
+        previous = F.col("applications") if i == 0 else F.col(f"_reached_{FUNNEL_STAGES[i - 1]}")
+        stages.append(F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"),
+                               F.col(f"_reached_{s}").alias("reached"),
+                               previous.alias("_previous")))
+    out = per.select(*by, "applications", F.inline(F.array(*stages)))
+    return out.select(*by, "stage_order", "stage", "applications", "reached",
+                      pct(F.col("reached"), F.col("applications")).alias("share_of_applications"),
+                      pct(F.col("reached"), F.col("_previous")).alias("share_of_previous_stage"))
+
+
 # Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
 # operators with it.  Statements over applications continue the collapse.
 
@@ -446,3 +482,32 @@ SELECT count(*) AS rows_total, count(*) FILTER (WHERE schooljaar IN (2023, 2024)
        count(*) FILTER (WHERE schooljaar IN (2023, 2024)) / count(*) AS share_kept
 FROM status_events
 """
+
+
+def _status_funnel_sql() -> str:
+    reached = ",\n         ".join(
+        f"count(*) FILTER (WHERE best >= {STATUS_RANKS[st]}) AS reached_{i + 1}"
+        for i, st in enumerate(FUNNEL_STAGES))
+    stages = "\n  UNION ALL ".join(
+        f"SELECT instellingserkenningscode, schooljaar, {i + 1} AS stage_order, '{st}' AS stage, "
+        f"applications, reached_{i + 1} AS reached, "
+        f"{'applications' if i == 0 else f'reached_{i}'} AS previous FROM per"
+        for i, st in enumerate(FUNNEL_STAGES))
+    return f"""
+WITH best AS (
+  SELECT instellingserkenningscode, schooljaar, max({STATUS_NUMERIC_SQL}) AS best
+  FROM status_events GROUP BY bsnhash, schooljaar, opleidingcode, instellingserkenningscode),
+per AS (
+  SELECT instellingserkenningscode, schooljaar, count(*) AS applications,
+         {reached}
+  FROM best GROUP BY 1, 2),
+stages AS (
+  {stages})
+SELECT instellingserkenningscode, schooljaar, stage_order, stage, applications, reached,
+       100.0 * reached / NULLIF(applications, 0) AS share_of_applications,
+       100.0 * reached / NULLIF(previous, 0) AS share_of_previous_stage
+FROM stages
+"""
+
+
+STATUS_FUNNEL_SQL = _status_funnel_sql()

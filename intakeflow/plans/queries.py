@@ -133,6 +133,10 @@ def track_switch_rate(spark, data_dir):
         "track_changed", "applications", "share_pct")
 
 
+def status_funnel(spark, data_dir):
+    return funnel.status_funnel(_events(spark, data_dir))
+
+
 def yearly_metrics(spark, data_dir):
     return funnel.yearly_metrics(enr.with_school_year(_events(spark, data_dir)))
 

@@ -167,3 +167,28 @@ def test_error_paths(spark):
         funnel.conversion_by_pattern(apps)
     with pytest.raises(MissingColumnsError, match="postcodecijfers"):
         geography.postcode_distribution(six_rows(spark).drop("postcodecijfers"))
+
+
+def test_status_funnel_counts_best_stage_reached(spark):
+    spec = [
+        (1, "s1", "p1", "SUBMITTED"), (2, "s1", "p1", "OFFERED"),
+        (3, "s1", "p2", "SUBMITTED"), (4, "s1", "p2", "RECEIVED"), (5, "s1", "p2", "ENROLLED"),
+        (6, "s2", "p1", "WITHDRAWN"),
+        (7, None, "p1", None),
+        (8, "s3", "p1", "SUBMITTED"),
+    ]
+    rows = [dict(event_seq=n, bsnhash=b, schooljaar=2023 if n == 8 else 2024, opleidingcode=p,
+                 instellingserkenningscode="X", status=st) for n, b, p, st in spec]
+    out = funnel.status_funnel(events(spark, rows))
+    got = {(r["schooljaar"], r["stage"]): (r["stage_order"], r["applications"], r["reached"],
+                                           r["share_of_applications"],
+                                           r["share_of_previous_stage"])
+           for r in out.collect()}
+    assert got[(2024, "SUBMITTED")] == (1, 4, 2, 50.0, 50.0)
+    # Application p1 of s1 went straight to OFFERED: it passed RECEIVED too.
+    assert got[(2024, "RECEIVED")] == (2, 4, 2, 50.0, 100.0)
+    assert got[(2024, "OFFERED")] == (3, 4, 2, 50.0, 100.0)
+    assert got[(2024, "ENROLLED")] == (4, 4, 1, 25.0, 50.0)
+    assert got[(2023, "RECEIVED")] == (2, 1, 0, 0.0, 0.0)
+    assert got[(2023, "ENROLLED")] == (4, 1, 0, 0.0, None)
+    assert len(got) == 8
