@@ -318,6 +318,45 @@ def status_funnel(events: DataFrame, by=(INSTITUTION, "schooljaar")) -> DataFram
                       pct(F.col("reached"), F.col("_previous")).alias("share_of_previous_stage"))
 
 
+# Stage pairs whose lead time is measured: each forward step, and the whole
+# way from submission to enrolment.
+LEAD_TIME_PAIRS = [("SUBMITTED", "RECEIVED"), ("RECEIVED", "OFFERED"), ("OFFERED", "ENROLLED"),
+                   ("SUBMITTED", "ENROLLED")]
+
+
+def stage_lead_times(events: DataFrame, by=(INSTITUTION, "schooljaar")) -> DataFrame:
+    """Per group and stage pair: applications that have both stages, and the
+    mean, quartiles and median of the days from the first event of the one
+    stage to the first event of the other.
+
+    Quartiles are exact (linear interpolation between ranks).  Spark's
+    ``percentile`` keeps a count per distinct value and merges those counts
+    map-side, so a large institution costs memory in proportion to its
+    distinct day counts (a few hundred), not to its applications.  Negative
+    lead times (a later stage dated before an earlier one) are kept: they
+    show dirty dates.
+    """
+    by = list(by)
+    require_columns(events, APP_KEYS + ["status", "begindatum"] + by, "stage_lead_times")
+    d = F.to_date("begindatum")
+    stages = sorted({s for pair in LEAD_TIME_PAIRS for s in pair}, key=FUNNEL_STAGES.index)
+    firsts = (events.groupBy(*dict.fromkeys(APP_KEYS + by))
+              .agg(*[F.min(F.when(F.col("status") == s, d)).alias(f"_first_{s}")
+                     for s in stages]))
+    pairs = F.array(*[F.struct(F.lit(a).alias("from_stage"), F.lit(b).alias("to_stage"),
+                               F.datediff(F.col(f"_first_{b}"), F.col(f"_first_{a}"))
+                               .alias("days"))
+                      for a, b in LEAD_TIME_PAIRS])
+    steps = firsts.select(*by, F.inline(pairs)).where(F.col("days").isNotNull())
+    quartiles = F.percentile(F.col("days"), [0.25, 0.5, 0.75])
+    return (steps.groupBy(*by, "from_stage", "to_stage")
+            .agg(F.count(F.lit(1)).alias("applications"), F.avg("days").alias("mean_days"),
+                 quartiles.alias("_q"))
+            .select(*by, "from_stage", "to_stage", "applications", "mean_days",
+                    F.col("_q")[0].alias("p25_days"), F.col("_q")[1].alias("median_days"),
+                    F.col("_q")[2].alias("p75_days")))
+
+
 # Reference SQL (DuckDB dialect, tables as views); tests compare the Spark
 # operators with it.  Statements over applications continue the collapse.
 
@@ -511,3 +550,29 @@ FROM stages
 
 
 STATUS_FUNNEL_SQL = _status_funnel_sql()
+
+
+def _stage_lead_times_sql() -> str:
+    stages = sorted({s for pair in LEAD_TIME_PAIRS for s in pair}, key=FUNNEL_STAGES.index)
+    firsts = ",\n         ".join(
+        f"min(CAST(begindatum AS DATE)) FILTER (WHERE status = '{st}') AS first_{st}"
+        for st in stages)
+    pairs = "\n  UNION ALL ".join(
+        f"SELECT instellingserkenningscode, schooljaar, '{a}' AS from_stage, '{b}' AS to_stage, "
+        f"date_diff('day', first_{a}, first_{b}) AS days FROM firsts"
+        for a, b in LEAD_TIME_PAIRS)
+    return f"""
+WITH firsts AS (
+  SELECT instellingserkenningscode, schooljaar,
+         {firsts}
+  FROM status_events GROUP BY bsnhash, schooljaar, opleidingcode, instellingserkenningscode),
+pairs AS (
+  {pairs})
+SELECT instellingserkenningscode, schooljaar, from_stage, to_stage, count(*) AS applications,
+       avg(days) AS mean_days, quantile_cont(days, 0.25) AS p25_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS p75_days
+FROM pairs WHERE days IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+STAGE_LEAD_TIMES_SQL = _stage_lead_times_sql()

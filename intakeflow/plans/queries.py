@@ -137,6 +137,10 @@ def status_funnel(spark, data_dir):
     return funnel.status_funnel(_events(spark, data_dir))
 
 
+def stage_lead_times(spark, data_dir):
+    return funnel.stage_lead_times(_events(spark, data_dir))
+
+
 def yearly_metrics(spark, data_dir):
     return funnel.yearly_metrics(enr.with_school_year(_events(spark, data_dir)))
 

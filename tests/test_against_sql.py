@@ -31,6 +31,7 @@ CASES = {
     "track_switch_rate": (q.track_switch_rate, funnel.TRACK_SWITCH_RATE_SQL),
     "yearly_metrics": (q.yearly_metrics, funnel.YEARLY_METRICS_SQL),
     "status_funnel": (q.status_funnel, funnel.STATUS_FUNNEL_SQL),
+    "stage_lead_times": (q.stage_lead_times, funnel.STAGE_LEAD_TIMES_SQL),
     "dataset_overview": (q.dataset_overview, funnel.DATASET_OVERVIEW_SQL),
     "institution_directory": (q.institution_directory, funnel.INSTITUTION_DIRECTORY_SQL),
     "active_institutions": (q.active_institutions, funnel.ACTIVE_INSTITUTIONS_SQL),

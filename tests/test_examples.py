@@ -192,3 +192,30 @@ def test_status_funnel_counts_best_stage_reached(spark):
     assert got[(2023, "RECEIVED")] == (2, 1, 0, 0.0, 0.0)
     assert got[(2023, "ENROLLED")] == (4, 1, 0, 0.0, None)
     assert len(got) == 8
+
+
+def test_stage_lead_times_use_first_dates_of_each_stage(spark):
+    spec = [
+        (1, "s1", "p1", "2024-01-01", "SUBMITTED"), (2, "s1", "p1", "2024-01-05", "SUBMITTED"),
+        (3, "s1", "p1", "2024-01-11", "OFFERED"), (4, "s1", "p1", "2024-02-01", "ENROLLED"),
+        (5, "s2", "p1", "2024-01-10", "SUBMITTED"), (6, "s2", "p1", "2024-01-12", "RECEIVED"),
+        (7, "s2", "p1", "2024-01-20", "OFFERED"), (8, "s2", "p1", "2024-01-30", "ENROLLED"),
+        # Dirty order: offered before submitted gives a negative lead time.
+        (9, "s3", "p1", "2024-01-10", "OFFERED"), (10, "s3", "p1", "2024-01-13", "SUBMITTED"),
+        (11, "s3", "p1", "2024-01-13", "ENROLLED"), (12, None, "p1", None, "SUBMITTED"),
+    ]
+    rows = [dict(event_seq=n, bsnhash=b, schooljaar=2024, opleidingcode=p,
+                 instellingserkenningscode="X",
+                 begindatum=ts(dt + "T09:00:00") if dt else None, status=st)
+            for n, b, p, dt, st in spec]
+    out = funnel.stage_lead_times(events(spark, rows))
+    got = {(r["from_stage"], r["to_stage"]): r for r in out.collect()}
+    assert set(got) == {("SUBMITTED", "RECEIVED"), ("RECEIVED", "OFFERED"),
+                        ("OFFERED", "ENROLLED"), ("SUBMITTED", "ENROLLED")}
+    whole = got[("SUBMITTED", "ENROLLED")]
+    # 31, 20 and 0 days from the first submission to enrolment.
+    assert whole["applications"] == 3 and whole["mean_days"] == 17.0
+    assert (whole["p25_days"], whole["median_days"], whole["p75_days"]) == (10.0, 20.0, 25.5)
+    offer = got[("OFFERED", "ENROLLED")]
+    assert offer["applications"] == 3 and offer["median_days"] == 10.0
+    assert got[("SUBMITTED", "RECEIVED")]["applications"] == 1
