@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,3 +152,57 @@ def has_rows(df: DataFrame) -> bool:
     statistics skip row groups without nulls.
     """
     return bool(df.limit(1).take(1))
+
+
+@dataclass(frozen=True)
+class HotKeyRule:
+    """When a group key is too large for one window task.
+
+    A key is hot when a seeded sample of ``fraction`` of the rows holds at
+    least ``rows * fraction`` of its rows, that is when it has about
+    ``rows`` rows or more.  A real student-year holds tens of events, so the
+    default only catches placeholder or broken ids.  A key the sample misses
+    is not hot enough to hurt a window task.
+    """
+
+    rows: int = 100_000
+    fraction: float = 0.01
+    seed: int = 17
+
+
+DEFAULT_HOT_KEYS = HotKeyRule()
+
+# The hot key list is broadcast only up to this many keys (a few MB); a
+# longer list is joined with an ordinary shuffle join.
+BROADCAST_KEY_LIMIT = 100_000
+
+
+def split_hot(df: DataFrame, keys, rule: HotKeyRule = DEFAULT_HOT_KEYS):
+    """Split ``df`` into rows of ordinary groups and rows of hot groups.
+
+    Rows whose first key is null form one group per value of the other keys
+    (nulls match nulls) and always count as hot; other hot keys come from a
+    sample of the key columns only.  The hot key list is stored in the
+    shared checkpoint folder, so every branch (and any recomputation after a
+    lost executor) routes a key the same way.  Its length is bounded by
+    about (rows in df) / ``rule.rows``; it is counted, and broadcast only
+    when it is short.  Without hot keys no join is planned at all.  Returns
+    ``(ordinary, hot)``; every row lands in exactly one of them.
+    """
+    keys = list(keys)
+    known = df.where(F.col(keys[0]).isNotNull())
+    unknown = df.where(F.col(keys[0]).isNull())
+    sampled = known.select(*keys)
+    if rule.fraction < 1:
+        sampled = sampled.sample(fraction=rule.fraction, seed=rule.seed)
+    counted = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sampled"))
+    hot_keys = materialise(counted.where(F.col("_sampled") >= rule.rows * rule.fraction)
+                           .select(*keys))
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return known, unknown
+    if n_hot <= BROADCAST_KEY_LIMIT:
+        hot_keys = F.broadcast(hot_keys)
+    ordinary = join_null_safe(known, hot_keys, keys, "left_anti")
+    hot = join_null_safe(known, hot_keys, keys, "left_semi").unionByName(unknown)
+    return ordinary, hot

@@ -3,11 +3,13 @@
 Events are ordered by day of ``begindatum`` then ``event_seq``; undated rows
 sort last and so never affect dated ones.
 
-Rows with a student id: all windows are keyed by the student-year or by the
+Ordinary rows: all windows are keyed by the student-year or by the
 application (which contains the student-year key), so a single hash exchange
 on (bsnhash, schooljaar) serves all of them, and each group is one real
-student's year.  Rows without a student id form one student-year per year
-by definition; that group may be huge, so it is never given to one task:
+student's year.  Hot student-years are never given to one task: rows
+without a student id (one student-year per year by definition) and rows of
+any student-year with a very large number of rows (a placeholder id, for
+instance; see :class:`~intakeflow.operators.common.HotKeyRule`).  For them
 positions come from distributed numbering, the previous row from a join on
 position, and running maxima from per-day aggregates.  That path is only
 planned when such rows exist.
@@ -19,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.status import status_numeric
-from intakeflow.operators.common import (has_rows, join_null_safe, previous_in_order,
-                                         sequential_ids)
+from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, has_rows, join_null_safe,
+                                         previous_in_order, sequential_ids, split_hot)
 from intakeflow.operators.enrich import STATUS_NUMERIC_SQL
 from intakeflow.schema import APP_KEYS, SY_KEYS, require_columns
 
@@ -43,15 +45,16 @@ def _with_day(events: DataFrame) -> DataFrame:
     return out
 
 
-def _split(events: DataFrame):
-    """Rows with a student id, and rows without one.
+def _split(events: DataFrame, hot: HotKeyRule):
+    """Rows of ordinary student-years, and rows of hot ones.
 
     A real student's year holds a few dozen events at most, so windows over
     the student-year are safe for the first part.  Rows without a student id
-    all share one student-year per year (nulls match nulls), a group that
-    can be arbitrarily large; they take the sort-based path instead.
+    all share one student-year per year (nulls match nulls), and a broken
+    id may collect a large share of the log; such groups take the
+    sort-based path instead.
     """
-    return events.where(F.col("bsnhash").isNotNull()), events.where(F.col("bsnhash").isNull())
+    return split_hot(events, SY_KEYS, hot)
 
 
 def _progression_windows(e: DataFrame) -> DataFrame:
@@ -78,10 +81,10 @@ def _finish_progression(e: DataFrame) -> DataFrame:
             .drop("_prev_rank", "_first_day"))
 
 
-def status_progression(events: DataFrame) -> DataFrame:
+def status_progression(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """Add prev_status, is_status_upgrade and days_since_first_application."""
     require_columns(events, APP_KEYS + ["event_seq", "status", "begindatum"], "status_progression")
-    keyed, unkeyed = _split(_with_day(events))
+    keyed, unkeyed = _split(_with_day(events), hot)
     out = _progression_windows(keyed.repartition(*SY_KEYS))
     if has_rows(unkeyed):
         out = out.unionByName(_progression_sorted(unkeyed))
@@ -98,24 +101,24 @@ def _sequence_windows(e: DataFrame) -> DataFrame:
 
 
 def _sequence_sorted(e: DataFrame) -> DataFrame:
-    full = [F.col("schooljaar").asc_nulls_first()] + _day_order()
+    full = [F.col(k).asc_nulls_first() for k in SY_KEYS] + _day_order()
     numbered = sequential_ids(e, full, "_pos")
-    per_year = numbered.groupBy("schooljaar").agg(
+    per_year = numbered.groupBy(*SY_KEYS).agg(
         F.min("_pos").alias("_first_pos"),
         (F.count_distinct(F.struct("opleidingcode", "instellingserkenningscode")) > 1)
         .alias("student_other_applications_exist"))
-    return (join_null_safe(numbered, per_year, ["schooljaar"], "left")
+    return (join_null_safe(numbered, per_year, SY_KEYS, "left")
             .withColumn("applications_so_far",
                         (F.col("_pos") - F.col("_first_pos") + 1).cast("int"))
             .drop("_pos", "_first_pos"))
 
 
-def student_sequence(events: DataFrame) -> DataFrame:
+def student_sequence(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """Add applications_so_far (the event's position in its student-year)
     and student_other_applications_exist (more than one application in the
     whole student-year; it looks ahead)."""
     require_columns(events, APP_KEYS + ["event_seq", "begindatum"], "student_sequence")
-    keyed, unkeyed = _split(_with_day(events))
+    keyed, unkeyed = _split(_with_day(events), hot)
     out = _sequence_windows(keyed.repartition(*SY_KEYS))
     if has_rows(unkeyed):
         out = out.unionByName(_sequence_sorted(unkeyed))
@@ -130,13 +133,13 @@ def _best_windows(e: DataFrame) -> DataFrame:
 
 
 def _best_sorted(e: DataFrame) -> DataFrame:
-    # One row per (year, day): at most a few hundred days per year.
-    per_day = e.groupBy("schooljaar", _DAY).agg(F.max("status_numeric").alias("_day_best"))
-    upto_day = (Window.partitionBy("schooljaar").orderBy(F.col(_DAY).asc_nulls_last())
+    # One row per (student-year, day): a few hundred days per student-year.
+    per_day = e.groupBy(*SY_KEYS, _DAY).agg(F.max("status_numeric").alias("_day_best"))
+    upto_day = (Window.partitionBy(*SY_KEYS).orderBy(F.col(_DAY).asc_nulls_last())
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_day.select("schooljaar", _DAY, F.max("_day_best").over(upto_day).cast("int")
+    running = per_day.select(*SY_KEYS, _DAY, F.max("_day_best").over(upto_day).cast("int")
                              .alias("student_max_status_numeric"))
-    return join_null_safe(e, running, ["schooljaar", _DAY], "left")
+    return join_null_safe(e, running, SY_KEYS + [_DAY], "left")
 
 
 def _finish_best(e: DataFrame) -> DataFrame:
@@ -144,12 +147,12 @@ def _finish_best(e: DataFrame) -> DataFrame:
                         F.col("status_numeric") == F.col("student_max_status_numeric"))
 
 
-def student_best_status(events: DataFrame) -> DataFrame:
+def student_best_status(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """Add the best status rank of the student-year up to and including the
     event's day (same-day events count), and whether this event holds it.
     An undated event sees the whole student-year."""
     require_columns(events, SY_KEYS + ["event_seq", "status", "begindatum"], "student_best_status")
-    keyed, unkeyed = _split(_with_day(events))
+    keyed, unkeyed = _split(_with_day(events), hot)
     out = _best_windows(keyed.repartition(*SY_KEYS))
     if has_rows(unkeyed):
         out = out.unionByName(_best_sorted(unkeyed))
@@ -166,14 +169,15 @@ def application_ids(events: DataFrame) -> DataFrame:
     return sequential_ids(keys, order, "group_id")
 
 
-def with_context(events: DataFrame) -> DataFrame:
+def with_context(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """All context columns: group_id, progression, sequence and best status.
 
-    Rows with a student id share one exchange on the student-year key for
-    all three window families; rows without one take the sort-based paths.
-    The application numbering is joined back on the null-safe key.
+    Rows of ordinary student-years share one exchange on the student-year
+    key for all three window families; rows of hot student-years (no student
+    id, or a very large one) take the sort-based paths.  The application
+    numbering is joined back on the null-safe key.
     """
-    keyed, unkeyed = _split(_with_day(events))
+    keyed, unkeyed = _split(_with_day(events), hot)
     k = keyed.repartition(*SY_KEYS)
     e = _finish_best(_best_windows(_sequence_windows(_finish_progression(_progression_windows(k)))))
     if has_rows(unkeyed):

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions import calendar as cal
 from intakeflow.functions import status as stf
-from intakeflow.operators.common import (attach_one_row, has_rows, join_null_safe, pct,
-                                         previous_in_order)
+from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, attach_one_row, has_rows,
+                                         join_null_safe, pct, previous_in_order, split_hot)
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import (ACADEMIC_MONTH_SQL, ACADEMIC_WEEK_SQL, SCHOOL_YEAR_SQL_CTE,
                                          STATUS_LABEL_SQL)
@@ -50,20 +50,20 @@ def weekly_status_entries(flow: DataFrame) -> DataFrame:
             .withColumn("count", F.lit(1)))
 
 
-def status_transitions(flow: DataFrame, by=()) -> DataFrame:
+def status_transitions(flow: DataFrame, by=(), hot: HotKeyRule = DEFAULT_HOT_KEYS
+                       ) -> DataFrame:
     """Counts of label changes between consecutive events of an application,
     by week and month of the later event (and by the ``by`` keys)."""
     require_columns(flow, APP_KEYS + ["begindatum", "event_seq", "status_label"],
                     "status_transitions")
-    # Known students: a window per application.  Rows without a student id
-    # may form very large applications; they are ordered by distributed
-    # numbering and paired with the previous row by a join.
+    # Ordinary applications: a window per application.  Applications without
+    # a student id, or with a very large number of events, are ordered by
+    # distributed numbering and paired with the previous row by a join.
+    ordinary, hot_rows = split_hot(flow, APP_KEYS, hot)
     w = Window.partitionBy(*APP_KEYS).orderBy("begindatum", "event_seq")
-    pairs = (flow.where(F.col("bsnhash").isNotNull())
-             .withColumn("from_status", F.lag("status_label").over(w)))
-    without_id = flow.where(F.col("bsnhash").isNull())
-    if has_rows(without_id):
-        unknown = (previous_in_order(without_id, APP_KEYS,
+    pairs = ordinary.withColumn("from_status", F.lag("status_label").over(w))
+    if has_rows(hot_rows):
+        unknown = (previous_in_order(hot_rows, APP_KEYS,
                                      [F.col("begindatum").asc_nulls_first(),
                                       F.col("event_seq").asc()],
                                      ["status_label"], prefix="_p_", position="_pos")

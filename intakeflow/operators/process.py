@@ -4,9 +4,10 @@ A case joins chain, student, school year, programme, institution and site,
 so a case is one application chain: case-level windows (final status,
 activity log, edges) partition by ``case_id`` and every group is small,
 whatever the student, year or institution columns hold.  The closure rule
-looks across a student's cases: known students are handled by a window per
-student; rows without a student id form one group by definition and are
-ordered by distributed numbering instead of a window.  Node and edge counts
+looks across a student's cases: ordinary students are handled by a window
+per student; rows without a student id (one group by definition) and
+students with a very large number of cases are ordered by distributed
+numbering instead of a window.  Node and edge counts
 aggregate distinct (resource, activity, case) triples with partial
 aggregation, so a large institution is spread over many tasks.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import is_final
 from intakeflow.functions.text import na_text
-from intakeflow.operators.common import has_rows, join_null_safe, previous_in_order, rounded
+from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, has_rows, join_null_safe,
+                                         previous_in_order, rounded, split_hot)
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE
 from intakeflow.schema import INSTITUTION, require_columns
@@ -82,7 +84,8 @@ class ClosedLog:
     counts: DataFrame
 
 
-def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) -> ClosedLog:
+def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1,
+                hot: HotKeyRule = DEFAULT_HOT_KEYS) -> ClosedLog:
     """Add WITHDRAWN events that close open cases.
 
     * switch: order each student's distinct (case, time) pairs by time, then
@@ -97,13 +100,12 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1) ->
     final = case_final_status(log)
     open_cases = final.where(~F.col("is_already_closed"))
     pairs = log.select("bsnhash", "case_id", "start").distinct()
+    ordinary, hot_rows = split_hot(pairs, ["bsnhash"], hot)
     w = Window.partitionBy("bsnhash").orderBy("start", "case_id")
-    nxt = (pairs.where(F.col("bsnhash").isNotNull())
-           .withColumns({"_next_case": F.lead("case_id").over(w),
-                         "_next_start": F.lead("start").over(w)}))
-    without_id = pairs.where(F.col("bsnhash").isNull())
-    if has_rows(without_id):
-        unknown = (previous_in_order(without_id, [],
+    nxt = ordinary.withColumns({"_next_case": F.lead("case_id").over(w),
+                                "_next_start": F.lead("start").over(w)})
+    if has_rows(hot_rows):
+        unknown = (previous_in_order(hot_rows, ["bsnhash"],
                                      [F.col("start").asc(), F.col("case_id").asc()],
                                      ["case_id", "start"], prefix="_n_", position="_pos",
                                      step=-1)
