@@ -10,8 +10,9 @@ or over SY plus institution reuse that partitioning, so collapsing and
 counting applications per student-year costs a single exchange of the event
 log.  A real student's year holds tens of events at most; the known hot keys
 (one institution, school year 0) are never partition keys here.  Events
-without a student id are grouped on the full application key instead, so
-they are not all sent to one task.
+without a student id, and events of a student-year found hot by a sample
+(see :class:`~intakeflow.operators.common.HotKeyRule`), are grouped on the
+full application key instead, so they are not all sent to one task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from intakeflow.operators.common import DEFAULT_HOT_KEYS, HotKeyRule, split_hot
 from intakeflow.schema import APP_KEYS, INSTITUTION, SY_KEYS, require_columns
 
 LEVELS = {
@@ -67,7 +69,8 @@ def pattern_type(within: Column, across: Column) -> Column:
 
 
 def collapse_events(events: DataFrame, level: str = "full", extra_keys=(),
-                    order_by=("event_seq",), keep_dates: bool = False) -> DataFrame:
+                    order_by=("event_seq",), keep_dates: bool = False,
+                    hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """One row per application (or per institution- or student-level key).
 
     * ``application_duration_days``: days between the first and last dated event
@@ -99,16 +102,18 @@ def collapse_events(events: DataFrame, level: str = "full", extra_keys=(),
     ]
     if keep_dates:
         aggs += [F.min(d).alias("first_date"), F.max(d).alias("last_date")]
-    # Rows with a student id: one exchange on the student-year serves the
-    # groupBy and the student-year windows.  Rows without one would all
-    # hash to one partition per year, so they are grouped on the full key
-    # instead; their applications number at most programmes x institutions
-    # per year, which bounds their student-year windows.
-    known = events.where(F.col("bsnhash").isNotNull()).repartition(*SY_KEYS)
-    unknown = events.where(F.col("bsnhash").isNull())
-    known_apps = multiplicity_flags(known.groupBy(*keys).agg(*aggs), level)
-    unknown_apps = multiplicity_flags(unknown.groupBy(*keys).agg(*aggs), level)
-    return known_apps.unionByName(unknown_apps)
+    # Ordinary student-years: one exchange on the student-year serves the
+    # groupBy and the student-year windows.  Rows without a student id, and
+    # rows of a student-year with a very large number of rows, would all
+    # hash to one partition, so they are grouped on the full key instead
+    # (with partial aggregation before the exchange); their applications
+    # number at most programmes x institutions per year, which bounds their
+    # student-year windows.
+    ordinary, hot_rows = split_hot(events, SY_KEYS, hot)
+    ordinary_apps = multiplicity_flags(
+        ordinary.repartition(*SY_KEYS).groupBy(*keys).agg(*aggs), level)
+    hot_apps = multiplicity_flags(hot_rows.groupBy(*keys).agg(*aggs), level)
+    return ordinary_apps.unionByName(hot_apps)
 
 
 def multiplicity_flags(apps: DataFrame, level: str = "full") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column contracts of the event log and the lookup tables."""
+"""Column names and types of the event log and the lookup tables."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def require_columns(df: DataFrame, columns, operator: str) -> None:
 
 
 def conform_events(df: DataFrame) -> DataFrame:
-    """Cast known event columns to their contract types, keep unknown ones.
+    """Cast known event columns to their declared types, keep unknown ones.
 
     Missing optional audit columns are added as nulls so that every operator
     sees one schema.  A cast that is already the right type is free.

@@ -36,7 +36,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def load_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The status log with the contract schema; unknown columns pass through.
+    """The status log with the declared schema; unknown columns pass through.
 
     Parquet files carry their own schema, so columns are read as stored and
     cast only where they differ.  Delimited files are read as text with the

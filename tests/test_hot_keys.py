@@ -74,3 +74,14 @@ def test_transitions_and_closures_on_hot_path_equal_windows(spark, odd_dir, whic
     hot_added = process.close_cases(log, hot=ALL_HOT).added
     same_rows(hot_added, process.close_cases(log).added)
     assert hot_added.where(F.col("closure_reason") == "switch").count() > 0 or which == "odd"
+
+
+@pytest.mark.parametrize("which", ["loud", "odd"])
+def test_collapse_on_hot_path_equals_windows(spark, odd_dir, which):
+    from intakeflow.operators import applications
+
+    e = (one_loud_student(spark) if which == "loud"
+         else load_events(spark, table_path(odd_dir, "status_events")))
+    same_rows(applications.collapse_events(e, hot=ALL_HOT), applications.collapse_events(e))
+    same_rows(applications.collapse_events(e, level="institution", hot=ALL_HOT),
+              applications.collapse_events(e, level="institution"))
