@@ -196,11 +196,13 @@ def split_hot(df: DataFrame, keys, rule: HotKeyRule = DEFAULT_HOT_KEYS):
     if rule.fraction < 1:
         sampled = sampled.sample(fraction=rule.fraction, seed=rule.seed)
     counted = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_sampled"))
-    hot_keys = materialise(counted.where(F.col("_sampled") >= rule.rows * rule.fraction)
-                           .select(*keys))
-    n_hot = hot_keys.count()
-    if n_hot == 0:
+    found = counted.where(F.col("_sampled") >= rule.rows * rule.fraction).select(*keys)
+    # Usually no key is hot: a one-row probe settles it, and routing then
+    # depends on the null test alone, so nothing needs storing.
+    if not has_rows(found):
         return known, unknown
+    hot_keys = materialise(found)
+    n_hot = hot_keys.count()
     if n_hot <= BROADCAST_KEY_LIMIT:
         hot_keys = F.broadcast(hot_keys)
     ordinary = join_null_safe(known, hot_keys, keys, "left_anti")
