@@ -29,7 +29,7 @@ class Settings:
     sample: int = 16_384
     most_lists: int = 4096
     probed: float = 0.75
-    fewest_probed: int = 8
+    fewest_probed: int = 16
     page: int = 8192
     columns: int = 16
     caution: float = 2.1
