@@ -20,8 +20,8 @@ REAL_BLANK = "\udc81"
 PARTS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Cells of one lattice block, and characters of text handled together.
-BLOCK_CELLS = 1 << 22
-GROUP_CHARS = 1 << 23
+BLOCK_CELLS = 1 << 18
+GROUP_CHARS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -215,8 +215,8 @@ def _with_bytes(piece: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return np.array(out, np.int32)
 
 
-def sample_pieces(docs: DataFrame, model_file: str, seed: int = 3,
-                  sharpness: float = 1.0) -> DataFrame:
+def sample_pieces(docs: DataFrame, model_file: str, seed: int = 3, sharpness: float = 1.0,
+                  decoded: bool = False) -> DataFrame:
     """Encode every row's text with a segmentation drawn from its lattice.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns
@@ -225,7 +225,8 @@ def sample_pieces(docs: DataFrame, model_file: str, seed: int = 3,
     to the power of ``sharpness``.  The draw depends on ``seed`` and ``doc_id``
     alone, so a run repeats it on any number of tasks.  A null text has null
     ids, an empty one the blank with which every text begins.  An empty table
-    gives an empty table.
+    gives an empty table.  With ``decoded``, a column ``text`` holds what the ids
+    decode to, made in the same task.
     """
     vocabulary = load_vocabulary(model_file)
 
@@ -243,13 +244,17 @@ def sample_pieces(docs: DataFrame, model_file: str, seed: int = 3,
                     column = pa.ListArray.from_arrays(
                         pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()),
                         mask=pa.array([text is None for text in held]))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, len(held)), column], ["doc_id", "ids"])
+                    columns = {"doc_id": batch.column(0).slice(first, len(held)), "ids": column}
+                    if decoded:
+                        columns["text"] = pa.array(
+                            [None if text is None else decode(row.tolist(), vocabulary)
+                             for text, row in zip(held, ids)], pa.string())
+                    yield pa.RecordBatch.from_pydict(columns)
                     first, size, held = i + 1, 0, []
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.xxhash64(F.lit(seed), "doc_id"))
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+    return rows.mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:

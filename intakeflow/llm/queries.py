@@ -41,7 +41,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's sampled segmentation, and the digest of what decoding it
     gives."""
     docs, model = _table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.sample_pieces(docs, model), model).select(
+    return pieces.sample_pieces(docs, model, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"),
         F.xxhash64("ids").alias("ids_hash"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
 
