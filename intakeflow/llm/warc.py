@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intakeflow.operators.common import materialise
+
 RECORD = "\r\n\r\n"
 CRLF = "\r\n"
 FIELDS = {"warc-record-id": "record_id", "warc-type": "record_type",
@@ -46,7 +48,7 @@ def _chunked(payload: Column, size: int) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
-                   chunk_bytes: int = 1 << 14, file_bytes: int = 1 << 25) -> None:
+                   chunk_bytes: int = 1 << 14, file_bytes: int = 1 << 23) -> None:
     """Write one record for each page to WARC files in a new folder.
 
     Reads ``page_id`` (unique), ``url`` and ``html``; other columns are
@@ -54,21 +56,29 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
     with equal payloads that with the smallest page_id is a ``response``
     record; the others are ``revisit`` records that refer to it and hold no
     payload.  A block of more than ``segment_bytes`` bytes is continued in
-    further records.  Files hold about ``file_bytes`` bytes.  Rows with a null
-    page_id are not archived, since nothing could name their records.
+    further records.  Files are compressed and hold about ``file_bytes`` bytes of
+    text; a task that reads one back holds it several times over, so raise this
+    with the executors' memory.  Rows with a null page_id are not archived, since
+    nothing could name their records.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     source = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"),
         F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"\s", "%20").alias("url"),
-        payload.alias("payload"), F.sha2(payload, 256).alias("content"))
-    first = source.groupBy("content").agg(F.min("page_id").alias("first_id"))
-    marked = source.join(first, "content")
+        payload.alias("payload"))
+    keys = materialise(source.select("page_id", F.sha2("payload", 256).alias("content")))
+    first = keys.groupBy("content").agg(F.min("page_id").alias("first_id"))
+    revisits = keys.join(first, "content").where("page_id > first_id").select(
+        F.col("page_id").alias("revisit_id"), "first_id")
+    # Payloads move once: dealt by page_id, they are joined and written as they lie.
+    size = source.select(F.sum(F.octet_length("payload") + 1000)).first()[0] or 0
+    dealt = source.repartition(int(size // file_bytes) + 1, "page_id")
+    marked = dealt.join(revisits, dealt["page_id"] == revisits["revisit_id"], "left")
 
     def record_id(column: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
 
-    revisit = F.col("page_id") > F.col("first_id")
+    revisit = F.col("first_id").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}"
                           f"Transfer-Encoding: chunked{RECORD}"),
                     F.when(revisit, F.lit("")).otherwise(_chunked(F.col("payload"), chunk_bytes)))
@@ -106,10 +116,8 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
         field("WARC-Segment-Total-Length", F.col("total"), segmented & (number == F.col("count"))),
         F.lit("Content-Type: application/http; msgtype=response"), F.lit(CRLF),
         F.lit("Content-Length: "), F.octet_length("part").cast("string"), F.lit(RECORD))
-    size = pages.select(F.sum(F.octet_length(F.col("html").cast("string")) + 1000)).first()[0] or 0
     (parts.select(F.concat(header, F.col("part")).alias("value"))
-     .repartition(int(size // file_bytes) + 1)
-     .write.option("lineSep", RECORD).text(path))
+     .write.option("lineSep", RECORD).text(path, compression="gzip"))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -148,7 +156,7 @@ def http_payload(block: bytes) -> bytes:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder, segments still apart.
 
-    A file is parsed by one task, so it should hold tens of megabytes.
+    One task parses a file and holds all of it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
