@@ -62,7 +62,7 @@ class LanguageModel:
     """Parsing tables of all languages.
 
     ``column`` gives each byte's column.  ``table`` holds, for state * width +
-    column, twice the next state's first cell, plus one when a phrase ends
+    column, twice the next state's first cell, plus one when a phrase starts
     there.  ``start`` is each language's first cell, ``cost`` what a phrase
     counts.
     """
@@ -93,8 +93,9 @@ def train(texts: dict[str, bytes]) -> LanguageModel:
         for state, row in enumerate(edges):
             for symbol, target in row.items():
                 cells[state, column[symbol]] = target
-        # Where no match goes on, a phrase ends and the next starts there.
+        # A phrase starts where none is open, and where a match does not go on.
         ended = cells < 0
+        ended[0] = True
         cells = np.where(ended, np.maximum(cells[0], 0), cells)
         cells = 2 * (base + cells * width) + ended
         cells[:, -1] = 2 * (base + np.arange(len(edges)) * width)
@@ -123,7 +124,7 @@ def phrase_costs(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
             codes[row, :len(piece)] = piece
         steps = np.ascontiguousarray(model.column[codes].T.astype(np.int32))
         cell = np.repeat(model.start[:, None], len(part), axis=1)
-        phrases = np.ones(cell.shape, np.int32)
+        phrases = np.zeros(cell.shape, np.int32)
         for step in steps:
             found = model.table[cell + step]
             phrases += found & 1

@@ -55,7 +55,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.array(begin, F.col("start") + LINES)).alias("ranges"))
 
 
-@F.pandas_udf("text string, removed_lines int")
 def _without(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for texts, ranges in parts:
         rows = []
@@ -91,5 +90,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
     joined = rows.join(ranges, (rows["doc_id"] == ranges["range_id"])
                        & (F.xxhash64(rows["text"]) == ranges["range_key"]), "left")
-    return joined.select("doc_id", _without("text", "ranges").alias("result")).select(
+    without = F.pandas_udf(_without, "text string, removed_lines int")
+    return joined.select("doc_id", without("text", "ranges").alias("result")).select(
         "doc_id", "result.*")

@@ -15,6 +15,8 @@ from intakeflow.operators.common import materialise, sequential_ids
 BUCKETS = 1 << 14
 # Texts are hashed together in groups of about so many bytes.
 GROUP_BYTES = 1 << 21
+# Occurrences that are added to each bucket's count.
+PRIOR = 20.0
 # A byte's kind: 0 white space, 1 part of a word, 2 punctuation or symbol.
 KIND = np.full(256, 2, np.uint8)
 KIND[[*range(0x09, 0x0E), 0x20]] = 0
@@ -81,14 +83,14 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, seed: int =
 
     marked = docs.join(F.broadcast(good), docs["doc_id"] == good["good_id"], "left").select(
         F.col("good_id").isNotNull(), docs["text"].cast("binary"))
-    counts = np.ones((2, BUCKETS))
+    counts = np.zeros((2, BUCKETS))
     for row in (marked.mapInArrow(count, "bucket long, raw long, target long")
                 .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()):
         counts[:, row[0]] += row[1], row[2]
-    if counts[1].sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    raw, target = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return target - raw
+    # What the target would count if good text were like all text.  The added
+    # count keeps rare n-grams, of which little is known, near a ratio of 1.
+    expected = counts[0] * (counts[1].sum() / max(counts[0].sum(), 1))
+    return np.log((counts[1] + PRIOR) / (expected + PRIOR))
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, evidence: int = 50) -> DataFrame:
