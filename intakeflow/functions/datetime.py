@@ -23,6 +23,10 @@ TIMESTAMP_LAYOUTS = [
      {"y": 1, "m": 6, "d": 9, "h": 12, "i": 15, "s": 18}),
     (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", {"y": 1, "m": 6, "d": 9}),
 ]
+# The same with fractional seconds, as the library's own text exports have them.
+STORED_TIMESTAMP_LAYOUTS = [*TIMESTAMP_LAYOUTS, (
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
+    {"y": 1, "m": 6, "d": 9, "h": 12, "i": 15, "s": 18, "second_width": 9})]
 # Layouts of dates: ISO and day-month-year.
 DATE_LAYOUTS = [
     (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", {"y": 1, "m": 6, "d": 9}),
@@ -37,8 +41,10 @@ def _assemble(raw: Column, pattern: str, starts: dict) -> Column:
         width = 4 if letter == "y" else 2
         return F.substring(raw, starts[letter], width).cast("int")
 
+    seconds = (F.substring(raw, starts["s"], starts["second_width"]) if "second_width" in starts
+               else part("s"))
     ts = F.try_make_timestamp_ntz(part("y"), part("m"), part("d"), part("h"), part("i"),
-                                  part("s").cast("decimal(16,6)"))
+                                  seconds.cast("decimal(16,6)"))
     return F.when(raw.rlike(pattern), ts)
 
 

@@ -26,8 +26,8 @@ def postcode_four(pc: Column) -> Column:
     """Whole-number postcode zero-padded to four characters.
 
     Null when the text is not an optional sign and digits, or when the padded
-    number takes more than four characters ('12345', '1234AB', ' 1234').
+    number takes more than four characters ('12345', '-12', '1234AB', ' 1234').
     """
     number = F.when(pc.rlike(SIGNED_INTEGER), pc.try_cast("long"))
-    padded = F.when(number.isNotNull(), F.format_string("%04d", number))
+    padded = F.when(number >= 0, F.format_string("%04d", number))
     return F.when(F.length(padded) <= 4, padded)

@@ -270,6 +270,15 @@ def metrics_long(table: DataFrame, id_columns, metrics=None) -> DataFrame:
     return cast.unpivot(ids, list(metrics), "metric", "value")
 
 
+def filter_institutions(events: DataFrame, codes=None) -> DataFrame:
+    """Keep events whose institution code is exactly one of ``codes``.
+
+    Without a list every event stays, those without a code too; an empty list
+    keeps none.
+    """
+    return events if codes is None else events.where(F.col(INSTITUTION).isin(*codes))
+
+
 def filter_years(events: DataFrame, years=(2023, 2024)):
     """Keep events of the chosen registered years.
 

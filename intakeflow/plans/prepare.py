@@ -39,17 +39,20 @@ def enriched_table(spark: SparkSession, data_dir: str, strict_keys: bool = False
 
 
 def _new_run_folder(output_dir: str) -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return os.path.join(output_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def _free_path(spark: SparkSession, path: str) -> str:
-    """``path`` itself when nothing is there; otherwise (files left by an
-    unfinished write, without a success marker) the same name under a new
-    run folder, leaving those files alone."""
-    if not path_exists(spark, path):
-        return path
-    return os.path.join(_new_run_folder(os.path.dirname(path)), os.path.basename(path))
+def _finished_run(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    """Newest run folder that holds table ``name`` with its success marker:
+    its name, "" for ``output_dir`` itself, None when there is none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(output_dir, "run-*", name, "_SUCCESS"))
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [f.getPath().getParent().getParent().getName() for f in files.globStatus(pattern) or []]
+    if runs:
+        return max(runs)
+    return "" if output_exists(spark, os.path.join(output_dir, name)) else None
 
 
 def prepare(spark: SparkSession, data_dir: str, output_dir: str, force: bool = False,
@@ -57,21 +60,30 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str, force: bool = F
     """Write ``enriched`` and ``with_context`` under ``output_dir``.
 
     The with-context table is computed from the stored enriched table, so a
-    rerun that only lacks it does not recompute the enrichment.  With
-    ``force`` both go to ``output_dir/run-<UTC time>-<id>/`` instead.
+    rerun that only lacks it does not recompute the enrichment.  A table goes
+    to a new folder ``run-<UTC time>-<id>`` when it is forced or when files of
+    an unfinished write are in its place.  Later runs return the newest
+    finished tables, and write a with-context table again only when it is older
+    than the enriched one.
     """
-    if force:
-        output_dir = _new_run_folder(output_dir)
-    enriched_path = os.path.join(output_dir, "enriched")
-    context_path = os.path.join(output_dir, "with_context")
     written = []
-    if not output_exists(spark, enriched_path):
-        enriched_path = _free_path(spark, enriched_path)
-        write_partitioned(enriched_table(spark, data_dir, strict_keys), enriched_path)
-        written.append(enriched_path)
-    if not output_exists(spark, context_path):
-        context_path = _free_path(spark, context_path)
-        enriched = spark.read.parquet(enriched_path)
-        write_partitioned(with_context(enriched), context_path)
-        written.append(context_path)
-    return PrepareResult(enriched_path, context_path, written)
+
+    def write(table, run: str, name: str) -> str:
+        """Write to the run's folder, or to a new one when the place is taken."""
+        if path_exists(spark, os.path.join(output_dir, run, name)):
+            run = os.path.basename(_new_run_folder(output_dir))
+        path = os.path.join(output_dir, run, name)
+        write_partitioned(table, path)
+        written.append(path)
+        return run
+
+    enriched = None if force else _finished_run(spark, output_dir, "enriched")
+    if enriched is None:
+        new = os.path.basename(_new_run_folder(output_dir)) if force else ""
+        enriched = write(enriched_table(spark, data_dir, strict_keys), new, "enriched")
+    context = None if force else _finished_run(spark, output_dir, "with_context")
+    if context is None or context < enriched:
+        stored = spark.read.parquet(os.path.join(output_dir, enriched, "enriched"))
+        context = write(with_context(stored), enriched, "with_context")
+    return PrepareResult(os.path.join(output_dir, enriched, "enriched"),
+                         os.path.join(output_dir, context, "with_context"), written)

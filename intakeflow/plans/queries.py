@@ -18,9 +18,10 @@ from intakeflow.operators import (applications, context, estimates, flow, funnel
 from intakeflow.operators import enrich as enr
 from intakeflow.operators.common import materialise
 from intakeflow.plans import reports
+from intakeflow.plans.prepare import enriched_table
 from intakeflow.schema import APP_KEYS, INSTITUTION
 from intakeflow.session import scratch_path
-from intakeflow.sources.extract import ingest_extract, merge_extract
+from intakeflow.sources.extract import ingest_extract, merge_extract, read_extract_lines
 from intakeflow.sources.tables import (load_areas, load_events, load_institutions,
                                        load_programmes, table_path)
 
@@ -42,7 +43,7 @@ def _areas(spark, data_dir, with_geometry=False):
 
 
 def _lines(spark, data_dir):
-    return spark.read.parquet(table_path(data_dir, "extract_lines"))
+    return read_extract_lines(spark, table_path(data_dir, "extract_lines"))
 
 
 def _apps(spark, data_dir, **kw) -> DataFrame:
@@ -182,6 +183,23 @@ def filter_years(spark, data_dir, years=(2023, 2024)):
     return report
 
 
+def filter_institutions(spark, data_dir, codes=None):
+    return funnel.filter_institutions(_events(spark, data_dir), codes)
+
+
+def metrics_long(spark, data_dir):
+    """Yearly and pattern counts as (group, metric, value) rows."""
+    years = yearly_metrics(spark, data_dir).select(
+        F.col("year_kind").alias("group_kind"), F.col("year").cast("string").alias("group_value"),
+        "events", "students")
+    patterns = conversion_by_pattern(spark, data_dir).select(
+        F.lit("pattern").alias("group_kind"), F.col("pattern_type").alias("group_value"),
+        "total", "enrolled")
+    ids = ["group_kind", "group_value"]
+    long = [funnel.metrics_long(table, ids) for table in (years, patterns)]
+    return long[0].unionByName(long[1]).withColumn("value", F.col("value").cast("long"))
+
+
 def dimension_key_check(spark, data_dir):
     return enr.dimension_key_check(_programmes(spark, data_dir), _institutions(spark, data_dir))
 
@@ -221,9 +239,7 @@ def enrolled_postcodes(spark, data_dir):
 
 
 def prepare_enriched_events(spark, data_dir):
-    events = _events(spark, data_dir)
-    out = enr.enriched_events(events, _programmes(spark, data_dir), _institutions(spark, data_dir))
-    return out.select("event_seq", "opleidingcode_int", "Opleidingsnaam", "school",
+    return enriched_table(spark, data_dir).select("event_seq", "opleidingcode_int", "Opleidingsnaam", "school",
                       "week_of_year", "academic_week", "academic_month", "status_numeric",
                       "valid_postcode", "schooljaar_afgeleid")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from intakeflow.operators import flow, funnel, geography, process, quality
+from intakeflow.operators import flow, funnel, geography, process, quality, ranking
 from intakeflow.operators.applications import collapse_events
 from intakeflow.operators.common import join_null_safe, materialise
 from intakeflow.operators.enrich import with_school_year
@@ -41,12 +41,23 @@ def status_flow(events: DataFrame, year: int = 2024) -> StatusFlow:
                       flow.month_start_weeks(f))
 
 
+def new_statuses(entries: DataFrame, by=()) -> DataFrame:
+    """Applications that enter each status, per academic week."""
+    return entries.groupBy(*by, "academic_week", "academic_month",
+                           F.col("status_label").alias("status")).agg(
+        F.count(F.lit(1)).alias("count"))
+
+
 def status_flow_table(bundle: StatusFlow) -> DataFrame:
-    """The stock with each week's month-start flag, as one table."""
-    starts = bundle.month_start_weeks.select(F.col("first_week").alias("academic_week"),
-                                             F.lit(True).alias("is_month_start")).distinct()
-    return (bundle.stock.join(starts, "academic_week", "left")
-            .withColumn("is_month_start", F.coalesce("is_month_start", F.lit(False))))
+    """The whole bundle as one table: ``table_name`` says which of the four a
+    row belongs to, and columns that it lacks are null."""
+    tables = {"entries": new_statuses(bundle.entries), "transitions": bundle.transitions,
+              "stock": bundle.stock, "month_start_weeks": bundle.month_start_weeks}
+    parts = [df.select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def institution_scorecard(events: DataFrame, apps: DataFrame | None = None,
@@ -102,6 +113,13 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
         "patterns": funnel.conversion_by_pattern(apps, by=[INSTITUTION]),
         "timing": funnel.monthly_activity(e, by=[INSTITUTION]),
         "status_flow": flow.weekly_status_stock(entries, transitions, by=[INSTITUTION]),
+        "new_statuses": new_statuses(entries, by=[INSTITUTION]),
+        "transitions": transitions,
+        "missing_values": quality.missing_values(e, by=[INSTITUTION]),
+        "top_postcodes": ranking.top_postcodes(dist),
+        "leading_postcode": ranking.leading_postcode(dist),
+        "strongholds": ranking.small_area_strongholds(swp),
+        "low_share_postcodes": ranking.low_share_postcodes(dist),
         "catchment": geography.catchment_summary(dist),
         "concentration": geography.catchment_concentration(dist),
         "population_correlation": geography.population_correlation(swp),
@@ -109,31 +127,51 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
     }
 
 
-def report_long(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack report tables as (institution, table, row_key, metric, value).
-
-    Numeric columns become metrics; the remaining non-key columns form the
-    row key text.
+# What identifies a row of each report table besides the institution.
+REPORT_KEYS = {
+    "postcode_quality": ["schooljaar"],
+    "patterns": ["pattern_type"],
+    "timing": ["schooljaar", "academic_month"],
+    "status_flow": ["academic_week", "academic_month", "status"],
+    "new_statuses": ["academic_week", "academic_month", "status"],
+    "transitions": ["academic_week", "academic_month", "from_status", "to_status"],
+    "missing_values": ["field"],
+    "top_postcodes": ["schooljaar", "rank"],
+    "leading_postcode": ["schooljaar"],
+    "strongholds": ["rank"],
+    "low_share_postcodes": ["rank"],
+    "catchment": ["schooljaar"],
+    "concentration": ["scope"],
+}
+
+
+def report_long(tables: dict[str, DataFrame], keys: dict[str, list] | None = None) -> DataFrame:
+    """Stack report tables as (institution, table_name, row_key, metric, value,
+    text).
+
+    ``row_key`` names the table's key columns (``keys``, by default
+    ``REPORT_KEYS``) and their values; with institution, table and metric it is
+    unique.  Numbers and flags are in ``value``, texts in ``text``.
     """
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-               T.DecimalType, T.BooleanType)
+    keys = REPORT_KEYS if keys is None else keys
     parts = []
     for name, df in tables.items():
-        metrics = [f.name for f in df.schema.fields
-                   if isinstance(f.dataType, numeric) and f.name != INSTITUTION]
-        labels = [f.name for f in df.schema.fields
-                  if f.name not in metrics and f.name != INSTITUTION]
-        row_key = (F.concat_ws("|", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"),
-                                                                          F.lit("NA")))
-                                      for c in labels]) if labels else F.lit(""))
-        cast = df.select(INSTITUTION, row_key.alias("row_key"),
-                         *[F.col(m).cast("double").alias(m) for m in metrics])
-        parts.append(cast.unpivot([INSTITUTION, "row_key"], metrics, "metric", "value")
-                     .withColumn("table_name", F.lit(name)))
+        labels = keys.get(name, [])
+        row_key = F.concat_ws("|", *[F.concat(F.lit(f"{c}="), F.coalesce(
+            F.col(c).cast("string"), F.lit("NA"))) for c in labels])
+        metrics = [f for f in df.schema.fields if f.name not in (INSTITUTION, *labels)]
+        for texts in (False, True):
+            kind, target = ("string", "text") if texts else ("double", "value")
+            chosen = [f.name for f in metrics if isinstance(f.dataType, T.StringType) == texts]
+            if chosen:
+                cast = df.select(INSTITUTION, row_key.alias("row_key"),
+                                 *[F.col(m).cast(kind).alias(m) for m in chosen])
+                parts.append(cast.unpivot([INSTITUTION, "row_key"], chosen, "metric", target)
+                             .withColumn("table_name", F.lit(name)))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(INSTITUTION, "table_name", "row_key", "metric", "value")
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.select(INSTITUTION, "table_name", "row_key", "metric", "value", "text")
 
 
 def write_report_tables(tables: dict[str, DataFrame], output_dir: str) -> None:

@@ -87,9 +87,10 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.col("line").alias("_header_line"),
                        F.transform(F.split("line", ","), lambda h: F.trim(h)).alias("_header")))
-    body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "inner")
+    # Lines of a file whose first line is missing have no header to read them by.
+    body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     blank = F.trim("line") == ""
-    repeated_header = F.trim("line") == F.trim("_header_line")
+    repeated_header = F.coalesce(F.trim("line") == F.trim("_header_line"), F.lit(False))
     body = body.where(~blank & ~repeated_header)
     # Lines without quotes (nearly all) need no per-field work: one pass
     # removes the white space around every separator and at both ends, and a
@@ -114,7 +115,7 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
             bad_tests.append((name, raw.isNotNull() & typed.isNull()))
     body = _computed_once(body, typed_cols)
     count_ok = F.size("_fields") == F.size("_header")
-    reason = F.when(~count_ok, F.concat(F.lit("field_count:"), F.size("_fields").cast("string"),
+    reason = F.when(F.col("_header").isNull(), "no_header").when(~count_ok, F.concat(F.lit("field_count:"), F.size("_fields").cast("string"),
                                         F.lit("/"), F.size("_header").cast("string")))
     for name, _ in bad_tests:
         typed_test = F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull()
@@ -126,9 +127,11 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
                          *[F.col(n) for n in EVENT_PAYLOAD_COLUMNS])
     quarantine = body.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
-    file_counts = (body.groupBy("file_name")
-                   .agg(F.count_if(F.col("_reason").isNull()).alias("good_lines"),
-                        F.count_if(F.col("_reason").isNotNull()).alias("bad_lines")))
+    counted = (body.groupBy("file_name")
+               .agg(F.count_if(F.col("_reason").isNull()).alias("good_lines"),
+                    F.count_if(F.col("_reason").isNotNull()).alias("bad_lines")))
+    file_counts = (lines.select("file_name").distinct().join(counted, "file_name", "left")
+                   .fillna(0, ["good_lines", "bad_lines"]))
     return ExtractResult(events=events, quarantine=quarantine, file_counts=file_counts)
 
 
@@ -148,8 +151,10 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _row_key(df: DataFrame) -> Column:
-    """Exact text of every payload column (everything but event_seq)."""
-    return F.to_json(F.struct(*[F.col(c) for c in EVENT_PAYLOAD_COLUMNS]))
+    """SHA-256 of every payload column (everything but event_seq).  Values are
+    compared as text, which keeps the microseconds of timestamps."""
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in EVENT_PAYLOAD_COLUMNS])
+    return F.sha2(F.to_json(values).cast("binary"), 256)
 
 
 # Lines per numbering block: the within-block window holds at most this many

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from intakeflow.functions.datetime import parse_date, parse_timestamp
+from intakeflow.functions.datetime import (STORED_TIMESTAMP_LAYOUTS, parse_date,
+                                           parse_timestamp)
+from intakeflow.functions.text import DECIMAL_NUMBER
 from intakeflow.schema import (AREA_SCHEMA, EVENT_SCHEMA, INSTITUTION_SCHEMA,
                                PROGRAMME_SCHEMA, conform_events, require_columns)
 
@@ -91,12 +93,17 @@ def _null_tokens(col: Column, tokens) -> Column:
 
 
 def _european_number(text: Column, decimal: str, grouping: str | None) -> Column:
+    """The number as text with a decimal dot; null for anything else, such as
+    '12d', '1.2.3' or 'NaN', which a bare cast might accept."""
     t = text
     if grouping:
-        t = F.regexp_replace(t, "[" + "\\" + grouping + "]", "")
+        separator = "\\" + grouping
+        whole = rf"\A[+-]?[0-9]{{1,3}}({separator}[0-9]{{3}})+(\{decimal}[0-9]*)?\z"
+        t = F.when(t.rlike(whole), F.regexp_replace(t, separator, "")).when(
+            ~t.contains(grouping), t)
     if decimal != ".":
         t = F.translate(t, decimal, ".")
-    return t
+    return F.when(t.rlike(DECIMAL_NUMBER), t)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
@@ -129,7 +136,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
                                 T.DecimalType, T.ShortType)):
             cols.append(_european_number(c, decimal, grouping).try_cast(dtype).alias(name))
         elif isinstance(dtype, T.TimestampNTZType):
-            cols.append(parse_timestamp(c).alias(name))
+            cols.append(parse_timestamp(c, STORED_TIMESTAMP_LAYOUTS).alias(name))
         elif isinstance(dtype, T.DateType):
             cols.append(parse_date(c).alias(name))
         else:
@@ -162,8 +169,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("schooljaar",),
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA",
                     mode: str = "errorifexists") -> None:
-    """Export as delimited text with a header; nulls written as ``NA``."""
+    """Export as delimited text with a header; nulls written as ``NA``,
+    timestamps to the microsecond."""
     (df.write.mode(mode).option("header", True).option("sep", sep)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("nullValue", null_value).option("emptyValue", "").csv(path))
 
 
