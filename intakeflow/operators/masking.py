@@ -27,13 +27,20 @@ def sample_students(events: DataFrame, years=(2023, 2024), step: int = 100) -> D
     return kept.join(chosen, "bsnhash", "left_semi")
 
 
+# Primes between 1,000 and 2,000: more than can all divide a table's number of
+# combinations.
+STEPS = [n for n in range(1001, 2000, 2) if all(n % d for d in range(3, 45, 2))]
+
+
 def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42) -> DataFrame:
     """Replace each id's distinct combinations of ``group_vars`` by
     combinations drawn from the whole table, without repeats within an id.
 
     The M distinct combinations are numbered 0..M-1 in the order of a seeded
     hash.  An id's j-th own combination (in a seeded order) becomes number
-    ``(h(seed, id) + j) mod M``.  Every id keeps its number of distinct
+    ``(h(seed, id) + j * step(seed, id)) mod M``.  The step is a prime that does
+    not divide M, so an id never draws a combination twice, and which
+    combinations appear together differs from id to id.  Every id keeps its number of distinct
     combinations and its row count; draws are uniform over the M
     combinations and repeatable for a given seed.  Row-level values outside
     ``group_vars`` are unchanged.
@@ -57,8 +64,11 @@ def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42) -
            .withColumn("_j", F.row_number().over(per_id) - 1))
     if has_rows(unknown):
         own = own.unionByName(sequential_ids(unknown, draw_order, "_j", start=0))
+    steps = F.filter(F.array(*map(F.lit, STEPS)), lambda p: F.col("_m") % p != 0)
+    pick = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.size(steps)).cast("int")
+    first = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.col("_m"))
     own = attach_one_row(own, m).withColumn(
-        "_combo_no", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)) + F.col("_j"), F.col("_m")))
+        "_combo_no", F.pmod(first + F.col("_j") * F.get(steps, pick), F.col("_m")))
     replacement = numbered.select("_combo_no", *[F.col(c).alias(f"_new_{c}") for c in group_vars])
     mapping = own.join(replacement, "_combo_no").drop("_combo_no", "_j", "_m")
     keys = [id_col] + group_vars

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import is_final
 from intakeflow.functions.text import na_text
-from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, has_rows, join_null_safe,
-                                         previous_in_order, rounded, split_hot)
+from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, attach_one_row, has_rows,
+                                         join_null_safe, previous_in_order, rounded, split_hot)
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import SCHOOL_YEAR_SQL_CTE
 from intakeflow.schema import INSTITUTION, require_columns
@@ -165,24 +165,27 @@ def process_nodes(log: DataFrame) -> DataFrame:
 
 def process_edges(log: DataFrame) -> DataFrame:
     """Fraction of a resource's cases containing each directly-follows pair,
-    including Start and End edges and self-loops."""
+    including Start and End edges and self-loops.
+
+    Every case has one Start edge, so these also count the resource's cases
+    and the log is read once.
+    """
     w = _case_order()
     steps = log.withColumns({
         "to_activity": F.coalesce(F.lead("activity").over(w), F.lit("End")),
         "_pos": F.row_number().over(w),
     })
-    inner = steps.select("resource", "case_id", F.col("activity").alias("from_activity"),
-                         "to_activity")
-    starts = steps.where(F.col("_pos") == 1).select(
-        "resource", "case_id", F.lit("Start").alias("from_activity"),
-        F.col("activity").alias("to_activity"))
-    edges = inner.unionByName(starts)
-    n = _cases_per_resource(log)
+    inner = F.struct(F.col("activity").alias("from_activity"), "to_activity")
+    start = F.struct(F.lit("Start").alias("from_activity"), F.col("activity").alias("to_activity"))
+    edges = steps.select("resource", "case_id", F.inline(
+        F.when(F.col("_pos") == 1, F.array(start, inner)).otherwise(F.array(inner))))
     counted = (edges.groupBy("resource", "from_activity", "to_activity")
                .agg(F.count_distinct("case_id").alias("_with")))
-    return (join_null_safe(counted, n, ["resource"])
-            .select("resource", "from_activity", "to_activity",
-                    (F.col("_with") / F.col("_cases")).alias("case_fraction")))
+    # One row per resource and pair of activities, so this window is small.
+    cases = F.sum(F.when(F.col("from_activity") == "Start", F.col("_with"))).over(
+        Window.partitionBy("resource"))
+    return counted.select("resource", "from_activity", "to_activity",
+                          (F.col("_with") / cases).alias("case_fraction"))
 
 
 def prune_process_map(edges: DataFrame, nodes: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -201,16 +204,24 @@ def prune_process_map(edges: DataFrame, nodes: DataFrame, threshold: float = 0.0
 
 def variant_comparison(events: DataFrame) -> DataFrame:
     """Cases, events and events per case for the registered-year log, the
-    repaired-year log and the repaired-year log with closures."""
+    repaired-year log and the repaired-year log with closures.
+
+    Closures add events to cases that exist, so the last variant needs no log
+    of its own.
+    """
     registered = process_log(case_key(events, "schooljaar"))
     derived = process_log(case_key(events))
-    closed = close_cases(derived).log
+    added = close_cases(derived).added.agg(F.count(F.lit(1)).alias("_added"))
+
+    def summary(log):
+        return log.agg(F.count_distinct("case_id").alias("cases"), F.count(F.lit(1)).alias("events"))
+
+    def variant(name, events):
+        return F.struct(F.lit(name).alias("variant"), "cases", events.alias("events"))
 
-    def summary(log, name):
-        return log.agg(F.count_distinct("case_id").alias("cases"),
-                       F.count(F.lit(1)).alias("events")).withColumn("variant", F.lit(name))
-    out = summary(registered, "registered").unionByName(summary(derived, "derived")) \
-        .unionByName(summary(closed, "closed"))
+    both = attach_one_row(summary(derived), added).select(F.inline(F.array(
+        variant("derived", F.col("events")), variant("closed", F.col("events") + F.col("_added")))))
+    out = summary(registered).withColumn("variant", F.lit("registered")).unionByName(both)
     return out.select("variant", "cases", "events",
                       rounded(F.col("events") / F.col("cases"), 2).alias("events_per_case"))
 

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from intakeflow.operators import funnel
-from intakeflow.plans import queries
+from intakeflow.operators import funnel, masking
+from intakeflow.plans import queries, reports
 from intakeflow.plans.prepare import prepare
 from intakeflow.schema import EVENT_SCHEMA, INSTITUTION
 from intakeflow.sources import load_events, table_path
@@ -121,3 +121,37 @@ def test_long_metrics_equal_their_tables(spark, sf0001):
     expected |= {("pattern", r["pattern_type"], m): r[m]
                  for r in patterns.collect() for m in ("total", "enrolled")}
     assert long == expected
+
+
+def test_process_map_discovery_on_a_worked_example(spark):
+    """Two cases at one institution: one goes on to enrolment, one is withdrawn."""
+    day = dt.datetime(2023, 1, 2)
+    steps = {"a": ["SUBMITTED", "OFFERED", "ENROLLED"], "b": ["SUBMITTED", "WITHDRAWN"]}
+    base = dict.fromkeys(EVENT_SCHEMA.fieldNames())
+    events = [base | {"event_seq": 10 * i + n, "bsnhash": student, "ketenid": student, "schooljaar": 2023,
+                      "opleidingcode": "25000", INSTITUTION: "X1AB", "status": status,
+                      "begindatum": day + dt.timedelta(days=n), "createdat": day + dt.timedelta(days=n),
+                      "startmoment": dt.date(2023, 8, 1)}
+              for i, (student, path) in enumerate(steps.items()) for n, status in enumerate(path)]
+    table = spark.createDataFrame([tuple(e.values()) for e in events], EVENT_SCHEMA)
+    found = reports.process_map_discovery(table, threshold=0.6)
+    edges = {(r["from_activity"], r["to_activity"]): r["case_fraction"] for r in found.edges.collect()}
+    assert edges == {("Start", "SUBMITTED"): 1.0, ("SUBMITTED", "OFFERED"): 0.5, ("OFFERED", "ENROLLED"): 0.5,
+                     ("ENROLLED", "End"): 0.5, ("SUBMITTED", "WITHDRAWN"): 0.5, ("WITHDRAWN", "End"): 0.5}
+    kept = {(r["kind"], r["from_activity"], r["to_activity"]) for r in found.pruned.collect()}
+    assert kept == {("edge", "Start", "SUBMITTED"), ("node", "Start", None), ("node", "SUBMITTED", None)}
+
+
+def test_shuffled_combinations_are_drawn_independently(spark):
+    """Students with two combinations each do not share the same pairs."""
+    rows_ = [(f"s{i}", f"p{i * 2 + k}") for i in range(300) for k in range(2)]
+    out = masking.shuffle_attributes(spark.createDataFrame(rows_, "bsnhash string, pc string"), "bsnhash", ["pc"])
+    drawn = {}
+    for r in out.collect():
+        drawn.setdefault(r["bsnhash"], set()).add(r["pc"])
+    assert all(len(pair) == 2 for pair in drawn.values())
+    partners = {}
+    for pair in map(sorted, drawn.values()):
+        partners.setdefault(pair[0], set()).add(pair[1])
+        partners.setdefault(pair[1], set()).add(pair[0])
+    assert max(map(len, partners.values())) > 2
