@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.operators import (applications, context, estimates, flow, funnel, geography,
-                                  masking, process, quality, ranking)
+                                  masking, monitoring, process, quality, ranking)
 from intakeflow.operators import enrich as enr
 from intakeflow.operators.common import materialise
 from intakeflow.plans import reports
@@ -520,6 +520,33 @@ def intake_forecast(spark, data_dir, target_year: int = 2024):
     return estimates.intake_forecast(apps, target_year)
 
 
+# ---- season monitoring ------------------------------------------------------
+
+def applicant_destinations(spark, data_dir):
+    return monitoring.applicant_destinations(_events(spark, data_dir))
+
+
+def intake_monitor(spark, data_dir):
+    return monitoring.intake_monitor(_events(spark, data_dir))
+
+
+def recycled_applications(spark, data_dir):
+    return monitoring.recycled_share(monitoring.application_chains(_events(spark, data_dir)))
+
+
+def recycled_chains(spark, data_dir):
+    return monitoring.recycled_chains(monitoring.application_chains(_events(spark, data_dir)))
+
+
+def validate_delivery(spark, data_dir, previous_year: int = 2024):
+    delivered = ingest_extract(_lines(spark, data_dir)).events
+    return monitoring.validate_delivery(delivered, _events(spark, data_dir), previous_year)
+
+
+def forecast_backtest(spark, data_dir, year: int = 2024, as_of: str = "2024-04-01 00:00:00"):
+    return monitoring.forecast_backtest(_events(spark, data_dir), year, as_of)
+
+
 # ---- reports ----------------------------------------------------------------
 
 def institution_report_tables(spark, data_dir, year: int = 2024):

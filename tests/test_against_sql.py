@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from intakeflow.operators import (applications, context, enrich, flow, funnel, geography, masking,
-                                  process, quality, ranking)
+                                  monitoring, process, quality, ranking)
 from intakeflow.plans import queries as q
 from intakeflow.streaming import status_stream
 from tests.comparison import assert_same_rows, duck
@@ -91,6 +91,9 @@ CASES = {
     "prune_process_map": (q.prune_process_map, process.PRUNE_PROCESS_MAP_SQL),
     "variant_comparison": (q.variant_comparison, process.VARIANT_COMPARISON_SQL),
     "prepare_student_context": (q.prepare_student_context, context.PREPARE_STUDENT_CONTEXT_SQL),
+    "applicant_destinations": (q.applicant_destinations, monitoring.APPLICANT_DESTINATIONS_SQL),
+    "intake_monitor": (q.intake_monitor, monitoring.INTAKE_MONITOR_SQL),
+    "recycled_applications": (q.recycled_applications, monitoring.RECYCLED_APPLICATIONS_SQL),
     "sample_students": (q.sample_students, masking.SAMPLE_STUDENTS_SQL),
     "stream_status_counts": (q.stream_status_counts, status_stream.STREAM_STATUS_COUNTS_SQL),
     "stream_open_applications": (q.stream_open_applications,
