@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from intakeflow.operators.common import DEFAULT_HOT_KEYS, HotKeyRule, split_hot
+from intakeflow.operators.common import DEFAULT_HOT_KEYS, HotKeyRule, join_null_safe, split_hot
 from intakeflow.schema import APP_KEYS, INSTITUTION, SY_KEYS, require_columns
 
 LEVELS = {
@@ -29,11 +29,13 @@ LEVELS = {
     "student": SY_KEYS,
 }
 
+COUNT_COLUMNS = [
+    "applications_total_number", "applications_total_number_within_institution",
+    "applications_total_number_of_institutions",
+]
 COLLAPSE_COLUMNS = [
     "application_duration_days", "statusses", "is_enrolled", "leertrajectmbo",
-    "statussource", "applications_total_number",
-    "applications_total_number_within_institution",
-    "applications_total_number_of_institutions", "applications_is_multiple",
+    "statussource", *COUNT_COLUMNS, "applications_is_multiple",
     "applications_is_multiple_within_institution",
     "applications_is_multiple_across_institutions",
 ]
@@ -106,38 +108,57 @@ def collapse_events(events: DataFrame, level: str = "full", extra_keys=(),
     # groupBy and the student-year windows.  Rows without a student id, and
     # rows of a student-year with a very large number of rows, would all
     # hash to one partition, so they are grouped on the full key instead
-    # (with partial aggregation before the exchange); their applications
+    # (with partial aggregation before the exchange).  Their applications
     # number at most programmes x institutions per year, which bounds their
-    # student-year windows.
+    # student-year windows; extra keys lift that bound, so then the counts are
+    # aggregated and joined instead.
     ordinary, hot_rows = split_hot(events, SY_KEYS, hot)
     ordinary_apps = multiplicity_flags(
         ordinary.repartition(*SY_KEYS).groupBy(*keys).agg(*aggs), level)
-    hot_apps = multiplicity_flags(hot_rows.groupBy(*keys).agg(*aggs), level)
+    hot_apps = multiplicity_flags(hot_rows.groupBy(*keys).agg(*aggs), level,
+                                  windows=not extra_keys)
     return ordinary_apps.unionByName(hot_apps)
 
 
-def multiplicity_flags(apps: DataFrame, level: str = "full") -> DataFrame:
+def _count_by_join(apps: DataFrame, level: str) -> DataFrame:
+    """The counts of :func:`multiplicity_flags` for student-years of any size:
+    summed with partial aggregation and joined to the applications."""
+    total, within, across = COUNT_COLUMNS
+    keys = SY_KEYS + ([INSTITUTION] if level == "full" else [])
+    per_key = apps.groupBy(*keys).agg(F.count(F.lit(1)).alias(within))
+    per_year = per_key.groupBy(*SY_KEYS).agg(F.sum(within).alias(total),
+                                             F.count(F.lit(1)).alias(across))
+    if level != "full":
+        return join_null_safe(apps, per_year.drop(across), SY_KEYS)
+    return join_null_safe(apps, join_null_safe(per_key, per_year, SY_KEYS), keys)
+
+
+def _count_by_window(apps: DataFrame, level: str) -> DataFrame:
+    total, within, across = COUNT_COLUMNS
+    sy = Window.partitionBy(*SY_KEYS)
+    out = apps.withColumn(total, F.count(F.lit(1)).over(sy))
+    if level != "full":
+        return out
+    return out.withColumns({
+        within: F.count(F.lit(1)).over(Window.partitionBy(*SY_KEYS, INSTITUTION)),
+        across: F.size(F.collect_set(F.struct(F.col(INSTITUTION))).over(sy)).cast("long"),
+    })
+
+
+def multiplicity_flags(apps: DataFrame, level: str = "full", windows: bool = True) -> DataFrame:
     """Applications per student-year, per student-year at the institution,
     institutions per student-year (null counts as one), and the three
-    ``> 1`` flags.  Windows over the SY key reuse the SY partitioning."""
-    sy = Window.partitionBy(*SY_KEYS)
-    out = apps.withColumn("applications_total_number", F.count(F.lit(1)).over(sy))
+    ``> 1`` flags.  Windows over the SY key reuse the SY partitioning; without
+    ``windows`` no student-year has to fit into one task."""
+    out = (_count_by_window if windows else _count_by_join)(apps, level)
+    total, within, across = COUNT_COLUMNS
+    if level in ("full", "institution"):
+        out = out.withColumn("applications_is_multiple", F.col(total) > 1)
     if level == "full":
-        syi = Window.partitionBy(*SY_KEYS, INSTITUTION)
-        out = out.withColumns({
-            "applications_total_number_within_institution": F.count(F.lit(1)).over(syi),
-            "applications_total_number_of_institutions":
-                F.size(F.collect_set(F.struct(F.col(INSTITUTION))).over(sy)).cast("long"),
-        })
         out = out.withColumns({
-            "applications_is_multiple": F.col("applications_total_number") > 1,
-            "applications_is_multiple_within_institution":
-                F.col("applications_total_number_within_institution") > 1,
-            "applications_is_multiple_across_institutions":
-                F.col("applications_total_number_of_institutions") > 1,
+            "applications_is_multiple_within_institution": F.col(within) > 1,
+            "applications_is_multiple_across_institutions": F.col(across) > 1,
         })
-    elif level == "institution":
-        out = out.withColumn("applications_is_multiple", F.col("applications_total_number") > 1)
     return out
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from intakeflow.functions import calendar as cal
 from intakeflow.functions import status as stf
 from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, attach_one_row, has_rows,
-                                         join_null_safe, pct, previous_in_order, split_hot)
+                                         join_null_safe, materialise, pct, previous_in_order,
+                                         split_hot)
 from intakeflow.operators.enrich import with_school_year
 from intakeflow.operators.enrich import (ACADEMIC_MONTH_SQL, ACADEMIC_WEEK_SQL, SCHOOL_YEAR_SQL_CTE,
                                          STATUS_LABEL_SQL)
@@ -80,11 +81,18 @@ def month_start_weeks(flow: DataFrame) -> DataFrame:
     return flow.groupBy("academic_month").agg(F.min("academic_week").alias("first_week"))
 
 
+def _entry_counts(entries: DataFrame, by) -> DataFrame:
+    """Entries per (keys, week, month, label): a small table, stored once, from
+    which weeks, labels, bounds and inflow are read instead of from the log."""
+    return materialise(entries.groupBy(*by, "academic_week", "academic_month", "status_label")
+                       .agg(F.count(F.lit(1)).alias("_entries")))
+
+
 def _stock(entries: DataFrame, transitions: DataFrame, grid: DataFrame, by=()) -> DataFrame:
     """Running balance on a (keys, week, status) grid."""
     by = list(by)
     into = entries.groupBy(*by, "academic_week", F.col("status_label").alias("status")).agg(
-        F.count(F.lit(1)).alias("flow"))
+        F.sum("_entries").alias("flow"))
     out = transitions.groupBy(*by, "academic_week", F.col("from_status").alias("status")).agg(
         (-F.sum("transition_count")).alias("flow"))
     net = (into.unionByName(out).groupBy(*by, "academic_week", "status")
@@ -114,6 +122,7 @@ def weekly_status_stock(entries: DataFrame, transitions: DataFrame, by=()) -> Da
     """Stock for every observed week times every observed label.  The month
     of a week is the smallest month of its entries.  With ``by`` (for
     example the institution) each group gets its own grid and balance."""
+    entries = _entry_counts(entries, by)
     weeks = entries.groupBy(*by, "academic_week").agg(
         F.min("academic_month").alias("academic_month"))
     return _stock(entries, transitions, _grid(weeks, entries, by), by)
@@ -124,6 +133,7 @@ def weekly_status_stock_dense(entries: DataFrame, transitions: DataFrame, by=())
     the last observed one; empty weeks carry the previous counts and have a
     null month."""
     by = list(by)
+    entries = _entry_counts(entries, by)
     observed = entries.groupBy(*by, "academic_week").agg(
         F.min("academic_month").alias("academic_month"))
     bounds = entries.groupBy(*by).agg(F.min("academic_week").alias("_lo"),

@@ -1,13 +1,12 @@
 """Process mining over application cases.
 
 A case joins chain, student, school year, programme, institution and site,
-so a case is one application chain: case-level windows (final status,
-activity log, edges) partition by ``case_id`` and every group is small,
-whatever the student, year or institution columns hold.  The closure rule
-looks across a student's cases: ordinary students are handled by a window
-per student; rows without a student id (one group by definition) and
-students with a very large number of cases are ordered by distributed
-numbering instead of a window.  Node and edge counts
+so a case is usually one application chain and small.  Where chain and
+student are both missing or placeholders, one case can hold much of the log.
+The order of events within a case and the closure rule, which looks across a
+student's cases, use a window per case or student; cases and students with a
+very large number of rows, and rows without a student id, are ordered by
+distributed numbering instead of a window.  Node and edge counts
 aggregate distinct (resource, activity, case) triples with partial
 aggregation, so a large institution is spread over many tasks.
 """
@@ -57,9 +56,24 @@ def process_log(cases: DataFrame) -> DataFrame:
                         F.col(INSTITUTION).alias("resource"), F.lit(0).alias("is_added"))
 
 
-def _case_order():
-    return (Window.partitionBy("case_id")
-            .orderBy("start", "is_added", F.col("event_seq").asc_nulls_last()))
+def _steps(log: DataFrame, hot: HotKeyRule) -> DataFrame:
+    """Each event with the next event's ``complete`` (start) and
+    ``activity_towards`` in its case, and whether it ``is_first``."""
+    order = [F.col("start").asc(), F.col("is_added").asc(), F.col("event_seq").asc_nulls_last()]
+    ordinary, hot_rows = split_hot(log, ["case_id"], hot)
+    w = Window.partitionBy("case_id").orderBy(*order)
+    steps = ordinary.withColumns({"complete": F.lead("start").over(w),
+                                  "activity_towards": F.lead("activity").over(w),
+                                  "is_first": F.row_number().over(w) == 1})
+    if has_rows(hot_rows):
+        numbered = previous_in_order(hot_rows, ["case_id"], order, ["start", "activity"],
+                                     prefix="_n_", position="_pos", step=-1)
+        first = numbered.groupBy("case_id").agg(F.min("_pos").alias("_pos")).select(
+            "_pos", F.lit(True).alias("is_first"))
+        steps = steps.unionByName(
+            numbered.join(first, "_pos", "left").fillna(False, ["is_first"]).drop("_pos")
+            .withColumnsRenamed({"_n_start": "complete", "_n_activity": "activity_towards"}))
+    return steps
 
 
 def case_final_status(log: DataFrame) -> DataFrame:
@@ -136,14 +150,10 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1,
     return ClosedLog(added=added, log=extended, counts=counts)
 
 
-def activity_log(log: DataFrame) -> DataFrame:
+def activity_log(log: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """Per event: its completion (next start in the case) and next activity."""
-    w = _case_order()
-    return log.withColumns({
-        "complete": F.lead("start").over(w),
-        "activity_towards": F.lead("activity").over(w),
-    }).select("event_seq", "case_id", "activity", "start", "complete", "activity_towards",
-              "resource")
+    return _steps(log, hot).select("event_seq", "case_id", "activity", "start", "complete",
+                                   "activity_towards", "resource")
 
 
 def _cases_per_resource(log: DataFrame) -> DataFrame:
@@ -163,22 +173,19 @@ def process_nodes(log: DataFrame) -> DataFrame:
     return per.unionByName(ends)
 
 
-def process_edges(log: DataFrame) -> DataFrame:
+def process_edges(log: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """Fraction of a resource's cases containing each directly-follows pair,
     including Start and End edges and self-loops.
 
     Every case has one Start edge, so these also count the resource's cases
-    and the log is read once.
+    and need no pass of their own.
     """
-    w = _case_order()
-    steps = log.withColumns({
-        "to_activity": F.coalesce(F.lead("activity").over(w), F.lit("End")),
-        "_pos": F.row_number().over(w),
-    })
+    steps = _steps(log, hot).withColumn("to_activity",
+                                        F.coalesce("activity_towards", F.lit("End")))
     inner = F.struct(F.col("activity").alias("from_activity"), "to_activity")
     start = F.struct(F.lit("Start").alias("from_activity"), F.col("activity").alias("to_activity"))
     edges = steps.select("resource", "case_id", F.inline(
-        F.when(F.col("_pos") == 1, F.array(start, inner)).otherwise(F.array(inner))))
+        F.when(F.col("is_first"), F.array(start, inner)).otherwise(F.array(inner))))
     counted = (edges.groupBy("resource", "from_activity", "to_activity")
                .agg(F.count_distinct("case_id").alias("_with")))
     # One row per resource and pair of activities, so this window is small.

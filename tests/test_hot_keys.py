@@ -85,3 +85,15 @@ def test_collapse_on_hot_path_equals_windows(spark, odd_dir, which):
     same_rows(applications.collapse_events(e, hot=ALL_HOT), applications.collapse_events(e))
     same_rows(applications.collapse_events(e, level="institution", hot=ALL_HOT),
               applications.collapse_events(e, level="institution"))
+    extra = ["leeftijdscategorie", "postcodecijfers"]
+    same_rows(applications.collapse_events(e, extra_keys=extra, hot=ALL_HOT),
+              applications.collapse_events(e, extra_keys=extra))
+
+
+@pytest.mark.parametrize("which", ["loud", "odd"])
+def test_case_steps_on_hot_path_equal_windows(spark, odd_dir, which):
+    e = (one_loud_student(spark) if which == "loud"
+         else load_events(spark, table_path(odd_dir, "status_events")))
+    log = process.process_log(process.case_key(e))
+    same_rows(process.activity_log(log, ALL_HOT), process.activity_log(log))
+    same_rows(process.process_edges(log, ALL_HOT), process.process_edges(log))
