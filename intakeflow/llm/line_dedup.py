@@ -1,90 +1,248 @@
-"""Remove passages that repeat across documents, by windows of three lines."""
+"""Remove passages that repeat across documents: lines, sentences, runs of words."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.operators.common import materialise
 
 LINES = 3
+# Three sentences count from so many words on, so that initials and numbered
+# items, which look like sentences, stay.
+SENTENCE_WORDS = 10
+# Runs of RUN_WORDS words are compared.  Of every RUN_STARTS neighbouring ones a
+# run is chosen by its words, so equal passages of 50 words share one.
+RUN_WORDS = 26
+RUN_STARTS = 25
+# Texts are hashed together in groups of about so many bytes.
+GROUP_BYTES = 1 << 17
+STOP = np.isin(np.arange(256), list(b".!?"))
+CLOSING = np.isin(np.arange(256), list(b"\"')]"))
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
+
+
+def word_places(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte after its last.
+
+    Words are runs without ASCII white space; a Chinese or Japanese character
+    (first byte 0xE3 to 0xE9) starts a word of its own.
+    """
+    blank = (raw == 0x20) | (raw - np.uint8(9) < 5)
+    single = raw - np.uint8(0xE3) < 7
+    starts, ends = ~blank, ~blank
+    starts[1:] &= blank[:-1] | single[1:]
+    ends[:-1] &= blank[1:] | single[1:]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+@lru_cache(maxsize=16)
+def _powers(factor: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full((1 << bits) - 1, factor, np.uint64)])
+
+
+def powers(factor: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``factor``, from 0 on, modulo 2 ** 64."""
+    return _powers(factor, count.bit_length())[:count]
+
+
+def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray, factor: int) -> np.ndarray:
+    """Polynomial hash of ``values[begin:end]`` for each pair, wherever it lies."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(factor, len(values)), out=total[1:])
+    return (total[end] - total[begin]) * powers(pow(factor, -1, 1 << 64), len(values))[begin]
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """Every three consecutive lines of every document: ``doc_id``,
-    ``text_key``, ``start`` (the first line's number, from 0) and a 128-bit hash
-    in ``h1`` and ``h2``.  Texts of fewer lines have none."""
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.xxhash64("text").alias("text_key"),
-                        F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    line = F.col("lines")
+def mixed(values: np.ndarray, factor: int) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(29))
 
-    def hashes(i):
-        three = [line[i + k] for k in range(LINES)]
-        return F.struct(F.xxhash64(*three).alias("h1"), F.xxhash64(F.lit(1), *three).alias("h2"))
 
-    return (lines.where(F.size("lines") >= LINES)
-            .select("doc_id", "text_key",
-                    F.posexplode(F.transform(F.sequence(F.lit(0), F.size("lines") - LINES), hashes))
-                    .alias("start", "window"))
-            .select("doc_id", "text_key", "start", "window.h1", "window.h2"))
+def over_window(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Least or largest value of every ``width`` neighbours."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = choose(values[:-step], values[step:])
+        size += step
+    return values
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Line ranges to remove: ``doc_id``, ``text_key`` and ``ranges`` (first
-    line, line after the last) for each document that repeats a window.
+def run_starts(words: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """First words of the runs to compare: of every ``RUN_STARTS`` neighbouring
+    runs the one whose first four words have the smallest hash.
 
-    A window's first occurrence, by doc_id and line, stays.  A later one that
-    overlaps it in the same document loses only the lines beyond it.
+    ``left`` is the number of words from each one to the end of its text.
     """
-    windows = line_windows(docs)
-    where = F.struct("doc_id", "text_key", "start")
-    repeated = (windows.groupBy("h1", "h2").agg(F.min(where).alias("first"),
-                                                F.count(F.lit(1)).alias("times"))
+    if len(words) < RUN_STARTS + 3:
+        return np.empty(0, np.int64)
+    count = len(words) - 3
+    order = mixed(sum(words[i:i + count] * np.uint64(f) for i, f in enumerate(FACTORS)), FACTORS[1])
+    order |= np.uint64(1)
+    least = over_window(np.minimum, order, RUN_STARTS)
+    least[left[:len(least)] < RUN_STARTS + RUN_WORDS - 1] = 0
+    around = np.zeros(RUN_STARTS - 1, np.uint64)
+    return np.flatnonzero(over_window(np.maximum, np.r_[around, least, around], RUN_STARTS) == order)
+
+
+def passages(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Passages to compare with others: the position in ``texts``, the first
+    word, the word after the last, and a hash of 64 and one of 32 bits."""
+    raw = np.frombuffer(b"".join(text + b"\n" for text in texts), np.uint8)
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    starts, ends = word_places(raw)
+    if not len(starts):
+        return tuple(np.empty(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int32))
+    words = mixed(run_hashes(raw + np.uint64(1), starts, ends, FACTORS[0]), FACTORS[3])
+    last_words = np.searchsorted(starts, text_ends)
+    origin = np.searchsorted(text_ends, starts, side="right")
+    left = last_words[origin] - np.arange(len(starts))
+
+    final = raw[ends - 1]
+    before = raw[np.maximum(ends - 2, 0)]
+    stop = STOP[final] | (CLOSING[final] & STOP[before])
+    third = raw[np.maximum(ends - 3, 0)]
+    stop |= (third == 0xE3) & (before == 0x80) & (final == 0x82)
+    stop |= (third == 0xEF) & (before == 0xBC) & ((final == 0x81) | (final == 0x9F))
+
+    breaks = np.flatnonzero(raw == 0x0A)
+    line_edges = np.r_[0, np.searchsorted(starts, breaks)]
+    line_text = np.searchsorted(text_ends, breaks, side="right")
+    edges = np.unique(np.r_[line_edges, np.flatnonzero(stop) + 1])
+    begin, end = edges[:-LINES], edges[LINES:]
+    inside = end - begin <= left[begin]
+    long = end - begin >= SENTENCE_WORDS
+    found = [(begin[inside & long], end[inside & long])]
+
+    # Three lines count whatever their length; where they consist of long
+    # enough sentences, those cover them.
+    begin, end = line_edges[:-LINES], line_edges[LINES:]
+    short = np.r_[0, np.cumsum(~long), np.full(LINES, np.count_nonzero(~long))]
+    first, after = np.searchsorted(edges, begin), np.searchsorted(edges, end)
+    covered = (after - first >= LINES) & (short[np.maximum(after - LINES + 1, 0)] == short[first])
+    chosen = (line_text[:-LINES + 1] == line_text[LINES - 1:]) & (begin < end) & ~covered
+    found.append((begin[chosen], end[chosen]))
+
+    runs = run_starts(words, left)
+    found.append((runs, runs + RUN_WORDS))
+    begin, end = (np.concatenate(part) for part in zip(*found))
+    hashes = [mixed(run_hashes(mixed(words, mixer), begin, end, factor), mixer)
+              for factor, mixer in (FACTORS[:2], FACTORS[2:])]
+    text = origin[begin]
+    offset = np.r_[0, last_words][text]
+    return (text, (begin - offset).astype(np.int32), (end - offset).astype(np.int32),
+            hashes[0].view(np.int64), (hashes[1] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of texts of about GROUP_BYTES, with the first one's position."""
+    first, held, size = 0, [], 0
+    for i, value in enumerate(batch.column(2)):
+        held.append(value.as_py())
+        size += len(held[-1])
+        if size >= GROUP_BYTES:
+            yield first, held
+            first, held, size = i + 1, [], 0
+    if held:
+        yield first, held
+
+
+def compared_passages(docs: DataFrame) -> DataFrame:
+    """The :func:`passages` of every document: ``doc_id``, ``text_key``,
+    ``start`` and ``stop`` (word numbers, from 0), ``h1`` and ``h2``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in _groups(batch):
+                text, *columns = passages(texts)
+                origin = pa.array(first + text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(origin), batch.column(1).take(origin), *map(pa.array, columns)],
+                    ["doc_id", "text_key", "start", "stop", "h1", "h2"])
+
+    rows = docs.where("text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+        F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_key long, start int, stop int, h1 long, h2 int")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Words to remove: ``doc_id``, ``text_key`` and ``ranges`` (first word,
+    word after the last) for each document that repeats a passage.
+
+    A passage's first occurrence, by doc_id and place, stays.  A later one that
+    overlaps it in the same document loses only the words beyond it.
+    """
+    compared = compared_passages(docs)
+    where = F.struct("doc_id", "text_key", "start", "stop")
+    repeated = (compared.groupBy("h1", "h2").agg(F.min(where).alias("first"),
+                                                 F.count(F.lit(1)).alias("times"))
                 .where("times > 1").select("h1", "h2", "first"))
-    later = windows.join(repeated, ["h1", "h2"]).where(~where.eqNullSafe(F.col("first")))
+    later = compared.join(repeated, ["h1", "h2"]).where(~where.eqNullSafe(F.col("first")))
     same = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
             & F.col("text_key").eqNullSafe(F.col("first.text_key")))
-    begin = F.when(same, F.greatest(F.col("start"), F.col("first.start") + LINES)).otherwise(
-        F.col("start"))
+    begin = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
     return later.groupBy("doc_id", "text_key").agg(F.collect_list(
-        F.array(begin, F.col("start") + LINES)).alias("ranges"))
+        F.array(begin, F.col("stop"))).alias("ranges"))
+
+
+def without_words(text: str, ranges: list) -> tuple[str, int]:
+    """The text without the words in ``ranges``, and how many lines lost any.
+
+    Where words are gone, a line break stays if there was one, else a blank.
+    """
+    raw = text.encode("utf-8", "replace")
+    codes = np.frombuffer(raw, np.uint8)
+    starts, ends = word_places(codes)
+    change = np.zeros(len(starts) + 1, np.int64)
+    for begin, end in ranges:
+        if begin < end:
+            change[begin] += 1
+            change[end] -= 1
+    gone = np.cumsum(change)[:-1] > 0
+    if not gone.any():
+        return text, 0
+    edges = np.flatnonzero(np.diff(np.r_[True, gone, True].astype(np.int8)))
+    parts, last = [], None
+    for first, after in zip(edges[::2], edges[1::2]):
+        begin = starts[first] if first else 0
+        end = ends[after - 1] if after < len(starts) else len(raw)
+        if last is not None:
+            parts.append(b"\n" if b"\n" in raw[last:begin] else b" ")
+        parts.append(raw[begin:end])
+        last = end
+    lines = np.searchsorted(np.flatnonzero(codes == 0x0A), starts[gone])
+    return b"".join(parts).decode("utf-8"), len(np.unique(lines))
 
 
 def _without(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for texts, ranges in parts:
-        rows = []
-        for text, spans in zip(texts, ranges):
-            if text is None or spans is None:
-                rows.append((text, 0))
-                continue
-            lines = text.split("\n")
-            change = np.zeros(len(lines) + 1, np.int64)
-            for begin, end in spans:
-                change[begin] += 1
-                change[end] -= 1
-            covered = np.cumsum(change)[:-1] > 0
-            rows.append(("\n".join(line for line, gone in zip(lines, covered) if not gone),
-                         int(covered.sum())))
-        yield pd.DataFrame(rows, columns=["text", "removed_lines"])
+        yield pd.DataFrame([(text, 0) if text is None or spans is None else without_words(text, spans)
+                            for text, spans in zip(texts, ranges)], columns=["text", "removed_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove later occurrences of three or more lines that occur before.
+    """Remove later occurrences of passages that occur before.
+
+    A passage is three lines, three sentences of together ten or more words, or
+    a run of words within or across lines.  Of a repeated run of 50 or more words
+    at most 24 stay at either end.  Overlapping passages are merged, so a longer
+    one goes as a whole.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
-    for each row: ``doc_id``, ``text`` and ``removed_lines``.  Overlapping
-    windows are merged, so a longer passage goes as a whole.  Null texts stay
-    null, texts of fewer than three lines stay as they are.  Rows that repeat
-    both doc_id and text count as one document.  Documents with a null doc_id
-    come first in the order, so their text is not shortened for others' sake.
-    An empty table gives an empty table.
+    for each row: ``doc_id``, ``text`` and ``removed_lines``, the number of lines
+    that lost all or some of their words.  Null texts stay null.  Rows that
+    repeat both doc_id and text count as one document.  Documents with a null
+    doc_id come first in the order, so their text is not shortened for others'
+    sake.  An empty table gives an empty table.
     """
-    ranges = materialise(repeated_lines(docs)).withColumnsRenamed(
+    ranges = materialise(repeated_words(docs)).withColumnsRenamed(
         {"doc_id": "range_id", "text_key": "range_key"})
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))

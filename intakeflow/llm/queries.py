@@ -123,6 +123,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without passages of three or more lines that occur
-    before."""
+    """Each document's text without passages that occur before."""
     return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))

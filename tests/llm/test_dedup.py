@@ -107,6 +107,31 @@ def test_repeated_passages(spark):
                      6: ("", 0), 7: ("new", 4)}
 
 
+def test_passages_inside_lines(spark):
+    words = [f"w{i * i}" for i in range(120)]
+    run, three = " ".join(words), "The first one is here. Then comes a second. And a third one follows."
+    texts = {1: f"own start {run} own end", 2: f"other {run} rest\nlast", 3: f"Before this. {three} Between.",
+             4: f"Something else. {three} After it.", 5: "J. R. R. Miller", 6: "by J. R. R. Smith",
+             7: "".join(map(chr, range(0x4E00, 0x4E50))), 8: "".join(map(chr, range(0x4DFE, 0x4E50)))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_lines"])
+             for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert all(found[i] == (texts[i], 0) for i in (1, 3, 5, 6, 7))
+    left = found[2][0].split()
+    assert left[0] == "other" and found[2][0].endswith(" rest\nlast") and found[2][1] == 1
+    assert len(left) <= 3 + 2 * 24 and not set(words[24:-24]) & set(left)
+    assert found[4] == ("Something else. After it.", 1)
+    assert len(found[8][0].replace(" ", "")) <= 2 + 2 * 24
+
+
+def test_chosen_passages_do_not_depend_on_neighbours():
+    texts = [t.encode() for t in (BASE, "a\n\nb\nc", "", " \n\n\n", BASE + "\n" + BASE, "It is. " * 40, "x" * 50_000)]
+    together = list(zip(*(c.tolist() for c in line_dedup.passages(texts))))
+    alone = [(i, *row[1:]) for i, text in enumerate(texts)
+             for row in zip(*(c.tolist() for c in line_dedup.passages([text])))]
+    assert sorted(together) == sorted(alone)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for operator in (simhash.near_duplicate_groups, simhash.drop_near_duplicates,
