@@ -30,21 +30,22 @@ FLUSH_TOKENS = 1 << 20
 TAKEN_OVER = 1 << 16
 
 
-def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE tokenizer file (JSON).
+def vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Token bytes and ids of a byte-level BPE tokenizer file (JSON), and its
+    added tokens, whose strings are one id wherever they stand in a text.
 
     Such files write a byte as a printable character: printable Latin-1
     characters stand for themselves, the other bytes for the characters from
-    256 on.  Special tokens are left out, so their strings are plain text.
+    256 on.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     value = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"] for token in content.get("added_tokens", [])}
+    added = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     return {bytes(value[c] for c in token): rank
-            for token, rank in content["model"]["vocab"].items() if token not in special}
+            for token, rank in content["model"]["vocab"].items() if token not in added}, added
 
 
 def cut(tokens: int, capacity: int, fill: float = 0.97) -> Iterator[int]:
@@ -134,15 +135,16 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
     tokenized once.
     """
     spark = docs.sparkSession
-    ranks = byte_ranks(tokenizer_file)
+    ranks, added = vocabulary(tokenizer_file)
     folder = scratch_path(spark, f"packed-{uuid4().hex}")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
-                                     special_tokens={})
+                                     special_tokens=added)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id],
+                               "<u4")
                 start = 0
                 for length in cut(len(ids), capacity):
                     yield doc_id, start, length, len(ids), ids[start:start + length].tobytes()

@@ -73,7 +73,6 @@ def test_segmentations_are_drawn_by_their_probability():
 def test_packing_places_every_token_once(docs):
     path = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = packing.pack(docs, path, capacity=256).collect()
     found, sequences = {}, {}
     for r in sorted(rows, key=lambda r: r["start"]):
