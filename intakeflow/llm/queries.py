@@ -6,14 +6,17 @@ with digests in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.llm import (chat, exact_dedup, language, line_dedup, nearest, packing, pieces,
-                            quality, simhash, warc)
+from intakeflow.llm import (chat, embedding_dedup, exact_dedup, language, line_dedup, nearest, packing,
+                            pieces, quality, resampling, simhash, structure, warc)
 from intakeflow.session import scratch_path
 from intakeflow.sources import table_path
 
@@ -125,3 +128,43 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without passages that occur before."""
     return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's resemblance to the benchmark texts, and the rank of those
+    drawn for it."""
+    return resampling.draw_like_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near-duplicates, and its group."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def _turn_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest of each conversation's lines, which follow each other."""
+    digests, current, names = [], None, ["conv_id", "repaired_sha256"]
+    for batch in batches:
+        for conv_id, position, line in zip(*(column.to_pylist() for column in batch.columns)):
+            if not position:
+                if current:
+                    digests.append((current[0], current[1].hexdigest()))
+                current = conv_id, hashlib.sha256()
+            current[1].update((b"\n" if position else b"") + line)
+        if digests:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*digests)], names)
+            digests = []
+    if current:
+        yield pa.RecordBatch.from_arrays([pa.array([current[0]], pa.int64()), [current[1].hexdigest()]], names)
+
+
+def repair_reports(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults and cheapest edits, and the digest of what they
+    give: ``role:text`` of every turn, with line breaks between."""
+    reports, repaired = structure.repair_conversations(turns)
+    line = F.concat("role", F.lit(":"), "text").cast("binary")
+    digests = repaired.select("conv_id", "position", line).mapInArrow(
+        _turn_digests, "conv_id long, repaired_sha256 string").withColumnRenamed("conv_id", "digest_id")
+    empty = F.lit(hashlib.sha256().hexdigest())
+    return reports.join(digests, F.col("conv_id").eqNullSafe(F.col("digest_id")), "left").select(
+        *reports.columns, F.coalesce("repaired_sha256", empty).alias("repaired_sha256"))
