@@ -23,6 +23,13 @@ RUN_WORDS = 26
 RUN_STARTS = 25
 # Texts are hashed together in groups of about so many bytes.
 GROUP_BYTES = 1 << 17
+# A task looks for repeats among so many passages of its own at a time.
+TASK_PASSAGES = 1 << 20
+# Stands for a null doc_id, which comes first in the order.
+NO_ID = -(1 << 63)
+# Hashes of 64 and 32 bits, the document, the first word and the one after the last.
+PASSAGE = np.dtype([("h1", "i8"), ("h2", "i4"), ("doc_id", "i8"), ("text_key", "i8"), ("start", "i4"),
+                    ("stop", "i4")])
 STOP = np.isin(np.arange(256), list(b".!?"))
 CLOSING = np.isin(np.arange(256), list(b"\"')]"))
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
@@ -153,43 +160,114 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
-def compared_passages(docs: DataFrame) -> DataFrame:
-    """The :func:`passages` of every document: ``doc_id``, ``text_key``,
-    ``start`` and ``stop`` (word numbers, from 0), ``h1`` and ``h2``."""
+def later_occurrences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of passages that occur before, and the first word each loses.
+
+    ``found`` is an array of :data:`PASSAGE`.  The first occurrence is the one with
+    the smallest doc_id, then text and place.  A later one that overlaps it in
+    the same document loses only the words beyond it.
+    """
+    order = np.argsort(found["h1"])
+    hashes = found["h1"][order]
+    same = hashes[1:] == hashes[:-1]
+    order = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
+    order = order[np.lexsort([found[name][order] for name in ("start", "text_key", "doc_id", "h2", "h1")])]
+    ordered = found[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (ordered["h1"][1:] != ordered["h1"][:-1]) | (ordered["h2"][1:] != ordered["h2"][:-1])
+    first = ordered[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    same = (ordered["doc_id"] == first["doc_id"]) & (ordered["text_key"] == first["text_key"])
+    later = ~same | (ordered["start"] != first["start"])
+    begin = np.where(same, np.maximum(ordered["start"], first["stop"]), ordered["start"])
+    return order[later], begin[later]
+
+
+def packed(rows: np.ndarray) -> bytes:
+    """The rows as bytes, all first ones together, then all second ones, and so
+    on, which compresses well."""
+    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    """The rows of several :func:`packed` parts."""
+    if not parts:
+        return np.empty(0, PASSAGE)
+    columns = np.concatenate([np.frombuffer(part, np.uint8).reshape(PASSAGE.itemsize, -1) for part in parts], axis=1)
+    return np.ascontiguousarray(columns.T).view(PASSAGE)[:, 0]
+
+
+def dealt_passages(docs: DataFrame, buckets: int) -> DataFrame:
+    """The :func:`passages` of all documents, packed by ``bucket``.
+
+    Equal passages meet in one bucket.  Before that each task settles those that
+    repeat among its own documents: a passage that most documents share leaves a
+    task once for each ``TASK_PASSAGES`` passages.  What is settled already has
+    ``known`` set and goes to a bucket chosen by its document.
+    """
+
+    def found_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        ids = batch.column(0).fill_null(NO_ID).to_numpy()
+        keys = batch.column(1).to_numpy()
+        for first, texts in _groups(batch):
+            text, start, stop, h1, h2 = passages(texts)
+            found = np.empty(len(text), PASSAGE)
+            for name, values in zip(PASSAGE.names, (h1, h2, ids[first + text], keys[first + text], start, stop)):
+                found[name] = values
+            yield found
+
+    def dealt(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate(held)
+        later, begin = later_occurrences(found)
+        settled = found[later]
+        settled["start"] = begin
+        for rows, by, known in ((np.delete(found, later), "h1", False), (settled, "text_key", True)):
+            bucket = rows[by].astype(np.uint64) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            names, starts = np.unique(bucket[order], return_index=True)
+            parts = [packed(part) for part in np.split(rows[order], starts[1:])] if len(names) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names.astype(np.int32)), pa.array([known] * len(parts), pa.bool_()),
+                 pa.array(parts, pa.binary())], ["bucket", "known", "passages"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for first, texts in _groups(batch):
-                text, *columns = passages(texts)
-                origin = pa.array(first + text)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(origin), batch.column(1).take(origin), *map(pa.array, columns)],
-                    ["doc_id", "text_key", "start", "stop", "h1", "h2"])
+            for found in found_in(batch):
+                held.append(found)
+                size += len(found)
+                if size >= TASK_PASSAGES:
+                    yield from dealt(held)
+                    held, size = [], 0
+        if held:
+            yield from dealt(held)
 
     rows = docs.where("text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
         F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, text_key long, start int, stop int, h1 long, h2 int")
+    return rows.mapInArrow(run, "bucket int, known boolean, passages binary")
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """Words to remove: ``doc_id``, ``text_key`` and ``ranges`` (first word,
-    word after the last) for each document that repeats a passage.
-
-    A passage's first occurrence, by doc_id and place, stays.  A later one that
-    overlaps it in the same document loses only the words beyond it.
-    """
-    compared = compared_passages(docs)
-    where = F.struct("doc_id", "text_key", "start", "stop")
-    repeated = (compared.groupBy("h1", "h2").agg(F.min(where).alias("first"),
-                                                 F.count(F.lit(1)).alias("times"))
-                .where("times > 1").select("h1", "h2", "first"))
-    later = compared.join(repeated, ["h1", "h2"]).where(~where.eqNullSafe(F.col("first")))
-    same = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-            & F.col("text_key").eqNullSafe(F.col("first.text_key")))
-    begin = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_list(
-        F.array(begin, F.col("stop"))).alias("ranges"))
+    word after the last) for each document that repeats a passage."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(bucket: pa.Table) -> pa.Table:
+        known = bucket.column("known").to_numpy()
+        parts = bucket.column("passages").to_pylist()
+        found = unpacked([part for part, settled in zip(parts, known) if not settled])
+        later, begin = later_occurrences(found)
+        gone = found[later]
+        gone["start"] = begin
+        gone = np.concatenate([gone, unpacked([part for part, settled in zip(parts, known) if settled])])
+        gone = gone[(gone["start"] < gone["stop"]) & (gone["doc_id"] != NO_ID)]
+        names = ["doc_id", "text_key", "start", "stop"]
+        return pa.Table.from_arrays([pa.array(np.ascontiguousarray(gone[name])) for name in names], names)
+
+    gone = dealt_passages(docs, buckets).groupBy("bucket").applyInArrow(
+        run, "doc_id long, text_key long, start int, stop int")
+    # A set: rows that repeat a document give the same ranges.
+    return gone.groupBy("doc_id", "text_key").agg(F.collect_set(F.array("start", "stop")).alias("ranges"))
 
 
 def without_words(text: str, ranges: list) -> tuple[str, int]:
