@@ -169,13 +169,13 @@ def application_ids(events: DataFrame) -> DataFrame:
     return sequential_ids(keys, order, "group_id")
 
 
-def with_context(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
-    """All context columns: group_id, progression, sequence and best status.
+def student_context(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
+    """The context columns that depend on one student-year only: progression,
+    sequence and best status.
 
     Rows of ordinary student-years share one exchange on the student-year
     key for all three window families; rows of hot student-years (no student
-    id, or a very large one) take the sort-based paths.  The application
-    numbering is joined back on the null-safe key.
+    id, or a very large one) take the sort-based paths.
     """
     keyed, unkeyed = _split(_with_day(events), hot)
     k = keyed.repartition(*SY_KEYS)
@@ -183,7 +183,13 @@ def with_context(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataF
     if has_rows(unkeyed):
         u = _finish_progression(_progression_sorted(unkeyed))
         e = e.unionByName(_finish_best(_best_sorted(_sequence_sorted(u))))
-    e = e.drop(_DAY)
+    return e.drop(_DAY)
+
+
+def with_context(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
+    """All context columns: those of :func:`student_context`, and ``group_id``,
+    the application's number, joined back on the null-safe key."""
+    e = student_context(events, hot)
     ids = (application_ids(events).drop("events")
            .withColumnsRenamed({c: f"__id_{c}" for c in APP_KEYS}))
     joined = e.join(ids, [e[c].eqNullSafe(ids[f"__id_{c}"]) for c in APP_KEYS], "left")

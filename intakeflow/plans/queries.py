@@ -13,17 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.operators import (applications, context, estimates, flow, funnel, geography,
-                                  masking, monitoring, process, quality, ranking)
+from intakeflow.operators import (applications, conformance, context, estimates, flow, funnel,
+                                  geography, masking, monitoring, process, quality, ranking, seasons)
 from intakeflow.operators import enrich as enr
 from intakeflow.operators.common import materialise
-from intakeflow.plans import reports
+from intakeflow.plans import refresh, reports
 from intakeflow.plans.prepare import enriched_table
 from intakeflow.schema import APP_KEYS, INSTITUTION
 from intakeflow.session import scratch_path
 from intakeflow.sources.extract import ingest_extract, merge_extract, read_extract_lines
 from intakeflow.sources.tables import (load_areas, load_events, load_institutions,
                                        load_programmes, table_path)
+from intakeflow.streaming import case_closures, status_stream
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,6 +476,10 @@ def prune_process_map(spark, data_dir, threshold: float = 0.05):
                                      threshold)
 
 
+def process_conformance(spark, data_dir):
+    return conformance.process_conformance(_log(spark, data_dir))
+
+
 def variant_comparison(spark, data_dir):
     return process.variant_comparison(_events(spark, data_dir))
 
@@ -547,6 +552,22 @@ def forecast_backtest(spark, data_dir, year: int = 2024, as_of: str = "2024-04-0
     return monitoring.forecast_backtest(_events(spark, data_dir), year, as_of)
 
 
+def status_snapshot(spark, data_dir):
+    return seasons.status_snapshot(_events(spark, data_dir))
+
+
+def modelling_snapshots(spark, data_dir):
+    return seasons.modelling_snapshots(_events(spark, data_dir))
+
+
+def enrolment_survival(spark, data_dir):
+    return seasons.enrolment_survival(_events(spark, data_dir))
+
+
+def application_overlap(spark, data_dir):
+    return seasons.application_overlap(_events(spark, data_dir))
+
+
 # ---- reports ----------------------------------------------------------------
 
 def institution_report_tables(spark, data_dir, year: int = 2024):
@@ -574,24 +595,40 @@ def merge_extract_into_events(spark, data_dir):
     return merged.select("event_seq", "bsnhash", "ketenid", "schooljaar", "status", "begindatum")
 
 
-def stream_status_counts(spark, data_dir):
-    from intakeflow.streaming.status_stream import (read_event_stream, read_latest,
-                                                    status_counts_stream)
+def refresh_prepared(spark, data_dir):
+    """Prepare the stored log, then take the delivery into the result."""
+    path = scratch_path(spark, f"prepared_{uuid.uuid4().hex}")
+    lookups = _programmes(spark, data_dir), _institutions(spark, data_dir)
+    refresh.create_table(_events(spark, data_dir), *lookups, path)
+    refresh.refresh_table(ingest_extract(_lines(spark, data_dir)).events, *lookups, path)
+    return refresh.read_table(spark, path).select(
+        "event_seq", "file_name", "line_no", "bsnhash", "schooljaar", "schooljaar_afgeleid", "Opleidingsnaam",
+        "school", "refreshed", "prev_status", "is_status_upgrade", "days_since_first_application",
+        "applications_so_far", "student_other_applications_exist", "student_max_status_numeric",
+        "student_is_max_status")
 
-    base = scratch_path(spark, f"stream_status_counts_{uuid.uuid4().hex}")
-    stream = read_event_stream(spark, data_dir, "status_events.parquet")
-    status_counts_stream(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    return read_latest(spark, f"{base}/out", [INSTITUTION, "schooljaar", "status"], ["events"])
+
+def _latest_streamed(spark, data_dir, name, start, keys, values):
+    """Run a stream over the whole log and read its final result."""
+    base = scratch_path(spark, f"{name}_{uuid.uuid4().hex}")
+    stream = status_stream.read_event_stream(spark, table_path(data_dir, "status_events"))
+    start(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return status_stream.read_latest(spark, f"{base}/out", keys, values)
+
+
+def stream_status_counts(spark, data_dir):
+    return _latest_streamed(spark, data_dir, "stream_status_counts", status_stream.status_counts_stream,
+                            [INSTITUTION, "schooljaar", "status"], ["events"])
 
 
 def stream_open_applications(spark, data_dir):
-    from intakeflow.streaming.status_stream import (open_applications_stream,
-                                                    open_applications_summary,
-                                                    read_event_stream, read_latest)
-
-    base = scratch_path(spark, f"stream_open_applications_{uuid.uuid4().hex}")
-    stream = read_event_stream(spark, data_dir, "status_events.parquet")
-    open_applications_stream(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    latest = read_latest(spark, f"{base}/out", APP_KEYS, ["latest_status"])
-    return open_applications_summary(latest).select(INSTITUTION, "applications",
-                                                    "open_applications")
+    latest = _latest_streamed(spark, data_dir, "stream_open_applications",
+                              status_stream.open_applications_stream, APP_KEYS, ["latest_status"])
+    return status_stream.open_applications_summary(latest).select(INSTITUTION, "applications",
+                                                                  "open_applications")
+
+
+def stream_case_closure(spark, data_dir):
+    return case_closures.closed_by_cutoff(_latest_streamed(
+        spark, data_dir, "stream_case_closure", case_closures.case_states_stream, ["case_id"],
+        ["begindatum", "event_seq", "status", "case_year"]))

@@ -11,16 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakeflow.functions.status import is_final
 from intakeflow.schema import APP_KEYS, EVENT_SCHEMA, INSTITUTION
+from intakeflow.sources.tables import path_exists
 
 
-def read_event_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
+def read_event_stream(spark: SparkSession, source: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of the status log arriving in ``source_dir``."""
-    reader = (spark.readStream.schema(EVENT_SCHEMA)
-              .option("pathGlobFilter", file_glob))
+    """Parquet files of the status log: those that arrive in the folder ``source``,
+    or ``source`` itself when it is one file."""
+    reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        # Streams read folders; the name leaves out the other files in this one.
+        return reader.option("pathGlobFilter", path.getName()).parquet(os.path.dirname(source))
+    return reader.parquet(source)
 
 
 def _batch_writer(output_dir: str):
@@ -35,8 +41,15 @@ def _batch_writer(output_dir: str):
     return write
 
 
-def _run(agg: DataFrame, output_dir: str, checkpoint: str, available_now: bool,
-         query_name: str) -> StreamingQuery:
+def run_to_folder(agg: DataFrame, output_dir: str, checkpoint: str, available_now: bool,
+                  query_name: str) -> StreamingQuery:
+    """Start a stream that writes the changed rows of each batch to its own folder
+    (see :func:`read_latest`).  An empty first one lets readers find the columns
+    before anything has arrived."""
+    spark = agg.sparkSession
+    first = os.path.join(output_dir, "batch_id=-1", "attempt=a0")
+    if not path_exists(spark, first):
+        spark.createDataFrame([], agg.schema).write.parquet(first)
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(_batch_writer(output_dir))
               .option("checkpointLocation", checkpoint)
@@ -60,7 +73,7 @@ def status_counts_stream(events: DataFrame, output_dir: str, checkpoint: str,
     """Running event counts per institution, registered year and status."""
     agg = (events.groupBy(INSTITUTION, "schooljaar", "status")
            .agg(F.count(F.lit(1)).alias("events")))
-    return _run(agg, output_dir, checkpoint, available_now, "status_counts")
+    return run_to_folder(agg, output_dir, checkpoint, available_now, "status_counts")
 
 
 def open_applications_stream(events: DataFrame, output_dir: str, checkpoint: str,
@@ -78,7 +91,7 @@ def open_applications_stream(events: DataFrame, output_dir: str, checkpoint: str
     flat = agg.select(*APP_KEYS, F.col("latest.status").alias("latest_status"),
                       F.col("latest.begindatum").alias("latest_begindatum"),
                       F.col("latest.event_seq").alias("latest_event_seq"))
-    return _run(flat, output_dir, checkpoint, available_now, "open_applications")
+    return run_to_folder(flat, output_dir, checkpoint, available_now, "open_applications")
 
 
 def open_applications_summary(latest_per_app: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from intakeflow.operators import (applications, context, enrich, flow, funnel, geography, masking,
-                                  monitoring, process, quality, ranking)
+                                  monitoring, process, quality, ranking, seasons)
 from intakeflow.plans import queries as q
 from intakeflow.streaming import status_stream
 from tests.comparison import assert_same_rows, duck
@@ -94,6 +94,10 @@ CASES = {
     "applicant_destinations": (q.applicant_destinations, monitoring.APPLICANT_DESTINATIONS_SQL),
     "intake_monitor": (q.intake_monitor, monitoring.INTAKE_MONITOR_SQL),
     "recycled_applications": (q.recycled_applications, monitoring.RECYCLED_APPLICATIONS_SQL),
+    "status_snapshot": (q.status_snapshot, seasons.STATUS_SNAPSHOT_SQL),
+    "modelling_snapshots": (q.modelling_snapshots, seasons.MODELLING_SNAPSHOTS_SQL),
+    "enrolment_survival": (q.enrolment_survival, seasons.ENROLMENT_SURVIVAL_SQL),
+    "application_overlap": (q.application_overlap, seasons.APPLICATION_OVERLAP_SQL),
     "sample_students": (q.sample_students, masking.SAMPLE_STUDENTS_SQL),
     "stream_status_counts": (q.stream_status_counts, status_stream.STREAM_STATUS_COUNTS_SQL),
     "stream_open_applications": (q.stream_open_applications,
