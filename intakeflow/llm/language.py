@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intakeflow.operators.common import materialise
+from intakeflow.llm.selection import keep_rows, text_key
 
 UNDETERMINED = "und"
 # Symbols parsed side by side: rows of this many, so many rows at once.
@@ -133,10 +133,24 @@ def phrase_costs(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
     return counts * model.cost
 
 
-def sample_texts(labelled: DataFrame, documents: int = 64, total_bytes: int = 120_000,
+def even_cut(texts: list[bytes], total: int) -> list[bytes]:
+    """The texts' beginnings, of together at most ``total`` bytes: long ones are
+    cut to the same length, as late as the short ones leave room for."""
+    lengths, left = sorted(map(len, texts)), total
+    most = 0
+    for taken, length in enumerate(lengths):
+        most = left // (len(lengths) - taken)
+        if length > most:
+            break
+        left, most = left - length, length
+    return [text[:most] for text in texts]
+
+
+def sample_texts(labelled: DataFrame, documents: int = 64, language_bytes: int = 30_000,
                  seed: int = 11) -> dict[str, bytes]:
-    """Labelled text to learn from, bounded: up to ``documents`` rows of each
-    language, drawn by a seeded hash, and ``total_bytes`` over all languages.
+    """Labelled text to learn from, bounded for each language: up to ``documents``
+    rows, drawn by a seeded hash, and ``language_bytes`` of them (see
+    :func:`even_cut`).
 
     Reads ``doc_id``, ``text`` and ``lang``; rows with a null text or language
     are left out.
@@ -146,20 +160,21 @@ def sample_texts(labelled: DataFrame, documents: int = 64, total_bytes: int = 12
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(drawn))
               .where(F.col("place") <= documents).select("doc_id", "lang").distinct())
-    rows = known.join(F.broadcast(chosen), ["doc_id", "lang"]).collect()
+    # No text gives more than the language may hold, so no more leaves Spark.
+    rows = known.withColumn("text", F.left("text", F.lit(language_bytes))).join(
+        F.broadcast(chosen), ["doc_id", "lang"]).collect()
     found: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
+    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["text"])):
         found.setdefault(row["lang"], []).append(symbols(row["text"]).tobytes())
-    share = total_bytes // max(1, len(found))
-    return {lang: b" ".join(text[:share // 8] for text in texts)[:share]
-            for lang, texts in found.items()}
+    return {lang: b" ".join(even_cut(texts, language_bytes - len(texts))) for lang, texts in found.items()}
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of every row's whole text.
+    """Predict the language of every row's whole text.  ``text_key`` tells rows
+    apart that share a doc_id.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns
-    ``doc_id``, ``lang_pred`` and ``score``: by how much of the runner-up's cost
+    ``doc_id``, ``text_key``, ``lang_pred`` and ``score``: by how much of the runner-up's cost
     the winner is cheaper (1 when only one language is known).  Ties go to the
     first name.  A null text, a text without a letter, and every text when the
     model knows no language give ``und`` with score 0.
@@ -182,18 +197,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                   if len(model.languages) > 1 else 1.0)
                 for i, winner in zip(places, best):
                     names[i] = model.languages[winner]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(names), pa.array(scores)],
+                ["doc_id", "text_key", "lang_pred", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_key())
+    return rows.mapInArrow(run, "doc_id long, text_key long, lang_pred string, score double")
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel,
                    languages: list[str] | None = None) -> DataFrame:
     """``docs`` whose text is in one of ``languages`` (default: any that the
-    model knows).  All columns stay; rows with a null doc_id stay."""
-    wanted = F.col("lang_pred").isin(*(languages or model.languages))
-    dropped = materialise(identify(docs, model).where(~wanted)
-                          .select(F.col("doc_id").alias("__dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["__dropped_id"], "left_anti")
+    model knows), with all columns.  A model that knows no language keeps
+    everything."""
+    if not model.languages:
+        return docs
+    found = identify(docs, model)
+    return keep_rows(docs, found.withColumn("kept", F.col("lang_pred").isin(*(languages or model.languages))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from uuid import uuid4
@@ -14,6 +15,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from intakeflow.session import scratch_path
 
@@ -24,6 +26,10 @@ ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.
                    ("offset", pa.int64())])
 # How a byte-level vocabulary with contractions splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The fast encoder gives up on longer runs of white space; texts with such a run
+# take the slower one, which gives the same ids.
+BLANK_RUN = 100_000
+LONG_BLANKS = re.compile(rf"\s{{{BLANK_RUN}}}")
 # Output is handed to Spark after about so many token ids.
 FLUSH_TOKENS = 1 << 20
 # Pieces of open sequences that one task of the next round takes over.
@@ -138,13 +144,21 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
     ranks, added = vocabulary(tokenizer_file)
     folder = scratch_path(spark, f"packed-{uuid4().hex}")
 
+    with open(tokenizer_file, encoding="utf-8") as file:
+        plain = file.read()
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
                                      special_tokens=added)
+
+        def encode(text: str) -> list[int]:
+            if len(text) > BLANK_RUN and LONG_BLANKS.search(text):
+                return Tokenizer.from_str(plain).encode(text, add_special_tokens=False).ids
+            return encoding.encode(text, allowed_special="all")
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id],
-                               "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 start = 0
                 for length in cut(len(ids), capacity):
                     yield doc_id, start, length, len(ids), ids[start:start + length].tobytes()

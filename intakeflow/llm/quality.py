@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from intakeflow.llm.selection import keep_rows, text_key
 from intakeflow.operators.common import materialise, sequential_ids
 
 # Hashed n-grams are counted in so many buckets.
@@ -17,6 +18,8 @@ BUCKETS = 1 << 14
 GROUP_BYTES = 1 << 21
 # Occurrences that are added to each bucket's count.
 PRIOR = 20.0
+# The least log weight of text that counts as good.
+FLOOR = -5.0
 # A byte's kind: 0 white space, 1 part of a word, 2 punctuation or symbol.
 KIND = np.full(256, 2, np.uint8)
 KIND[[*range(0x09, 0x0E), 0x20]] = 0
@@ -81,8 +84,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, seed: int =
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], target[seen])],
                                          ["bucket", "raw", "target"])
 
-    marked = docs.join(F.broadcast(good), docs["doc_id"] == good["good_id"], "left").select(
-        F.col("good_id").isNotNull(), docs["text"].cast("binary"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    marked = texts.join(F.broadcast(good), texts["doc_id"] == good["good_id"], "left").select(
+        F.col("good_id").isNotNull(), "text")
     counts = np.zeros((2, BUCKETS))
     for row in (marked.mapInArrow(count, "bucket long, raw long, target long")
                 .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()):
@@ -94,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 20_000, seed: int =
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, evidence: int = 50) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every row.
+    """``doc_id``, ``text_key`` and ``log_weight`` of every row.
 
     A text's weight is its mean log ratio over all n-grams, counted
     ``evidence`` times, so that long and short texts compare.  It is null for
@@ -111,15 +115,27 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, evidence: int = 50) -> Data
                 weights.append(np.where(grams, evidence * total / np.maximum(grams, 1), np.nan))
             values = np.concatenate(weights or [np.empty(0)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(values, pa.float64(), from_pandas=True)],
-                ["doc_id", "log_weight"])
+                [batch.column(0), batch.column(2), pa.array(values, pa.float64(), from_pandas=True)],
+                ["doc_id", "text_key", "log_weight"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, "doc_id long, log_weight double")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_key())
+    return rows.mapInArrow(run, "doc_id long, text_key long, log_weight double")
+
+
+def _drawn(docs: DataFrame, labels: DataFrame, size: int | None, floor: float, seed: int) -> DataFrame:
+    """:func:`resample`, with the key of each text."""
+    weighted = materialise(log_weights(docs, fit(docs, labels)))
+    if size is None:
+        size = weighted.where(F.col("log_weight") >= floor).count()
+    uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5))
+               / F.lit(float(1 << 53)))
+    drawn = weighted.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+    ranked = sequential_ids(drawn, [F.col("draw").desc_nulls_last(), F.col("doc_id")], "place")
+    return ranked.withColumn("sampled", F.col("log_weight").isNotNull() & (F.col("place") <= size))
 
 
 def resample(docs: DataFrame, labels: DataFrame, size: int | None = None,
-             floor: float = -5.0, seed: int = 7) -> DataFrame:
+             floor: float = FLOOR, seed: int = 7) -> DataFrame:
     """Draw documents without replacement, in proportion to how much more
     likely good text is to hold them than all text.
 
@@ -132,20 +148,11 @@ def resample(docs: DataFrame, labels: DataFrame, size: int | None = None,
     are not sampled.  Ties go to the smaller doc_id.  An empty table gives an
     empty table.
     """
-    weighted = materialise(log_weights(docs, fit(docs, labels)))
-    if size is None:
-        size = weighted.where(F.col("log_weight") >= floor).count()
-    uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5))
-               / F.lit(float(1 << 53)))
-    drawn = weighted.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
-    ranked = sequential_ids(drawn, [F.col("draw").desc_nulls_last(), F.col("doc_id")], "place")
-    return ranked.select("doc_id", "log_weight",
-                         (F.col("log_weight").isNotNull() & (F.col("place") <= size)).alias("sampled"))
+    return _drawn(docs, labels, size, floor, seed).select("doc_id", "log_weight", "sampled")
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that :func:`resample` leaves out.  All
-    columns stay; rows with a null doc_id stay."""
-    dropped = materialise(resample(docs, labels).where("not sampled")
-                          .select(F.col("doc_id").alias("__dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["__dropped_id"], "left_anti")
+def keep_good(docs: DataFrame, labels: DataFrame, floor: float = FLOOR, seed: int = 7) -> DataFrame:
+    """``docs`` without the rows that :func:`resample` leaves out, with all
+    columns."""
+    drawn = _drawn(docs, labels, None, floor, seed)
+    return keep_rows(docs, drawn.withColumnRenamed("sampled", "kept"))

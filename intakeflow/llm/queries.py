@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.llm import (chat, embedding_dedup, exact_dedup, language, line_dedup, nearest, packing,
                             pieces, quality, resampling, simhash, structure, warc)
+from intakeflow.operators.common import materialise
 from intakeflow.session import scratch_path
 from intakeflow.sources import table_path
 
@@ -101,10 +102,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     def page(column: str) -> Column:
         return F.regexp_extract(column, r"(-?\d+)>$", 1).cast("long")
 
-    payloads = records.select(
+    # Digests are stored once, so that the archives are not parsed for each use.
+    payloads = materialise(records.select(
         page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        warc.base32_sha1(F.col("payload")).alias("payload_digest"))
+        warc.base32_sha1(F.col("payload")).alias("payload_digest")))
     held = payloads.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = payloads.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")

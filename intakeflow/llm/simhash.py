@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.llm.components import connected_components
+from intakeflow.llm.selection import keep_rows, text_key
 from intakeflow.operators.common import materialise
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -41,17 +42,19 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (bigint holding the 64 bits) of every row."""
+    """``doc_id``, ``text_key`` and ``fingerprint`` (bigint holding the 64 bits) of
+    every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter((fingerprint(x.as_py(), shingle_words) for x in batch.column(1)),
                                  np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(values.view(np.int64))],
+                ["doc_id", "text_key", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_key())
+    return rows.mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
 def block_masks(max_distance: int, extra_blocks: int = 3) -> list[int]:
@@ -138,6 +141,26 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's ``doc_id``, ``text_key`` and ``fingerprint``, and the ``first`` row
+    of its group: that with the smallest doc_id, then text."""
+    marked = materialise(fingerprints(docs, shingle_words))
+    # Of rows without an id one comes first only where no row has an id.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    distinct = marked.groupBy("fingerprint").agg(first)
+    joined = materialise(connected_components(
+        close_fingerprints(distinct.select("fingerprint"), max_distance)))
+    members = joined.unionByName(joined.select(F.col("component").alias("node"),
+                                               "component").distinct())
+    # Only fingerprints that are linked to another one go through these joins.
+    linked = members.join(distinct, members["node"] == distinct["fingerprint"])
+    named = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    groups = members.join(named, "component").select(F.col("node").alias("fingerprint"), "group_first")
+    labels = distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("group_first", "first").alias("first"))
+    return marked.join(labels, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4,
                           max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints differ in few bits, also in steps.
@@ -149,28 +172,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4,
     null doc_id belong to a group but never name it (``component_id`` is null
     when no row of the group has an id).  An empty table gives an empty table.
     """
-    marked = materialise(fingerprints(docs, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    joined = materialise(connected_components(
-        close_fingerprints(distinct.select("fingerprint"), max_distance)))
-    members = joined.unionByName(joined.select(F.col("component").alias("node"),
-                                               "component").distinct())
-    # Only fingerprints that are linked to another one go through these joins.
-    linked = members.join(distinct, members["node"] == distinct["fingerprint"])
-    named = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    groups = members.join(named, "component").select(F.col("node").alias("fingerprint"), "group_id")
-    labels = distinct.join(groups, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return marked.join(labels, "fingerprint").select(
+    return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        "component_id")
+        F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4,
                          max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the
-    smallest doc_id.  All columns stay; rows with a null doc_id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    dropped = materialise(groups.where("doc_id <> component_id")
-                          .select(F.col("doc_id").alias("__dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["__dropped_id"], "left_anti")
+    """``docs`` with one row of each near-duplicate group, that with the smallest
+    doc_id, and all columns."""
+    grouped = _grouped(docs, shingle_words, max_distance)
+    is_first = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                & F.col("text_key").eqNullSafe(F.col("first.text_key")))
+    return keep_rows(docs, grouped.select("doc_id", "text_key", is_first.alias("kept")), one_of_each=True)

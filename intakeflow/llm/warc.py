@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import gzip
+import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from intakeflow.operators.common import materialise
 
 RECORD = "\r\n\r\n"
 CRLF = "\r\n"
+CHUNK_LENGTH = re.compile(rb"[0-9A-Fa-f]+")
 FIELDS = {"warc-record-id": "record_id", "warc-type": "record_type",
           "warc-target-uri": "url", "warc-segment-origin-id": "origin_id",
           "warc-segment-number": "segment", "warc-segment-total-length": "total_length",
@@ -47,7 +49,7 @@ def _chunked(payload: Column, size: int) -> Column:
     return F.concat(F.array_join(chunks, ""), F.lit(f"0{CRLF}{CRLF}"))
 
 
-def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
+def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 15,
                    chunk_bytes: int = 1 << 14, file_bytes: int = 1 << 23) -> None:
     """Write one record for each page to WARC files in a new folder.
 
@@ -120,33 +122,50 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 20,
      .write.option("lineSep", RECORD).text(path, compression="gzip"))
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def decompressed(data: bytes) -> bytes:
+    """The content of all gzip members, as far as the last one goes."""
+    parts = []
+    while data[:2] == b"\x1f\x8b":
+        member = zlib.decompressobj(wbits=31)
+        parts.append(member.decompress(data))
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """Header fields (names in lower case) and block of each record of a file.
 
-    Compressed files may hold one gzip member for each record.
+    Compressed files may hold one gzip member for each record.  The block is
+    None when the file ends before it does; a header that is cut off is left out.
     """
     if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+        data = decompressed(data)
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
+        end = data.find(b"\r\n\r\n", at)
+        if end < 0:
+            return
         lines = data[at:end].decode("utf-8", "replace").split(CRLF)[1:]
         fields = {name.strip().lower(): value.strip()
                   for name, _, value in (line.partition(":") for line in lines)}
         start = end + 4
         at = start + int(fields.get("content-length", 0))
-        yield fields, data[start:at]
+        yield fields, data[start:at] if at <= len(data) else None
 
 
-def http_payload(block: bytes) -> bytes:
-    """Body of an HTTP message, without chunked transfer framing."""
+def http_payload(block: bytes) -> bytes | None:
+    """Body of an HTTP message, without chunked transfer framing; None when that
+    is broken."""
     header, _, body = block.partition(b"\r\n\r\n")
     if b"transfer-encoding: chunked" not in header.lower():
         return body
     parts, at = [], 0
     while True:
-        end = body.index(b"\r\n", at)
-        size = int(body[at:end].partition(b";")[0], 16)
+        end = body.find(b"\r\n", at)
+        length = body[at:max(end, at)].partition(b";")[0].strip()
+        if not CHUNK_LENGTH.fullmatch(length):
+            return None
+        size = int(length, 16)
         if not size:
             return b"".join(parts)
         parts.append(body[end + 2:end + 2 + size])
@@ -165,7 +184,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 rows, held = [], 0
                 for fields, block in parse_records(content.as_py()):
                     rows.append((*(fields.get(name) for name in FIELDS), block))
-                    held += len(block)
+                    held += len(block or b"")
                     if held > 1 << 23:
                         yield _record_batch(rows)
                         rows, held = [], 0
@@ -187,8 +206,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_id``, ``record_type``, ``url``, ``refers_to``, ``payload``
     and ``complete``.  Records that continue another are put together by the
     origin's identifier in order of their segment numbers; ``complete`` is
-    false, and the payload null, when a number is missing or the lengths do not
-    add up to the stated total.  A revisit's payload is empty: the record that
+    false, and the payload null, when a number is missing, the lengths do not add
+    up to the stated total, or a record or its framing is cut off.  Empty archives
+    give an empty table.  A revisit's payload is empty: the record that
     it refers to holds it.
     """
     records = read_records(spark, path)
@@ -208,14 +228,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.array_join(F.transform(parts, lambda part: part["block"].cast("string")), "")
         .cast("binary").alias("block"), F.coalesce(complete, F.lit(False)).alias("complete"))
     whole = records.where("segment is null").select(
-        "record_id", "record_type", "url", "refers_to", "block", F.lit(True).alias("complete"))
+        "record_id", "record_type", "url", "refers_to", "block", F.col("block").isNotNull().alias("complete"))
 
     def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payload = [http_payload(block.as_py()) if kind != "revisit" and good else b"" if good else None
                        for kind, block, good in zip(batch.column(1).to_pylist(), batch.column(4),
                                                     batch.column(5).to_pylist())]
-            columns = [*batch.columns[:4], pa.array(payload, pa.binary()), batch.column(5)]
+            columns = [*batch.columns[:4], pa.array(payload, pa.binary()), pa.array([x is not None for x in payload], pa.bool_())]
             yield pa.RecordBatch.from_arrays(
                 columns, ["record_id", "record_type", "url", "refers_to", "payload", "complete"])
 

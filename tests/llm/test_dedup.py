@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -13,6 +14,7 @@ BASE = " ".join(f"word{i}" for i in range(400))
 TEXTS = [BASE, BASE.upper(), BASE.replace("word7 ", "other "), BASE + " end", None, "", " \n\t ", "one",
          "one two", "One  TWO", "a b c d e", "lone text of its own with some words", BASE,
          "x" * 50_000, "É é " * 300]
+VOCABULARY = [f"v{i}" for i in range(500)]
 SCHEMA = "doc_id long, text string, fingerprint string, keep_id string, text_key int"
 
 
@@ -87,13 +89,57 @@ def test_only_overfull_buckets_split():
     assert bucket.tolist() == [0, 1, 2, 2, 4, 4, 4, 4]
 
 
-def test_dropping_keeps_all_columns_and_rows_without_id(docs):
+def test_dropping_leaves_one_row_of_each_group(docs):
     left = exact_dedup.drop_exact_duplicates(docs)
     assert left.columns == docs.columns
-    ids = [r["doc_id"] for r in left.collect()]
-    assert None in ids and 12 in ids and 0 not in ids
+    rows = [(r["doc_id"], r["text"] or "") for r in left.collect()]
+    assert sorted(text for _, text in rows) == sorted({text or "" for text in TEXTS})
+    assert (12, BASE) in rows
     near = [r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()]
-    assert None in near and 0 in near and not {1, 12} & set(near)
+    assert 0 in near and not {None, 1, 12} & set(near) and len(near) == len(set(near))
+
+
+def test_rows_are_dropped_not_ids(spark):
+    """An id may stand on two texts, be missing, or repeat with its text."""
+    rows = [(1, "copied text here"), (1, "a text of its own"), (2, "copied text here"), (None, "no id at all"),
+            (None, "no id at all"), (3, "stored two times"), (3, "stored two times"), (None, "copied text here")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, kept string")
+
+    def left(table):
+        return sorted((str(r["doc_id"]), r["text"]) for r in table.collect())
+
+    others = [("1", "a text of its own"), ("3", "stored two times"), ("None", "no id at all")]
+    assert left(exact_dedup.drop_exact_duplicates(docs)) == sorted([("2", "copied text here"), *others])
+    assert left(simhash.drop_near_duplicates(docs)) == sorted([("1", "copied text here"), *others])
+
+
+def test_equal_keys_are_told_apart_by_bytes():
+    columns = [[0] * 4 + [1], [7] * 4 + [7], [b"x", b"y", b"x", b"y", b"x"], [1, 5, 3, None, 4], [1, 1, 2, 1, 1]]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    batch = pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), list("abcde"))
+    found = [row for part in exact_dedup.chained(iter([batch[:2], batch[2:]])) for row in part.to_pylist()]
+    assert [(r["bucket"], r["chain"], r["keep_id"], r["group_size"]) for r in found] == [
+        (0, 1, 3, 3), (0, 2, 5, 2), (1, 1, 4, 1)]
+
+
+def test_removed_words_equal_comparing_all_passages(spark):
+    """Documents of made-up words that share passages; each passage of each document
+    is looked up among those of all others."""
+    rng = np.random.default_rng(8)
+    shared = [" ".join(rng.choice(VOCABULARY, 70)) + ".\n" for _ in range(6)]
+    texts = ["".join(rng.choice([*shared, " ".join(rng.choice(VOCABULARY, 30)) + ".\n"], 5)) for _ in range(40)]
+    first, words = {}, [[] for _ in texts]
+    for i, text in enumerate(texts):
+        _, *columns = line_dedup.passages([text.encode()])
+        for start, stop, h1, h2 in sorted(zip(*(column.tolist() for column in columns))):
+            origin, _, end = first.setdefault((h1, h2), (i, start, stop))
+            if (origin, end) != (i, stop):
+                words[i] += range(max(start, end) if origin == i else start, stop)
+    found = {r["doc_id"]: r["text"].split() for r in line_dedup.remove_repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)).collect()}
+    assert sum(map(len, words)) > 1000
+    for i, text in enumerate(texts):
+        assert found[i] == [word for at, word in enumerate(text.split()) if at not in set(words[i])]
 
 
 def test_repeated_passages(spark):

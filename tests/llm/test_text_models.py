@@ -1,6 +1,7 @@
 """Quality, language, segmentation, packing, chat, archives and neighbours."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -91,6 +92,33 @@ def test_packing_places_every_token_once(docs):
     assert len(sequences) * 256 - tokens < 0.05 * tokens + 256
 
 
+def test_long_runs_of_blanks_give_the_same_ids(spark):
+    path = tokenizer("byte_bpe_50k.json")
+    texts = ["a" + " " * 150_001 + "b\n", "\n" * 120_000]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    for i, text in enumerate(texts):
+        pieces_of = sorted((r["start"], r["ids"]) for r in rows if r["doc_id"] == i)
+        ids = np.frombuffer(b"".join(part for _, part in pieces_of), "<u4").tolist()
+        assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_without_labelled_languages_everything_stays(spark):
+    docs = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
+    assert language.keep_languages(docs, language.train({})).count() == 2
+
+
+def test_texts_without_letters_go_alone(spark):
+    docs = spark.createDataFrame([(1, "some text"), (1, "12 %"), (None, "!"), (None, "more text")],
+                                 "doc_id long, text string")
+    left = language.keep_languages(docs, language.train({"x": b"some text or other"}))
+    assert sorted(r["text"] for r in left.collect()) == ["more text", "some text"]
+
+
+def test_long_training_texts_make_room_for_others():
+    assert [len(t) for t in language.even_cut([b"a" * 90, b"b" * 5, b"c" * 50], 65)] == [30, 5, 30]
+    assert language.even_cut([b"ab", b"c"], 10) == [b"ab", b"c"]
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(5)
     sounds = {"aa": ["ka", "to", "mi", "re"], "bb": ["ka", "sch", "ung", "ei"], "cc": ["éa", "oux", "que", "re"]}
@@ -124,7 +152,7 @@ def test_quality_keeps_good_and_drops_junk(spark):
     rng = random.Random(6)
     good = [prose(rng, ["ba", "no", "ti", "re"], 80) for _ in range(200)]
     texts = good + [text.replace(" ", "%%% ") for text in good[:40]] + [None, "", " "]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("draw", F.lit(1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns({"draw": F.lit(1), "good_id": F.lit(2)})
     labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 240, 2)] + [(None, 1)],
                                    "doc_id long, quality int")
     rows = quality.resample(docs, labels).collect()
@@ -167,6 +195,43 @@ def test_archives_restore_payloads(spark, tmp_path):
             assert r["refers_to"] == f"<urn:page:{origin}>"
 
 
+def test_cut_off_archives(spark, tmp_path):
+    """Whatever is whole is read; what is cut off is marked."""
+    pages = spark.createDataFrame([(i, "u", f"<p>{i}</p>" * 50) for i in range(4)], "page_id long, url string, html string")
+    path = str(tmp_path / "archives")
+    warc.write_archives(pages.coalesce(1), path)
+    content = b"".join(warc.decompressed(r["content"]) for r in spark.read.format("binaryFile").load(path).collect())
+    cut = tmp_path / "cut"
+    cut.mkdir()
+    last = content.rindex(b"WARC/1.1")
+    for name, end in (("header", last + 30), ("block", len(content) - 200)):
+        (cut / name).write_bytes(content[:end])
+    (cut / "member.gz").write_bytes(gzip.compress(content)[:-9])
+    for name, whole, broken in (("header", 3, 0), ("block", 3, 1)):
+        rows = warc.read_archives(spark, str(cut / name)).collect()
+        assert [r["complete"] for r in rows].count(True) == whole and len(rows) == whole + broken
+        assert all((r["payload"] is None) != r["complete"] for r in rows)
+    assert warc.read_archives(spark, str(cut / "member.gz")).where("complete").count() >= 3
+    assert warc.http_payload(b"Transfer-Encoding: chunked\r\n\r\nzz\r\n") is None
+
+
+def test_neighbours_with_unsearched_lists(spark):
+    """Made-up clusters: a quarter of the lists holds nearly all neighbours."""
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((40, 16))
+    vectors = (centres[rng.integers(0, 40, 4000)] + rng.standard_normal((4000, 16)) * 0.3).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    settings = nearest.Settings(probed=0.25, fewest_probed=2)
+    found = {}
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") % 50 == 0, settings=settings).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for query in range(0, 4000, 50):
+        scores = nearest.cosines(vectors[query], vectors)
+        hits += len(found[query] & {i for i in np.argsort(-scores)[:6].tolist() if i != query})
+    assert hits >= 0.9 * 5 * 80
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((600, 16)).astype(np.float32)
