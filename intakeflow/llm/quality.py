@@ -18,8 +18,8 @@ BUCKETS = 1 << 14
 GROUP_BYTES = 1 << 21
 # Occurrences that are added to each bucket's count.
 PRIOR = 20.0
-# The least log weight of text that counts as good.
-FLOOR = -5.0
+# The least log weight of text that counts as good, chosen on held-out labels.
+FLOOR = -2.5
 # A byte's kind: 0 white space, 1 part of a word, 2 punctuation or symbol.
 KIND = np.full(256, 2, np.uint8)
 KIND[[*range(0x09, 0x0E), 0x20]] = 0
