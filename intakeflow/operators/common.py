@@ -32,8 +32,8 @@ def distinct_count(*cols: str) -> Column:
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row.
 
-    The one-row side is broadcast through an equi-join on a constant key, so
-    the large side is neither shuffled nor paired with more than one row.
+    The one-row side is broadcast, so the large side is neither shuffled nor
+    paired with more than one row.
     """
     key = "__one_row_key"
     return (df.withColumn(key, F.lit(0))

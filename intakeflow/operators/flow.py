@@ -77,8 +77,8 @@ def status_transitions(flow: DataFrame, by=(), hot: HotKeyRule = DEFAULT_HOT_KEY
             .agg(F.count(F.lit(1)).alias("transition_count")))
 
 
-def month_start_weeks(flow: DataFrame) -> DataFrame:
-    return flow.groupBy("academic_month").agg(F.min("academic_week").alias("first_week"))
+def month_start_weeks(flow: DataFrame, by=()) -> DataFrame:
+    return flow.groupBy(*by, "academic_month").agg(F.min("academic_week").alias("first_week"))
 
 
 def _entry_counts(entries: DataFrame, by) -> DataFrame:

@@ -11,7 +11,7 @@ per event, per application (three-valued flag, nulls ignored), per student.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions import calendar as cal
@@ -63,12 +63,14 @@ def conversion_by_pattern(apps: DataFrame, by=()) -> DataFrame:
     )
 
 
-def _per_student_year(apps: DataFrame) -> DataFrame:
+def _per_student_year(apps: DataFrame, by=()) -> DataFrame:
     """One row per (schooljaar, bsnhash) with its application count and
     whether any application enrolled.  Applications are partitioned on the
-    student-year key already, so this adds no exchange."""
-    return apps.groupBy("schooljaar", "bsnhash").agg(
-        F.max("applications_total_number").alias("applications_total_number"),
+    student-year key already, so this adds no exchange.  With ``by`` only the
+    applications within a group (an institution, say) count."""
+    number = F.count(F.lit(1)) if by else F.max("applications_total_number")
+    return apps.groupBy(*by, "schooljaar", "bsnhash").agg(
+        number.alias("applications_total_number"),
         F.bool_or(F.coalesce(F.col("is_enrolled"), F.lit(False))).alias("converted"))
 
 
@@ -85,11 +87,11 @@ def application_count_distribution(apps: DataFrame, max_count: int = 10) -> Data
             .where(F.col("applications_total_number") <= max_count))
 
 
-def conversion_by_count(apps: DataFrame, max_count: int = 10) -> DataFrame:
+def conversion_by_count(apps: DataFrame, max_count: int = 10, by=()) -> DataFrame:
     """Student- and application-level conversion per number of applications."""
-    return (_per_student_year(apps)
+    return (_per_student_year(apps, by)
             .where(F.col("applications_total_number") <= max_count)
-            .groupBy("schooljaar", "applications_total_number")
+            .groupBy(*by, "schooljaar", "applications_total_number")
             .agg(F.count(F.lit(1)).alias("students"),
                  F.count_if("converted").alias("converted_students"))
             .withColumns({
@@ -247,9 +249,10 @@ def applications_per_student(events: DataFrame, institutions: DataFrame) -> Data
             .orderBy(F.desc("ratio"), F.asc("school")))
 
 
-def select_institutions(spark: SparkSession, directory: DataFrame, codes) -> DataFrame:
-    """Directory rows for the requested codes, and the codes that are absent."""
-    wanted = spark.createDataFrame([(c,) for c in dict.fromkeys(codes)], "brin_code string")
+def select_institutions(directory: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Directory rows for the codes in ``wanted`` (``brin_code``), and the codes that
+    are absent.  Repeated codes count once."""
+    wanted = wanted.where("brin_code is not null").distinct()
     found = directory.join(wanted, "brin_code", "left_semi").withColumn("found", F.lit(True))
     missing = (wanted.join(directory, "brin_code", "left_anti")
                .withColumns({"school_name": F.lit(None).cast("string"), "found": F.lit(False)}))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intakeflow.operators.common import attach_one_row, has_rows, sequential_ids
+from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, attach_one_row, has_rows,
+                                         join_null_safe, sequential_ids, split_hot)
 
 
 def sample_students(events: DataFrame, years=(2023, 2024), step: int = 100) -> DataFrame:
@@ -32,7 +33,8 @@ def sample_students(events: DataFrame, years=(2023, 2024), step: int = 100) -> D
 STEPS = [n for n in range(1001, 2000, 2) if all(n % d for d in range(3, 45, 2))]
 
 
-def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42) -> DataFrame:
+def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42,
+                       hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
     """Replace each id's distinct combinations of ``group_vars`` by
     combinations drawn from the whole table, without repeats within an id.
 
@@ -55,15 +57,18 @@ def shuffle_attributes(df: DataFrame, id_col: str, group_vars, seed: int = 42) -
     m = numbered.agg(F.count(F.lit(1)).alias("_m"))
     own = df.select(id_col, *group_vars).distinct()
     # A real id holds a handful of combinations, so a window per id is
-    # small.  Rows without an id form one group that may hold most of the
-    # combinations; it is numbered by distributed numbering instead.
+    # small.  Rows without an id, and those of a placeholder id, form a group that
+    # may hold most of the combinations; such groups are numbered together by
+    # distributed numbering instead, each from its own first number.
     draw_order = [F.xxhash64(F.lit(seed), combo).asc()] + [F.col(c).asc() for c in group_vars]
     per_id = Window.partitionBy(id_col).orderBy(*draw_order)
-    unknown = own.where(F.col(id_col).isNull())
-    own = (own.where(F.col(id_col).isNotNull())
-           .withColumn("_j", F.row_number().over(per_id) - 1))
-    if has_rows(unknown):
-        own = own.unionByName(sequential_ids(unknown, draw_order, "_j", start=0))
+    ordinary, large = split_hot(own, [id_col], hot)
+    own = ordinary.withColumn("_j", F.row_number().over(per_id) - 1)
+    if has_rows(large):
+        numbered_ids = sequential_ids(large, [F.col(id_col).asc_nulls_first(), *draw_order], "_n")
+        first = numbered_ids.groupBy(id_col).agg(F.min("_n").alias("_first"))
+        own = own.unionByName(join_null_safe(numbered_ids, first, [id_col]).withColumn(
+            "_j", F.col("_n") - F.col("_first")).drop("_n", "_first"))
     steps = F.filter(F.array(*map(F.lit, STEPS)), lambda p: F.col("_m") % p != 0)
     pick = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col)), F.size(steps)).cast("int")
     first = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.col("_m"))

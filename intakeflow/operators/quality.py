@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from intakeflow.functions.postcode import valid_postcode
 from intakeflow.operators.enrich import (SCHOOL_YEAR_SQL_CTE, SIMPLE_SCHOOL_YEAR_SQL_CTE,
                                          VALID_POSTCODE_SQL)
-from intakeflow.operators.common import (attach_one_row, combine_one_row, join_null_safe, pct,
-                                         rounded)
+from intakeflow.operators.common import (attach_one_row, combine_one_row, join_null_safe, materialise,
+                                         pct, rounded)
 from intakeflow.schema import require_columns
 
 PROFILE_COLUMNS = ["version", "createdby", "lastmodifiedby", "caketenid", "schooljaar",
@@ -86,14 +86,20 @@ def quality_score(events: DataFrame, by=()) -> DataFrame:
     With ``by`` (for example the institution) there is one row per group.
     """
     by = list(by)
-    pq = (postcode_quality(events, "schooljaar", by).groupBy(*by)
+    return _score(postcode_quality(events, "schooljaar", by), missing_values(events, by),
+                  school_year_changes(events, by), by)
+
+
+def _score(postcodes: DataFrame, missing: DataFrame, changes: DataFrame, by: list) -> DataFrame:
+    """The score from the three tables that it summarises."""
+    pq = (postcodes.groupBy(*by)
           .agg((100 - F.avg("pct_invalid")).alias("postcode_quality"),
                F.sum("invalid").alias("invalid_postcodes")))
-    mv = (missing_values(events, by).groupBy(*by)
+    mv = (missing.groupBy(*by)
           .agg((100 - F.avg("pct_missing")).alias("completeness"),
                F.sum(F.when(F.col("field").isin("postcodecijfers", "schooljaar"),
                             F.col("missing")).otherwise(0)).alias("missing_key_values")))
-    sc = (school_year_changes(events, by).groupBy(*by)
+    sc = (changes.groupBy(*by)
           .agg((100 - F.avg("pct_changed")).alias("schooljaar_consistency"),
                F.sum("changed").alias("changed_years")))
     if by:
@@ -114,11 +120,46 @@ def quality_score(events: DataFrame, by=()) -> DataFrame:
         F.col("missing_key_values").cast("long").alias("missing_key_values"))
 
 
+def quality_tables(events: DataFrame, by, simple: str = "schooljaar_eenvoudig") -> dict[str, DataFrame]:
+    """The quality tables of every group in ``by``, from one count of the events.
+
+    Rows are counted once by group, registered year and both repaired years
+    (``simple`` names the shorter repair's): a small table, from which the others
+    are summed up.  The school-year tables use the shorter repair.
+    """
+    by = list(by)
+    fields = ["postcodecijfers", "schooljaar", "opleidingcode", "createdat"]
+    no_year = F.coalesce(F.col("schooljaar") == 0, F.lit(True))
+    cells = materialise(
+        events.groupBy(*by, "schooljaar", "schooljaar_afgeleid", simple)
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(valid_postcode(F.col("postcodecijfers"))).alias("valid"),
+             *[F.count_if(no_year if f == "schooljaar" else F.col(f).isNull()).alias(f"no_{f}") for f in fields]))
+    postcodes = (cells.groupBy(*by, "schooljaar").agg(F.sum("rows").alias("total"), F.sum("valid").alias("valid"))
+                 .withColumn("invalid", F.col("total") - F.col("valid"))
+                 .withColumn("pct_invalid", rounded(pct(F.col("invalid"), F.col("total")), 2)))
+    missing = (cells.groupBy(*by).agg(F.sum("rows").alias("_rows"), *[F.sum(f"no_{f}").alias(f) for f in fields])
+               .unpivot([*by, "_rows"], fields, "field", "missing")
+               .withColumn("pct_missing", rounded(pct(F.col("missing"), F.col("_rows")), 2)).drop("_rows"))
+    changed = F.coalesce(F.col("schooljaar") != F.col("schooljaar_afgeleid"), F.lit(False))
+    changes = (cells.groupBy(*by, "schooljaar_afgeleid")
+               .agg(F.sum("rows").alias("rows"), F.sum(F.when(changed, F.col("rows")).otherwise(0)).alias("changed"))
+               .withColumn("pct_changed", pct(F.col("changed"), F.col("rows"))))
+    years = cells.groupBy(*by, "schooljaar", F.col(simple).alias("schooljaar_afgeleid")).agg(
+        F.sum("rows").alias("rows"))
+    shares = _shares(years, by)
+    return {"quality": _score(postcodes, missing, changes, by), "postcode_quality": postcodes,
+            "missing_values": missing, "school_year_shares": shares,
+            "school_year_agreement": school_year_agreement(shares, by)}
+
+
 def school_year_shares(events: DataFrame, derived: str = "schooljaar_afgeleid") -> DataFrame:
     """Each (registered, derived) cell as a share of both margins."""
-    cells = school_year_crosstab(events, derived)
-    reg = Window.partitionBy("schooljaar")
-    der = Window.partitionBy("schooljaar_afgeleid")
+    return _shares(school_year_crosstab(events, derived), [])
+
+
+def _shares(cells: DataFrame, by: list) -> DataFrame:
+    reg = Window.partitionBy(*by, "schooljaar")
+    der = Window.partitionBy(*by, "schooljaar_afgeleid")
     def na(c):
         return F.coalesce(F.col(c).cast("string"), F.lit("NA"))
 
@@ -129,13 +170,13 @@ def school_year_shares(events: DataFrame, derived: str = "schooljaar_afgeleid")
     })
 
 
-def school_year_agreement(cells: DataFrame) -> DataFrame:
+def school_year_agreement(cells: DataFrame, by=()) -> DataFrame:
     """How many cells have equal registered and derived years."""
     differ = F.coalesce(F.col("schooljaar") != F.col("schooljaar_afgeleid"), F.lit(True))
-    return (cells.agg(F.count(F.lit(1)).alias("cells"), F.count_if(differ).alias("differing"))
+    return (cells.groupBy(*by).agg(F.count(F.lit(1)).alias("cells"), F.count_if(differ).alias("differing"))
             .withColumn("matching", F.col("cells") - F.col("differing"))
             .withColumn("pct_match", rounded(pct(F.col("matching"), F.col("cells")), 1))
-            .select("cells", "differing", "matching", "pct_match"))
+            .select(*by, "cells", "differing", "matching", "pct_match"))
 
 
 def unparsed_dates(events: DataFrame) -> DataFrame:

@@ -164,19 +164,15 @@ def applications_per_student(spark, data_dir):
 
 
 def select_institutions(spark, data_dir, codes=None):
-    """Directory rows for requested codes.  Without a list, the request is
-    every code seen in the event log (so unknown and mis-cased codes show up
-    as not found)."""
-    directory = funnel.institution_directory(_institutions(spark, data_dir))
-    if codes is None:
-        wanted = _events(spark, data_dir).select(F.col(INSTITUTION).alias("brin_code")) \
-            .where(F.col("brin_code").isNotNull()).distinct()
-        found = directory.join(wanted, "brin_code", "left_semi").withColumn("found", F.lit(True))
-        missing = (wanted.join(directory, "brin_code", "left_anti")
-                   .withColumns({"school_name": F.lit(None).cast("string"),
-                                 "found": F.lit(False)}))
-        return found.unionByName(missing).select("brin_code", "school_name", "found")
-    return funnel.select_institutions(spark, directory, codes)
+    """Directory rows for requested codes; without a list, for every code in the
+    institutions table (codes without a usable name are reported as not found)."""
+    institutions = _institutions(spark, data_dir)
+    directory = funnel.institution_directory(institutions)
+    if codes is not None:
+        wanted = spark.createDataFrame([(c,) for c in codes], "brin_code string")
+    else:
+        wanted = institutions.select(F.col("BRIN").alias("brin_code"))
+    return funnel.select_institutions(directory, wanted)
 
 
 def filter_years(spark, data_dir, years=(2023, 2024)):

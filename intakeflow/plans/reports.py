@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from intakeflow.operators import flow, funnel, geography, process, quality, ranking
 from intakeflow.operators.applications import collapse_events
 from intakeflow.operators.common import join_null_safe, materialise
-from intakeflow.operators.enrich import with_school_year
+from intakeflow.operators.enrich import with_school_year, with_school_year_simple
 from intakeflow.schema import INSTITUTION
 
 
@@ -63,12 +63,16 @@ def status_flow_table(bundle: StatusFlow) -> DataFrame:
 def institution_scorecard(events: DataFrame, apps: DataFrame | None = None,
                           good_quality: float = 80.0, high_conversion: float = 70.0,
                           medium_conversion: float = 50.0, large_size: int = 500,
-                          medium_size: int = 100) -> DataFrame:
+                          medium_size: int = 100, scores: DataFrame | None = None) -> DataFrame:
     """Verdicts per institution on quality, conversion, size and whether
-    multiple applications convert better than single ones."""
+    multiple applications convert better than single ones.
+
+    ``apps`` and ``scores`` are the collapsed events and quality scores when they
+    are known already."""
     e = events if "schooljaar_afgeleid" in events.columns else with_school_year(events)
     apps = apps if apps is not None else collapse_events(e)
-    q = quality.quality_score(e, by=[INSTITUTION]).select(INSTITUTION, "overall_score")
+    scores = scores if scores is not None else quality.quality_score(e, by=[INSTITUTION])
+    q = scores.select(INSTITUTION, "overall_score")
     s = funnel.institution_stats(apps)
     p = funnel.conversion_by_pattern(apps, by=[INSTITUTION])
     multi = (p.groupBy(INSTITUTION).agg(
@@ -96,26 +100,29 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
                               ) -> dict[str, DataFrame]:
     """All report tables, each keyed by institution.
 
-    Status flow and geography use ``year``; the rest spans all years.
+    Status flow and geography use ``year``; the rest spans all years.  Tables that
+    come from the same rows share one stored intermediate: quality from counts per
+    school year, status flow from entries per week, conversion from applications.
     """
-    e = with_school_year(events)
+    e = with_school_year(with_school_year_simple(events, "schooljaar_eenvoudig"))
+    checks = quality.quality_tables(e, [INSTITUTION])
     f = flow.flow_events(e, year)
-    entries = flow.weekly_status_entries(f)
-    transitions = flow.status_transitions(f, by=[INSTITUTION])
+    entries = materialise(flow.weekly_status_entries(f))
+    transitions = materialise(flow.status_transitions(f, by=[INSTITUTION]))
     # Applications and the postcode distribution feed several tables each.
     apps = materialise(collapse_events(e, keep_dates=False))
     dist = materialise(geography.postcode_distribution(e))
     swp = geography.share_with_population(dist, areas)
     return {
         "totals": funnel.institution_stats(apps),
-        "quality": quality.quality_score(e, by=[INSTITUTION]),
-        "postcode_quality": quality.postcode_quality(e, by=[INSTITUTION]),
+        **checks,
         "patterns": funnel.conversion_by_pattern(apps, by=[INSTITUTION]),
+        "conversion_by_count": funnel.conversion_by_count(apps, by=[INSTITUTION]),
         "timing": funnel.monthly_activity(e, by=[INSTITUTION]),
         "status_flow": flow.weekly_status_stock(entries, transitions, by=[INSTITUTION]),
         "new_statuses": new_statuses(entries, by=[INSTITUTION]),
         "transitions": transitions,
-        "missing_values": quality.missing_values(e, by=[INSTITUTION]),
+        "month_start_weeks": flow.month_start_weeks(entries, by=[INSTITUTION]),
         "top_postcodes": ranking.top_postcodes(dist),
         "leading_postcode": ranking.leading_postcode(dist),
         "strongholds": ranking.small_area_strongholds(swp),
@@ -123,14 +130,19 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
         "catchment": geography.catchment_summary(dist),
         "concentration": geography.catchment_concentration(dist),
         "population_correlation": geography.population_correlation(swp),
-        "scorecard": institution_scorecard(e, apps),
+        "area_coverage": geography.area_coverage(dist, areas, year),
+        "scorecard": institution_scorecard(e, apps, scores=checks["quality"]),
     }
 
 
 # What identifies a row of each report table besides the institution.
 REPORT_KEYS = {
     "postcode_quality": ["schooljaar"],
+    "school_year_shares": ["schooljaar", "schooljaar_afgeleid"],
     "patterns": ["pattern_type"],
+    "conversion_by_count": ["schooljaar", "applications_total_number"],
+    "month_start_weeks": ["academic_month"],
+    "area_coverage": ["postcode"],
     "timing": ["schooljaar", "academic_month"],
     "status_flow": ["academic_week", "academic_month", "status"],
     "new_statuses": ["academic_week", "academic_month", "status"],
@@ -160,18 +172,19 @@ def report_long(tables: dict[str, DataFrame], keys: dict[str, list] | None = Non
         row_key = F.concat_ws("|", *[F.concat(F.lit(f"{c}="), F.coalesce(
             F.col(c).cast("string"), F.lit("NA"))) for c in labels])
         metrics = [f for f in df.schema.fields if f.name not in (INSTITUTION, *labels)]
-        for texts in (False, True):
-            kind, target = ("string", "text") if texts else ("double", "value")
-            chosen = [f.name for f in metrics if isinstance(f.dataType, T.StringType) == texts]
-            if chosen:
-                cast = df.select(INSTITUTION, row_key.alias("row_key"),
-                                 *[F.col(m).cast(kind).alias(m) for m in chosen])
-                parts.append(cast.unpivot([INSTITUTION, "row_key"], chosen, "metric", target)
-                             .withColumn("table_name", F.lit(name)))
+        cells = []
+        for f in metrics:
+            is_text = isinstance(f.dataType, T.StringType)
+            cells.append(F.struct(
+                F.lit(f.name).alias("metric"),
+                (F.lit(None) if is_text else F.col(f.name)).cast("double").alias("value"),
+                (F.col(f.name) if is_text else F.lit(None)).cast("string").alias("text")))
+        parts.append(df.select(INSTITUTION, F.lit(name).alias("table_name"), row_key.alias("row_key"),
+                               F.inline(F.array(*cells))))
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out.select(INSTITUTION, "table_name", "row_key", "metric", "value", "text")
+        out = out.unionByName(part)
+    return out
 
 
 def write_report_tables(tables: dict[str, DataFrame], output_dir: str) -> None:
@@ -223,4 +236,4 @@ def demo_extract(spark: SparkSession, events: DataFrame, output_dir: str, years=
                                   "bsnhash", programme, seed + 1)
     write_delimited(shuffled.select(*[c for c in EVENT_SCHEMA.fieldNames()]), output_dir)
     return read_delimited(spark, output_dir, sep=",", schema=EVENT_SCHEMA, decimal=".",
-                          grouping=None)
+                          grouping=None, exact=True)

@@ -109,7 +109,7 @@ def _european_number(text: Column, decimal: str, grouping: str | None) -> Column
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
                    schema: T.StructType | None = None, decimal: str = ",",
                    grouping: str | None = ".", null_tokens=("NA", "NULL"),
-                   with_file_order: bool = False) -> DataFrame:
+                   with_file_order: bool = False, exact: bool = False) -> DataFrame:
     """Delimited text with European defaults.
 
     Every field is read as text, trimmed, and the tokens in ``null_tokens``
@@ -119,16 +119,19 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool
     header gives an empty table and a warning.  ``with_file_order`` keeps
     each row's file path, split start and position within the split (as
     ``_file_path``, ``_file_block_start``, ``_row_in_split``).
+
+    ``exact`` reads what :func:`write_delimited` wrote: texts are neither trimmed
+    nor compared with null tokens, and may hold line breaks.
     """
     if not _exists(spark, path):
         raise FileNotFoundError(f"no such file: {path}")
     raw = (spark.read.option("header", header).option("sep", sep)
-           .option("quote", '"').option("escape", '"')
+           .option("quote", '"').option("escape", '"').option("multiLine", exact)
            .option("mode", "PERMISSIVE").csv(path))
     cols = []
     target = {f.name: f.dataType for f in schema.fields} if schema else {}
     for name in raw.columns:
-        c = _null_tokens(F.col(f"`{name}`"), null_tokens)
+        c = stored_text(F.col(f"`{name}`")) if exact else _null_tokens(F.col(f"`{name}`"), null_tokens)
         dtype = target.get(name)
         if dtype is None or isinstance(dtype, T.StringType):
             cols.append(c.alias(name))
@@ -167,13 +170,26 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("schooljaar",),
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA",
-                    mode: str = "errorifexists") -> None:
-    """Export as delimited text with a header; nulls written as ``NA``,
-    timestamps to the microsecond."""
-    (df.write.mode(mode).option("header", True).option("sep", sep)
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-     .option("nullValue", null_value).option("emptyValue", "").csv(path))
+def stored_text(c: Column) -> Column:
+    """A text as it was before :func:`write_delimited`: ``NA`` is null, and one
+    backslash less stands before a text ``NA``."""
+    return F.when(c.rlike(r"\A\\+NA\z"), F.substring(c, F.lit(2), F.length(c))).when(c == "NA", None).otherwise(
+        F.coalesce(c, F.lit("")))
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Export as delimited text with a header: nulls as ``NA``, timestamps to the
+    microsecond, quotes doubled.
+
+    Texts keep their blanks, commas, quotes and line breaks; a text ``NA`` gets a
+    backslash.  ``read_delimited(..., exact=True)`` gives the same table again.
+    """
+    texts = {name: F.when(F.col(name).rlike(r"\A\\*NA\z"), F.concat(F.lit("\\"), name)).otherwise(F.col(name))
+             for name, kind in df.dtypes if kind == "string"}
+    (df.withColumns(texts).write.mode(mode).option("header", True).option("sep", sep)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", "NA").option("emptyValue", "").csv(path))
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:

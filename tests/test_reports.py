@@ -27,7 +27,7 @@ def test_text_export_keeps_every_typed_value(spark, sf0001, tmp_path):
     typed = ["event_seq", "schooljaar", "version", "begindatum", "createdat", "startmoment"]
     path = str(tmp_path / "events")
     write_delimited(events, path)
-    read = read_delimited(spark, path, sep=",", schema=EVENT_SCHEMA, decimal=".", grouping=None)
+    read = read_delimited(spark, path, sep=",", schema=EVENT_SCHEMA, decimal=".", grouping=None, exact=True)
     assert rows(read.select(typed)) == rows(events.select(typed))
 
 
