@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.operators import (applications, conformance, context, estimates, flow, funnel,
-                                  geography, masking, monitoring, process, quality, ranking, seasons)
+                                  geography, levels, masking, monitoring, patterns, process, quality,
+                                  ranking, seasons, territory)
 from intakeflow.operators import enrich as enr
 from intakeflow.operators.common import materialise
 from intakeflow.plans import refresh, reports
@@ -564,6 +565,24 @@ def application_overlap(spark, data_dir):
     return seasons.application_overlap(_events(spark, data_dir))
 
 
+def intake_breaks(spark, data_dir):
+    return levels.intake_breaks(_events(spark, data_dir))
+
+
+def status_patterns(spark, data_dir):
+    return patterns.status_patterns(_events(spark, data_dir))
+
+
+# ---- territory --------------------------------------------------------------
+
+def population_within_radius(spark, data_dir, year: int = 2024):
+    return territory.population_within_radius(_events(spark, data_dir), _areas(spark, data_dir, True), year)
+
+
+def catchment_regions(spark, data_dir, year: int = 2024):
+    return territory.catchment_regions(_events(spark, data_dir), _areas(spark, data_dir, True), year)
+
+
 # ---- reports ----------------------------------------------------------------
 
 def institution_report_tables(spark, data_dir, year: int = 2024):
