@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.operators import (applications, conformance, context, estimates, flow, funnel,
-                                  geography, levels, masking, monitoring, patterns, process, quality,
-                                  ranking, seasons, territory)
+                                  geography, influence, levels, masking, monitoring, patterns, process,
+                                  quality, ranking, seasons, territory)
 from intakeflow.operators import enrich as enr
 from intakeflow.operators.common import materialise
 from intakeflow.plans import refresh, reports
@@ -565,6 +565,10 @@ def application_overlap(spark, data_dir):
     return seasons.application_overlap(_events(spark, data_dir))
 
 
+def institution_influence(spark, data_dir):
+    return influence.institution_influence(_events(spark, data_dir))
+
+
 def intake_breaks(spark, data_dir):
     return levels.intake_breaks(_events(spark, data_dir))
 
