@@ -19,8 +19,12 @@ BLANK = "▁"
 REAL_BLANK = "\udc81"
 PARTS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# Cells of one lattice block, and characters of text handled together.
+# Characters from which a word is long: text without blanks, for example.
+LONG_WORD = 64
+# Cells of one lattice block, the same for long words, whose many steps are shared
+# by more of them, and characters of text handled together.
 BLOCK_CELLS = 1 << 18
+LONG_BLOCK_CELLS = 1 << 22
 GROUP_CHARS = 1 << 22
 
 
@@ -89,6 +93,27 @@ def _uniform(seeds: np.ndarray, step: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
 
 
+def independent_parts(word: str, vocabulary: Vocabulary) -> list[str]:
+    """Cut a word wherever no piece of the vocabulary reaches across.
+
+    Every segmentation of the word has an edge there, so sampling the parts on
+    their own draws from the same distribution.
+    """
+    codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")
+    value = _hash(codes, np.zeros(len(codes), np.uint64))
+    # How many more pieces reach across each place than across the one before.
+    change = np.zeros(len(codes) + 1, np.int64)
+    for n in range(1, min(len(codes), vocabulary.longest)):
+        value = _hash(codes[n:], value[:-1])
+        start = np.flatnonzero(vocabulary.occurs[value >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(vocabulary.hashes, value[start]), len(vocabulary.hashes) - 1)
+        start = start[vocabulary.hashes[place] == value[start]]
+        change[start + 1] += 1
+        change[start + n + 1] -= 1
+    cuts = [0, *(np.flatnonzero(np.cumsum(change)[1:-1] == 0) + 1).tolist(), len(codes)]
+    return [word[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
 class Lattice:
     """All segmentations of some words, filtered forward.
 
@@ -158,13 +183,17 @@ def encode_texts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary,
     """Sampled piece ids of each text; ``seeds`` holds one number per text.
 
     Pieces never reach over the start of a word, so words are sampled on their
-    own, and each distinct word's lattice is filtered once.
+    own, and each distinct word's lattice is filtered once.  Long words are cut
+    further where that changes no probability.
     """
     index: dict[str, int] = defaultdict()
     index.default_factory = index.__len__
     parts = []
     for text in texts:
         words = PARTS.findall(BLANK + text.replace(BLANK, REAL_BLANK).replace(" ", BLANK))
+        if max(map(len, words)) > LONG_WORD:
+            words = [part for word in words for part in (
+                independent_parts(word, vocabulary) if len(word) > LONG_WORD else (word,))]
         parts.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
     distinct, codes = list(index), np.concatenate(parts)
     counts = np.array([len(words) for words in parts])
@@ -179,12 +208,10 @@ def encode_texts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary,
     found, first = [], 0
     while first < len(by_length):
         # Words of similar lengths share a block of bounded size.
-        last = first + 1
-        while last < len(by_length) and last - first < 1 << 14:
-            size = int(lengths[by_length[last]])
-            if (last - first) * (size + 1) * min(size, vocabulary.longest) > BLOCK_CELLS:
-                break
-            last += 256
+        size = lengths[by_length[first:first + (1 << 14)]]
+        cells = np.arange(1, len(size) + 1) * (size + 1) * np.minimum(size, vocabulary.longest)
+        fits = cells <= np.where(size > LONG_WORD, LONG_BLOCK_CELLS, BLOCK_CELLS)
+        last = first + max(1, len(size) if fits.all() else int(fits.argmin()))
         block = by_length[first:last]
         lattice = Lattice([distinct[i] for i in block], vocabulary, sharpness)
         sizes = bounds[block + 1] - bounds[block]

@@ -71,6 +71,29 @@ def test_segmentations_are_drawn_by_their_probability():
         assert counts.get(ids, 0) / draws == pytest.approx(weight / total, abs=0.015)
 
 
+def test_long_words_are_cut_where_no_piece_reaches_across():
+    vocabulary = pieces.load_vocabulary(tokenizer("piece_bpe_32k.model"))
+    known = {vocabulary.content[i].decode().replace(" ", "▁") for i in vocabulary.ids.tolist()}
+    rng = random.Random(8)
+    for letters in ("abcdeXQ漢字的是", "的一是不了人我在有他这中大来上", "▁a", "\udc81Żq7"):
+        word = "".join(rng.choices(letters, k=300))
+        parts = pieces.independent_parts(word, vocabulary)
+        assert "".join(parts) == word
+        cuts = set(np.cumsum([len(part) for part in parts]).tolist())
+        crossed = {place for start in range(300) for end in range(start + 2, min(300, start + vocabulary.longest) + 1)
+                   if word[start:end] in known for place in range(start + 1, end)}
+        assert cuts == set(range(1, 301)) - crossed
+
+
+def test_texts_without_blanks_are_restored():
+    vocabulary = pieces.load_vocabulary(tokenizer("piece_bpe_32k.model"))
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("的一是不了人我在有他这，。▁", k=30_000)), " " * 3000, "ab" * 2000, "x",
+             *("".join(rng.choices("etaoin", k=rng.randint(60, 70))) for _ in range(300))]
+    ids = pieces.encode_texts(texts, np.arange(len(texts), dtype=np.uint64), vocabulary)
+    assert [pieces.decode(row.tolist(), vocabulary) for row in ids] == texts
+
+
 def test_packing_places_every_token_once(docs):
     path = tokenizer("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
