@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,6 +120,18 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def at_once(*steps: Callable) -> list:
+    """Results of functions that start Spark jobs, run at the same time.
+
+    Jobs that don't need each other share the executors this way; one after the
+    other, each would leave most of them idle during its last tasks.  An error in
+    any step is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def previous_in_order(df: DataFrame, group_keys, order: list, columns, prefix: str = "prev_",
                       position: str = "__pos", step: int = 1) -> DataFrame:
     """Values of the previous row of the same group, for groups of any size.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from intakeflow.operators import flow, funnel, geography, process, quality, ranking
 from intakeflow.operators.applications import collapse_events
-from intakeflow.operators.common import join_null_safe, materialise
+from intakeflow.operators.common import at_once, join_null_safe, materialise
 from intakeflow.operators.enrich import with_school_year, with_school_year_simple
 from intakeflow.schema import INSTITUTION
 
@@ -105,13 +105,14 @@ def institution_report_tables(events: DataFrame, areas: DataFrame, year: int = 2
     school year, status flow from entries per week, conversion from applications.
     """
     e = with_school_year(with_school_year_simple(events, "schooljaar_eenvoudig"))
-    checks = quality.quality_tables(e, [INSTITUTION])
     f = flow.flow_events(e, year)
-    entries = materialise(flow.weekly_status_entries(f))
-    transitions = materialise(flow.status_transitions(f, by=[INSTITUTION]))
-    # Applications and the postcode distribution feed several tables each.
-    apps = materialise(collapse_events(e, keep_dates=False))
-    dist = materialise(geography.postcode_distribution(e))
+    # Each of these reads the log once, and feeds one or more tables.
+    checks, entries, transitions, apps, dist = at_once(
+        lambda: quality.quality_tables(e, [INSTITUTION]),
+        lambda: materialise(flow.weekly_status_entries(f)),
+        lambda: materialise(flow.status_transitions(f, by=[INSTITUTION])),
+        lambda: materialise(collapse_events(e, keep_dates=False)),
+        lambda: materialise(geography.postcode_distribution(e)))
     swp = geography.share_with_population(dist, areas)
     return {
         "totals": funnel.institution_stats(apps),
