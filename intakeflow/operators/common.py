@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -127,8 +127,10 @@ def at_once(*steps: Callable) -> list:
     other, each would leave most of them idle during its last tasks.  An error in
     any step is raised once all have ended.
     """
+    session = SparkSession.active()
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(step)) for step in steps]
+        # Each thread gets its own copy of the session's job properties.
+        started = [pool.submit(inheritable_thread_target(session)(step)) for step in steps]
     return [step.result() for step in started]
 
 
