@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.functions.status import STATUS_RANKS, status_label, status_numeric
 from intakeflow.functions.text import whole_number
-from intakeflow.operators.common import attach_one_row, join_null_safe, pct
+from intakeflow.operators.common import (DEFAULT_HOT_KEYS, HotKeyRule, attach_one_row, has_rows, join_null_safe,
+                                         pct, split_hot)
 from intakeflow.operators.enrich import (PROGRAMME_CODE_INT_SQL, SCHOOL_YEAR_SQL_CTE, STATUS_LABEL_SQL,
                                          STATUS_NUMERIC_SQL, with_school_year)
 from intakeflow.schema import APP_KEYS, INSTITUTION
@@ -70,14 +71,8 @@ def status_snapshot(events: DataFrame) -> DataFrame:
                         pct(F.col("applications"), total).alias("share_pct"))
 
 
-def modelling_snapshots(events: DataFrame) -> DataFrame:
-    """What was known of each application on the first of every month.
-
-    Snapshots run from 1 November before the school year to 1 October in it.  An
-    event is known once it was created.  ``is_enrolled``, the outcome to learn,
-    alone looks ahead.
-    """
-    e = with_school_year(events).where(F.col(YEAR).isNotNull())
+def _monthly_known(e: DataFrame) -> DataFrame:
+    """One row per application and snapshot with what was known by then."""
     month = (F.year("createdat") - F.col(YEAR) + 1) * 12 + F.month("createdat") - 10
     # The first snapshot that knows the event; 13 when none does.
     known_from = F.coalesce(F.greatest(F.least(month + 1, F.lit(MONTHS + 1)), F.lit(1)), F.lit(MONTHS + 1))
@@ -87,23 +82,45 @@ def modelling_snapshots(events: DataFrame) -> DataFrame:
                     F.max(status_numeric(F.col("status"))).alias("_best"),
                     F.max(F.coalesce(F.col("status") == "ENROLLED", F.lit(False))).alias("_enrolled")))
     so_far = Window.partitionBy(*SEASON_KEYS).orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)
-    known = (monthly.withColumns({
+    return (monthly.withColumns({
         "_last": F.max("_last").over(so_far), "_first_day": F.min("_first_day").over(so_far),
         "_best": F.max("_best").over(so_far),
         "is_enrolled": F.max("_enrolled").over(Window.partitionBy(*SEASON_KEYS)),
         "_months": _until_next(SEASON_KEYS, "_month", MONTHS + 1)})
-        .withColumn("_month", F.explode("_months")).where(F.col("_month") <= MONTHS))
+        .select(*SEASON_KEYS, F.col("_last.status").alias("last_status"), "_first_day", "_best", "is_enrolled",
+                F.explode("_months").alias("_month")).where(F.col("_month") <= MONTHS))
+
+
+def modelling_snapshots(events: DataFrame, hot: HotKeyRule = DEFAULT_HOT_KEYS) -> DataFrame:
+    """What was known of each application on the first of every month.
+
+    Snapshots run from 1 November before the school year to 1 October in it.  An
+    event is known once it was created.  ``is_enrolled``, the outcome to learn,
+    alone looks ahead.
+
+    The events of an ordinary student's season are brought together once, and all
+    later steps stay there.  Seasons without a student id, or with a very large
+    number of events, are spread over tasks by application instead.
+    """
+    e = with_school_year(events).where(F.col(YEAR).isNotNull()).select(
+        *SEASON_KEYS, "event_seq", "status", "begindatum", "createdat")
+    ordinary, large = split_hot(e, ["bsnhash", YEAR], hot)
     # How many of the student's applications have each best rank: a fixed number
     # of counts, however many applications share a student id.
     ranks = range(max(STATUS_RANKS.values()) + 1)
     student = ["bsnhash", YEAR, "_month"]
-    others = known.groupBy(*student).agg(
-        F.array(*[F.count_if(F.col("_best") == rank) for rank in ranks]).alias("_with_rank"))
-    joined = join_null_safe(known, others, student)
+    counts = [F.count_if(F.col("_best") == rank) for rank in ranks]
+    same_month = Window.partitionBy(*student)
+    joined = _monthly_known(ordinary.repartition("bsnhash", YEAR)).withColumn(
+        "_with_rank", F.array(*[count.over(same_month) for count in counts]))
+    if has_rows(large):
+        known = _monthly_known(large)
+        others = known.groupBy(*student).agg(F.array(*counts).alias("_with_rank"))
+        joined = joined.unionByName(join_null_safe(known, others, student))
     left = [F.when(F.col("_with_rank")[rank] > (F.col("_best") == rank).cast("int"), rank) for rank in ranks]
     snapshot = F.to_date(F.add_months(_season_start(), F.col("_month")))
     return joined.select(
-        *SEASON_KEYS, snapshot.alias("snapshot_date"), F.col("_last.status").alias("last_status"),
+        *SEASON_KEYS, snapshot.alias("snapshot_date"), "last_status",
         F.datediff(snapshot, "_first_day").alias("days_open"),
         (F.aggregate("_with_rank", F.lit(0).cast("long"), lambda a, b: a + b) - 1).alias("other_applications"),
         F.coalesce(F.greatest(*left), F.lit(0)).alias("best_other_status"), "is_enrolled")

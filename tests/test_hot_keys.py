@@ -5,6 +5,7 @@ the log."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from intakeflow.operators import context, flow, process
 from intakeflow.operators.common import HotKeyRule, split_hot
 from intakeflow.operators.enrich import with_school_year
+from intakeflow.operators.seasons import modelling_snapshots
 from intakeflow.sources.tables import load_events, table_path
 from tests.builders import events
 
@@ -97,3 +99,15 @@ def test_case_steps_on_hot_path_equal_windows(spark, odd_dir, which):
     log = process.process_log(process.case_key(e))
     same_rows(process.activity_log(log, ALL_HOT), process.activity_log(log))
     same_rows(process.process_edges(log, ALL_HOT), process.process_edges(log))
+
+
+@pytest.mark.parametrize("which", ["loud", "odd"])
+def test_snapshots_on_hot_path_equal_windows(spark, odd_dir, which):
+    e = one_loud_student(spark) if which == "loud" else load_events(spark, table_path(odd_dir, "status_events"))
+    same_rows(modelling_snapshots(e), modelling_snapshots(e, ALL_HOT))
+
+
+def test_snapshots_move_ordinary_students_once(spark):
+    e = one_loud_student(spark).where("bsnhash is not null")
+    plan = modelling_snapshots(e)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange\b", plan)) == 1
