@@ -206,11 +206,13 @@ def merge_extract(stored: DataFrame, extract_events: DataFrame) -> tuple[DataFra
     first = (ext.groupBy("_key")
              .agg(F.min(F.struct("file_name", "line_no", *payload)).alias("_first"))
              .select("_key", "_first.*"))
-    years = ext.select("schooljaar").distinct()
+    # A handful of years: sent to every task, so the log is not dealt out by year.
+    years = F.broadcast(ext.select("schooljaar").distinct())
     relevant = stored.join(years, stored["schooljaar"].eqNullSafe(years["schooljaar"]),
                            "left_semi")
     stored_keys = relevant.select(_row_key(relevant).alias("_key"))
-    new = first.join(stored_keys, "_key", "left_anti").drop("_key")
+    # The keys are as many as the stored events, so they are never broadcast.
+    new = first.join(stored_keys.hint("merge"), "_key", "left_anti").drop("_key")
     top = stored.agg(F.coalesce(F.max("event_seq"), F.lit(0)).alias("_top"))
     added = (number_in_file_order(attach_one_row(new, top), "event_seq", F.col("_top"))
              .drop("_top"))

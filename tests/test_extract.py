@@ -155,6 +155,20 @@ def test_missing_and_empty_extract(spark, tmp_path):
     assert any("no lines" in str(w.message) for w in caught)
 
 
+def test_merge_does_not_deal_the_log_out_by_year(spark, sf0001):
+    # A school year's events would all go to one task.
+    stored = load_events(spark, table_path(sf0001, "status_events"))
+    extract = ingest_extract(spark.read.parquet(table_path(sf0001, "extract_lines"))).events
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, added = merge_extract(stored, extract)
+        plan = added._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not re.search(r"hashpartitioning\(coalesce\(schooljaar", plan)
+
+
 def test_merge_is_idempotent(spark, sf0001):
     stored = load_events(spark, table_path(sf0001, "status_events"))
     extract = ingest_extract(spark.read.parquet(table_path(sf0001, "extract_lines"))).events
