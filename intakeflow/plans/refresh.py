@@ -61,12 +61,15 @@ def _read_parts(spark: SparkSession, path: str, parts: dict[str, str]) -> DataFr
     return spark.read.option("basePath", rows).parquet(*folders).drop("table_version", "table_part")
 
 
-def _write(spark: SparkSession, path: str, version: str, rows: DataFrame, buckets: int,
+def _placed(rows: DataFrame, buckets: int) -> DataFrame:
+    """The rows brought together by part: a small part gets one file, a large one several."""
+    return rows.withColumn("table_part", _part(buckets)).hint("rebalance", "table_part")
+
+
+def _write(spark: SparkSession, path: str, version: str, placed: DataFrame,
            kept: dict[str, str], renewed: list[str] | None = None) -> None:
     """Write a version's rows, and then the list of parts that makes them current."""
     folder = os.path.join(path, "rows", f"table_version={version}")
-    # Rebalancing gives a small part one file and spreads a large one over several.
-    placed = rows.withColumn("table_part", _part(buckets)).hint("rebalance", "table_part")
     placed.write.partitionBy("table_part").parquet(folder)
     if renewed is None:
         renewed = [row["table_part"] for row in spark.read.parquet(folder).select("table_part").distinct().collect()]
@@ -86,10 +89,12 @@ def create_table(events: DataFrame, programmes: DataFrame, institutions: DataFra
     deliveries need the same number.
     """
     spark = events.sparkSession
-    rows = student_context(enriched_events(events.select(*EVENT_COLUMNS), programmes, institutions)).withColumns(
+    # Columns that depend on one event only are added last, so they are not moved.
+    placed = enriched_events(_placed(student_context(events.select(*EVENT_COLUMNS)), buckets), programmes, institutions)
+    rows = placed.withColumns(
         {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int"),
          "refreshed_by": F.lit(None).cast("string")})
-    _write(spark, path, _next_version(None), rows, buckets, {})
+    _write(spark, path, _next_version(None), rows, {})
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -127,6 +132,6 @@ def refresh_table(delivered: DataFrame, programmes: DataFrame, institutions: Dat
         stored = _read_parts(spark, path, known)
         new = join_null_safe(stored, touched, SY_KEYS, "left_semi").select(*added.columns).unionByName(added)
         copied = join_null_safe(stored, touched, SY_KEYS, "left_anti")
-    rows = student_context(enriched_events(new, programmes, institutions)).withColumn("refreshed_by", F.lit(version))
+    rows = enriched_events(student_context(new), programmes, institutions).withColumn("refreshed_by", F.lit(version))
     rows = rows.unionByName(copied) if copied is not None else rows
-    _write(spark, path, version, rows, buckets, current, renewed)
+    _write(spark, path, version, _placed(rows, buckets), current, renewed)

@@ -86,7 +86,9 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
     lines = lines.dropDuplicates(["file_name", "line_no"])
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", F.col("line").alias("_header_line"),
-                       F.transform(F.split("line", ","), lambda h: F.trim(h)).alias("_header")))
+                       F.transform(F.split("line", ","), lambda h: F.trim(h)).alias("_header"))
+               # Where each column stands, found once for a file; 0 when it is missing.
+               .withColumn("_places", F.array(*[F.array_position("_header", name) for name in EVENT_PAYLOAD_COLUMNS])))
     # Lines of a file whose first line is missing have no header to read them by.
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     blank = F.trim("line") == ""
@@ -101,10 +103,10 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
     fields = F.when(F.col("line").contains('"'), quoted).otherwise(plain)
     body = _computed_once(body, {"_fields": fields})
     raw_cols = {}
-    for name, _ in EVENT_FIELDS[1:]:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        value = F.try_element_at(F.col("_fields"), pos)
-        raw_cols[f"_raw_{name}"] = F.when((pos > 0) & ~value.isin(*NULL_TOKENS), value)
+    for i, name in enumerate(EVENT_PAYLOAD_COLUMNS):
+        place = F.col("_places")[i].cast("int")
+        value = F.when(place > 0, F.try_element_at("_fields", place))
+        raw_cols[f"_raw_{name}"] = F.when(~value.isin(*NULL_TOKENS), value)
     body = _computed_once(body, raw_cols)
     typed_cols, bad_tests = {}, []
     for name, dtype in EVENT_FIELDS[1:]:
@@ -113,7 +115,10 @@ def ingest_extract(lines: DataFrame) -> ExtractResult:
         typed_cols[name] = typed
         if dtype.typeName() != "string":
             bad_tests.append((name, raw.isNotNull() & typed.isNull()))
-    body = _computed_once(body, typed_cols)
+    # One short step for each parsed column runs faster than one long step for all.
+    for name, _ in bad_tests:
+        body = _computed_once(body, {name: typed_cols.pop(name)})
+    body = body.withColumns(typed_cols)
     count_ok = F.size("_fields") == F.size("_header")
     reason = F.when(F.col("_header").isNull(), "no_header").when(~count_ok, F.concat(F.lit("field_count:"), F.size("_fields").cast("string"),
                                         F.lit("/"), F.size("_header").cast("string")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from intakeflow.sources.extract import ingest_extract, merge_extract, read_extract_lines
 from intakeflow.sources.tables import load_events, table_path
+from tests.builders import events
 
 INT_COLS = {"schooljaar", "version"}
 TS_COLS = {"begindatum", "createdat"}
@@ -155,18 +156,30 @@ def test_missing_and_empty_extract(spark, tmp_path):
     assert any("no lines" in str(w.message) for w in caught)
 
 
-def test_merge_does_not_deal_the_log_out_by_year(spark, sf0001):
+def test_columns_are_looked_up_once_for_a_file(spark):
+    # Searching the header for every column of every line took most of the parsing time.
+    lines = spark.createDataFrame([("f.csv", 1, "begindatum,bsnhash"), ("f.csv", 2, "2024-01-02,a")],
+                                  "file_name string, line_no int, line string")
+    found = ingest_extract(lines).events
+    per_line = [step for step in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate" in step]
+    assert per_line and not any("array_position" in step for step in per_line)
+    assert [tuple(r) for r in found.select("bsnhash", "begindatum", "status").collect()] == [
+        ("a", dt.datetime(2024, 1, 2), None)]
+
+
+def test_merge_does_not_deal_the_log_out_by_year(spark):
     # A school year's events would all go to one task.
-    stored = load_events(spark, table_path(sf0001, "status_events"))
-    extract = ingest_extract(spark.read.parquet(table_path(sf0001, "extract_lines"))).events
+    stored = events(spark, [dict(event_seq=i, bsnhash=f"s{i}", schooljaar=2024) for i in range(3)])
+    delivered = stored.selectExpr("*", "'f.csv' as file_name", "cast(event_seq as int) + 2 as line_no")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        _, added = merge_extract(stored, extract)
+        _, added = merge_extract(stored, delivered)
         plan = added._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert not re.search(r"hashpartitioning\(coalesce\(schooljaar", plan)
+    assert added.count() == 0
 
 
 def test_merge_is_idempotent(spark, sf0001):
