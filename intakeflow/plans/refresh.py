@@ -72,7 +72,9 @@ def _write(spark: SparkSession, path: str, version: str, placed: DataFrame,
     folder = os.path.join(path, "rows", f"table_version={version}")
     placed.write.partitionBy("table_part").parquet(folder)
     if renewed is None:
-        renewed = [row["table_part"] for row in spark.read.parquet(folder).select("table_part").distinct().collect()]
+        # The folders tell the parts, so no row is read again.
+        files = spark.read.parquet(folder).inputFiles()
+        renewed = sorted({os.path.basename(os.path.dirname(file)).removeprefix("table_part=") for file in files})
     _write_list(spark, path, version, kept | dict.fromkeys(renewed, version))
 
 
@@ -130,7 +132,9 @@ def refresh_table(delivered: DataFrame, programmes: DataFrame, institutions: Dat
     known = {part: current[part] for part in renewed if part in current}
     if known:
         stored = _read_parts(spark, path, known)
-        new = join_null_safe(stored, touched, SY_KEYS, "left_semi").select(*added.columns).unionByName(added)
+        # The context goes over these rows several times; stored once, the parts are not searched for them each time.
+        again = materialise(join_null_safe(stored, touched, SY_KEYS, "left_semi").select(*added.columns))
+        new = again.unionByName(added)
         copied = join_null_safe(stored, touched, SY_KEYS, "left_anti")
     rows = enriched_events(student_context(new), programmes, institutions).withColumn("refreshed_by", F.lit(version))
     rows = rows.unionByName(copied) if copied is not None else rows

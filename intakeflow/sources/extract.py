@@ -191,6 +191,23 @@ def number_in_file_order(df: DataFrame, name: str, start: Column,
             .drop("_block", "_offset"))
 
 
+# A delivery covers a few school years.  Up to this many are named in the filter.
+NAMED_YEARS = 50
+
+
+def _of_years(stored: DataFrame, years: DataFrame) -> DataFrame:
+    """The stored events of the given school years; null is a year of its own.
+
+    Named years reach the scan, which skips files and row groups of other years.
+    """
+    found = [row["schooljaar"] for row in years.limit(NAMED_YEARS + 1).collect()]
+    if len(found) > NAMED_YEARS:
+        years = F.broadcast(years)
+        return stored.join(years, stored["schooljaar"].eqNullSafe(years["schooljaar"]), "left_semi")
+    wanted = F.col("schooljaar").isin([year for year in found if year is not None])
+    return stored.where(wanted | F.col("schooljaar").isNull() if None in found else wanted)
+
+
 def merge_extract(stored: DataFrame, extract_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events of an extract that the stored log lacks, with new event_seq.
 
@@ -211,15 +228,13 @@ def merge_extract(stored: DataFrame, extract_events: DataFrame) -> tuple[DataFra
     first = (ext.groupBy("_key")
              .agg(F.min(F.struct("file_name", "line_no", *payload)).alias("_first"))
              .select("_key", "_first.*"))
-    # A handful of years: sent to every task, so the log is not dealt out by year.
-    years = F.broadcast(ext.select("schooljaar").distinct())
-    relevant = stored.join(years, stored["schooljaar"].eqNullSafe(years["schooljaar"]),
-                           "left_semi")
+    relevant = _of_years(stored, ext.select("schooljaar").distinct())
     stored_keys = relevant.select(_row_key(relevant).alias("_key"))
     # The keys are as many as the stored events, so they are never broadcast.
     new = first.join(stored_keys.hint("merge"), "_key", "left_anti").drop("_key")
     top = stored.agg(F.coalesce(F.max("event_seq"), F.lit(0)).alias("_top"))
-    added = (number_in_file_order(attach_one_row(new, top), "event_seq", F.col("_top"))
-             .drop("_top"))
+    # Numbering goes over its input twice, so the largest number comes in afterwards.
+    added = (attach_one_row(number_in_file_order(new, "event_seq", F.lit(0)), top)
+             .withColumn("event_seq", F.col("event_seq") + F.col("_top")).drop("_top"))
     merged = stored.unionByName(added.select(*stored.columns), allowMissingColumns=False)
     return merged, added

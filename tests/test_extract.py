@@ -182,6 +182,28 @@ def test_merge_does_not_deal_the_log_out_by_year(spark):
     assert added.count() == 0
 
 
+def test_merge_reads_the_largest_number_once_and_only_the_delivered_years(spark, tmp_path):
+    rows = [dict(event_seq=i, bsnhash=f"s{i}", schooljaar=year) for i, year in enumerate([2023, 2024, 2024, None, 0])]
+    events(spark, rows).write.parquet(str(tmp_path / "log"))
+    stored = spark.read.parquet(str(tmp_path / "log"))
+    new = [dict(bsnhash="s1", schooljaar=2024), dict(bsnhash="s3", schooljaar=None), dict(bsnhash="s0", schooljaar=2024)]
+    delivered = events(spark, new).selectExpr("*", "'f.csv' as file_name", "cast(substr(bsnhash, 2) as int) + 2 as line_no")
+    _, added = merge_extract(stored, delivered)
+    assert added._jdf.queryExecution().optimizedPlan().toString().count("max(event_seq") == 1
+    filters = re.findall(r"PushedFilters: \[(.*)\]", added._jdf.queryExecution().executedPlan().toString())
+    assert any("schooljaar,2024" in found and "IsNull(schooljaar)" in found for found in filters)
+    assert [(r["bsnhash"], r["event_seq"]) for r in added.collect()] == [("s0", 5)]
+
+
+def test_merge_compares_any_number_of_years(spark):
+    # Made-up years, more than a filter names.
+    stored = events(spark, [dict(event_seq=i, bsnhash="a", schooljaar=i or None) for i in range(60)])
+    delivered = (events(spark, [dict(bsnhash="a", schooljaar=i or None) for i in range(61)])
+                 .selectExpr("*", "'f.csv' as file_name", "coalesce(schooljaar, 0) + 2 as line_no"))
+    _, added = merge_extract(stored, delivered)
+    assert [(r["schooljaar"], r["event_seq"]) for r in added.collect()] == [(60, 60)]
+
+
 def test_merge_is_idempotent(spark, sf0001):
     stored = load_events(spark, table_path(sf0001, "status_events"))
     extract = ingest_extract(spark.read.parquet(table_path(sf0001, "extract_lines"))).events
