close_cases: group the cases once and move each student's events once

Symptom: close_cases read the log four times and shuffled its events twice to find each student's next case.
Evidence: The plan grouped all events by case separately for each of the two closure rules, and removed repeated rows with a full shuffle before both the search for very large students and the ordering by student.
Fix: Order the plain rows, where repeats are neighbours and change nothing, and join the rows at which a student leaves a case with the open cases once for both rules. Where two students share a case id, a cutoff row now names the student of the last event instead of an arbitrary one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 603 s, shuffle 6.12 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.24 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3576 -> 2085 s, shuffle 37.01 -> 15.13 GB, spill 0.00 -> 0.00 GB, read 19.86 -> 13.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1022 -> 680 s, shuffle 7.28 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.24 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -78,12 +78,12 @@ def _steps(log: DataFrame, hot: HotKeyRule) -> DataFrame:
 
 def case_final_status(log: DataFrame) -> DataFrame:
     """Per case: last status (latest time, ties to the largest event_seq),
-    its time, and whether it is final."""
-    last = F.max_by(F.struct("activity", "start"), F.struct("start", "event_seq"))
+    its time and student, and whether it is final."""
+    last = F.max_by(F.struct("activity", "start", "bsnhash"), F.struct("start", "event_seq"))
     return (log.groupBy("case_id")
-            .agg(last.alias("_last"), F.first("bsnhash").alias("bsnhash"),
+            .agg(last.alias("_last"),
                  F.first("case_year").alias("case_year"), F.first("resource").alias("resource"))
-            .select("case_id", "bsnhash", "case_year", "resource",
+            .select("case_id", F.col("_last.bsnhash").alias("bsnhash"), "case_year", "resource",
                     F.col("_last.activity").alias("last_status"),
                     F.col("_last.start").alias("last_date"),
                     is_final(F.col("_last.activity")).alias("is_already_closed")))
@@ -111,40 +111,42 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1,
     Both rules may fire for one case, and a case can be closed several times.
     Added rows sort after real rows at equal times (``is_added`` = 1).
     """
-    final = case_final_status(log)
-    open_cases = final.where(~F.col("is_already_closed"))
-    pairs = log.select("bsnhash", "case_id", "start").distinct()
-    ordinary, hot_rows = split_hot(pairs, ["bsnhash"], hot)
+    open_cases = (case_final_status(log).where(~F.col("is_already_closed"))
+                  .withColumnRenamed("bsnhash", "_last_student"))
+    # Repeated pairs stand next to each other, so the next other case is found with them too.
+    ordinary, hot_rows = split_hot(log.select("bsnhash", "case_id", "start"), ["bsnhash"], hot)
     w = Window.partitionBy("bsnhash").orderBy("start", "case_id")
     nxt = ordinary.withColumns({"_next_case": F.lead("case_id").over(w),
                                 "_next_start": F.lead("start").over(w)})
     if has_rows(hot_rows):
-        unknown = (previous_in_order(hot_rows, ["bsnhash"],
+        unknown = (previous_in_order(hot_rows.distinct(), ["bsnhash"],
                                      [F.col("start").asc(), F.col("case_id").asc()],
                                      ["case_id", "start"], prefix="_n_", position="_pos",
                                      step=-1)
                    .withColumnsRenamed({"_n_case_id": "_next_case", "_n_start": "_next_start"})
                    .drop("_pos"))
         nxt = nxt.unionByName(unknown)
-    nxt = (nxt
-           .where(F.col("_next_case").isNotNull() & (F.col("_next_case") != F.col("case_id"))))
-    switch = (nxt.join(open_cases.select("case_id"), "case_id", "left_semi")
-              .select("case_id", "bsnhash", F.col("_next_start").alias("begindatum"),
-                      F.lit("switch").alias("closure_reason")))
+    # A student leaves a case for another one or for good.  The last event of a case is
+    # always followed by such a leave, so one join with the open cases serves both rules.
+    leaves = nxt.where(F.col("_next_case").isNull() | (F.col("_next_case") != F.col("case_id")))
+    is_last = ((F.col("start") == F.col("last_date"))
+               & F.col("bsnhash").eqNullSafe(F.col("_last_student")))
     cutoff_at = F.make_timestamp_ntz(F.col("case_year"), F.lit(cutoff_month), F.lit(cutoff_day),
                                      F.lit(0), F.lit(0), F.lit(0))
-    cutoff = (open_cases.where(F.col("last_date") < cutoff_at)
-              .select("case_id", "bsnhash", cutoff_at.alias("begindatum"),
-                      F.lit("cutoff").alias("closure_reason")))
-    added = (switch.unionByName(cutoff)
-             .withColumn("status", F.lit("WITHDRAWN"))
-             .select("case_id", "bsnhash", "begindatum", "status", "closure_reason"))
-    case_info = final.select("case_id", "case_year", "resource")
-    added_log = (added.join(case_info, "case_id", "left")
-                 .select(F.lit(None).cast("long").alias("event_seq"), "case_id", "bsnhash",
-                         "case_year", F.col("status").alias("activity"),
-                         F.col("begindatum").alias("start"), "resource",
-                         F.lit(1).alias("is_added")))
+
+    def closure(at, reason):
+        return F.struct(at.alias("begindatum"), F.lit(reason).alias("closure_reason"))
+
+    closures = (leaves.join(open_cases, "case_id")
+                .select("case_id", "bsnhash", "case_year", "resource", F.inline(F.array_compact(F.array(
+                    F.when(F.col("_next_case").isNotNull(), closure(F.col("_next_start"), "switch")),
+                    F.when(is_last & (F.col("last_date") < cutoff_at), closure(cutoff_at, "cutoff"))))))
+                .withColumn("status", F.lit("WITHDRAWN")))
+    added = closures.select("case_id", "bsnhash", "begindatum", "status", "closure_reason")
+    added_log = closures.select(F.lit(None).cast("long").alias("event_seq"), "case_id", "bsnhash",
+                                "case_year", F.col("status").alias("activity"),
+                                F.col("begindatum").alias("start"), "resource",
+                                F.lit(1).alias("is_added"))
     extended = log.unionByName(added_log)
     counts = added.groupBy("closure_reason").agg(F.count(F.lit(1)).alias("added_rows"))
     return ClosedLog(added=added, log=extended, counts=counts)

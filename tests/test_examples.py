@@ -111,6 +111,28 @@ def test_closure_of_open_cases(spark):
     assert closed.log.count() == 6 + 2
 
 
+def test_closures_group_the_cases_once(spark, tmp_path):
+    six_rows(spark).write.parquet(str(tmp_path / "log"))
+    log = process.process_log(process.case_key(spark.read.parquet(str(tmp_path / "log"))))
+    plan = process.close_cases(log).added._jdf.queryExecution().optimizedPlan().toString()
+    # One pass groups events by case, the other orders them by student.
+    assert plan.count("Relation [") == 2
+
+
+def test_closure_of_a_case_with_repeated_events_and_two_students(spark):
+    # A missing student and one called NA get the same case.
+    case = dict(schooljaar=2024, createdat=ts("2024-01-05"), startmoment=day("2024-08-01"), opleidingcode="1",
+                instellingserkenningscode="X")
+    rows = [dict(case, event_seq=seq, bsnhash=student, status=status, begindatum=ts(f"2024-01-{at}"))
+            for seq, student, status, at in [(1, None, "ENROLLED", "08"), (2, "NA", "SUBMITTED", "09"),
+                                             (3, None, "SUBMITTED", "09"), (4, "NA", "RECEIVED", "09")]]
+    rows += [dict(row, event_seq=row["event_seq"] + 4) for row in rows]
+    rows.append(dict(case, event_seq=9, bsnhash="NA", opleidingcode="2", status="ENROLLED", begindatum=ts("2024-01-10")))
+    added = process.close_cases(process.process_log(process.case_key(events(spark, rows)))).added.collect()
+    assert sorted((r["closure_reason"], r["bsnhash"], r["begindatum"]) for r in added) == [
+        ("cutoff", "NA", ts("2024-10-01")), ("switch", "NA", ts("2024-01-10"))]
+
+
 def test_process_graph_and_pruning(spark):
     e = six_rows(spark).withColumn("instellingserkenningscode", F.lit("X"))
     log = process.process_log(process.case_key(e))
