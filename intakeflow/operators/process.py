variant_comparison: count the cases of both years in one pass

Symptom: variant_comparison read the log once for the registered year and again for the repaired year, besides the reads for the closures.
Evidence: Both case keys keep the same events, yet the plan had a scan of the whole log for each count; six scans in all.
Fix: Give each event both case ids, and group and count them together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1009 -> 716 s, shuffle 7.12 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.05 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 4002 -> 2662 s, shuffle 43.07 -> 21.96 GB, spill 0.00 -> 0.00 GB, read 28.86 -> 18.32 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1069 -> 804 s, shuffle 8.73 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.05 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -218,19 +218,23 @@ def variant_comparison(events: DataFrame) -> DataFrame:
     Closures add events to cases that exist, so the last variant needs no log
     of its own.
     """
-    registered = process_log(case_key(events, "schooljaar"))
-    derived = process_log(case_key(events))
-    added = close_cases(derived).added.agg(F.count(F.lit(1)).alias("_added"))
-
-    def summary(log):
-        return log.agg(F.count_distinct("case_id").alias("cases"), F.count(F.lit(1)).alias("events"))
-
-    def variant(name, events):
-        return F.struct(F.lit(name).alias("variant"), "cases", events.alias("events"))
-
-    both = attach_one_row(summary(derived), added).select(F.inline(F.array(
-        variant("derived", F.col("events")), variant("closed", F.col("events") + F.col("_added")))))
-    out = summary(registered).withColumn("variant", F.lit("registered")).unionByName(both)
+    cases = case_key(events)
+    added = close_cases(process_log(cases)).added.agg(F.count(F.lit(1)).alias("_added"))
+    # Both keys keep the same events, so one pass over the log counts the cases of either year.
+    keyed = case_key(cases.withColumnRenamed("case_id", "_derived_id"), "schooljaar")
+    either = keyed.select(F.inline(F.array(
+        F.struct(F.lit(False).alias("repaired"), "case_id"),
+        F.struct(F.lit(True).alias("repaired"), F.col("_derived_id").alias("case_id")))))
+    counted = either.groupBy("repaired", "case_id").agg(F.count(F.lit(1)).alias("events")).agg(
+        F.count_if(~F.col("repaired")).alias("_registered"), F.count_if("repaired").alias("_derived"),
+        F.coalesce(F.sum(F.when(F.col("repaired"), F.col("events"))), F.lit(0)).alias("_events"))
+
+    def variant(name, cases, events):
+        return F.struct(F.lit(name).alias("variant"), F.col(cases).alias("cases"), events.alias("events"))
+
+    out = attach_one_row(counted, added).select(F.inline(F.array(
+        variant("registered", "_registered", F.col("_events")), variant("derived", "_derived", F.col("_events")),
+        variant("closed", "_derived", F.col("_events") + F.col("_added")))))
     return out.select("variant", "cases", "events",
                       rounded(F.col("events") / F.col("cases"), 2).alias("events_per_case"))
 

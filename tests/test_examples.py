@@ -133,6 +133,21 @@ def test_closure_of_a_case_with_repeated_events_and_two_students(spark):
         ("cutoff", "NA", ts("2024-10-01")), ("switch", "NA", ts("2024-01-10"))]
 
 
+def test_variants_are_counted_in_one_pass(spark, tmp_path):
+    # The repaired year joins the cases of the two registered years; rows without a status or time don't count.
+    case = dict(bsnhash="a", createdat=ts("2024-01-05"), startmoment=day("2024-08-01"), opleidingcode="1",
+                instellingserkenningscode="X", status="SUBMITTED", begindatum=ts("2024-01-08"))
+    rows = [dict(case, event_seq=1, schooljaar=2024), dict(case, event_seq=2, schooljaar=0),
+            dict(case, event_seq=3, schooljaar=2024, bsnhash=None), dict(case, event_seq=4, schooljaar=2024, status=None),
+            dict(case, event_seq=5, schooljaar=2024, begindatum=None)]
+    events(spark, rows).write.parquet(str(tmp_path / "log"))
+    found = process.variant_comparison(spark.read.parquet(str(tmp_path / "log")))
+    assert {tuple(r) for r in found.collect()} == {("registered", 3, 3, 1.0), ("derived", 2, 3, 1.5), ("closed", 2, 5, 2.5)}
+    # One pass counts; the other two find the closures (rows without a student are searched apart).
+    known = process.variant_comparison(spark.read.parquet(str(tmp_path / "log")).where("bsnhash is not null"))
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+
+
 def test_process_graph_and_pruning(spark):
     e = six_rows(spark).withColumn("instellingserkenningscode", F.lit("X"))
     log = process.process_log(process.case_key(e))
