close_cases: keep the student on the cutoff rows of a shared case

Symptom: Where a missing student and one called NA share a case id, a cutoff row of close_cases named the student of the case's last event, and no longer the case's first one.
Evidence: A test with such a pair gave the other student than before cases were grouped once.
Fix: Keep the case's student for the cutoff row, and use the last event's student only to find the row that closes the case.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 603 s, shuffle 6.12 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.24 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3576 -> 2085 s, shuffle 37.01 -> 15.13 GB, spill 0.00 -> 0.00 GB, read 19.86 -> 13.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1022 -> 680 s, shuffle 7.28 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.24 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -78,12 +78,16 @@ def _steps(log: DataFrame, hot: HotKeyRule) -> DataFrame:
 
 def case_final_status(log: DataFrame) -> DataFrame:
     """Per case: last status (latest time, ties to the largest event_seq),
-    its time and student, and whether it is final."""
+    its time and student, and whether it is final.
+
+    Ids that differ can give one ``case_id``, as a missing student and one called
+    'NA' do, so ``last_student`` need not be the case's ``bsnhash``."""
     last = F.max_by(F.struct("activity", "start", "bsnhash"), F.struct("start", "event_seq"))
     return (log.groupBy("case_id")
-            .agg(last.alias("_last"),
+            .agg(last.alias("_last"), F.first("bsnhash").alias("bsnhash"),
                  F.first("case_year").alias("case_year"), F.first("resource").alias("resource"))
-            .select("case_id", F.col("_last.bsnhash").alias("bsnhash"), "case_year", "resource",
+            .select("case_id", "bsnhash", "case_year", "resource",
+                    F.col("_last.bsnhash").alias("last_student"),
                     F.col("_last.activity").alias("last_status"),
                     F.col("_last.start").alias("last_date"),
                     is_final(F.col("_last.activity")).alias("is_already_closed")))
@@ -112,7 +116,7 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1,
     Added rows sort after real rows at equal times (``is_added`` = 1).
     """
     open_cases = (case_final_status(log).where(~F.col("is_already_closed"))
-                  .withColumnRenamed("bsnhash", "_last_student"))
+                  .withColumnRenamed("bsnhash", "_case_student"))
     # Repeated pairs stand next to each other, so the next other case is found with them too.
     ordinary, hot_rows = split_hot(log.select("bsnhash", "case_id", "start"), ["bsnhash"], hot)
     w = Window.partitionBy("bsnhash").orderBy("start", "case_id")
@@ -130,17 +134,18 @@ def close_cases(log: DataFrame, cutoff_month: int = 10, cutoff_day: int = 1,
     # always followed by such a leave, so one join with the open cases serves both rules.
     leaves = nxt.where(F.col("_next_case").isNull() | (F.col("_next_case") != F.col("case_id")))
     is_last = ((F.col("start") == F.col("last_date"))
-               & F.col("bsnhash").eqNullSafe(F.col("_last_student")))
+               & F.col("bsnhash").eqNullSafe(F.col("last_student")))
     cutoff_at = F.make_timestamp_ntz(F.col("case_year"), F.lit(cutoff_month), F.lit(cutoff_day),
                                      F.lit(0), F.lit(0), F.lit(0))
 
-    def closure(at, reason):
-        return F.struct(at.alias("begindatum"), F.lit(reason).alias("closure_reason"))
+    def closure(student, at, reason):
+        return F.struct(F.col(student).alias("bsnhash"), at.alias("begindatum"), F.lit(reason).alias("closure_reason"))
 
     closures = (leaves.join(open_cases, "case_id")
-                .select("case_id", "bsnhash", "case_year", "resource", F.inline(F.array_compact(F.array(
-                    F.when(F.col("_next_case").isNotNull(), closure(F.col("_next_start"), "switch")),
-                    F.when(is_last & (F.col("last_date") < cutoff_at), closure(cutoff_at, "cutoff"))))))
+                .select("case_id", "case_year", "resource", F.inline(F.array_compact(F.array(
+                    F.when(F.col("_next_case").isNotNull(), closure("bsnhash", F.col("_next_start"), "switch")),
+                    F.when(is_last & (F.col("last_date") < cutoff_at),
+                           closure("_case_student", cutoff_at, "cutoff"))))))
                 .withColumn("status", F.lit("WITHDRAWN")))
     added = closures.select("case_id", "bsnhash", "begindatum", "status", "closure_reason")
     added_log = closures.select(F.lit(None).cast("long").alias("event_seq"), "case_id", "bsnhash",

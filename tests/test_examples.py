@@ -129,8 +129,18 @@ def test_closure_of_a_case_with_repeated_events_and_two_students(spark):
     rows += [dict(row, event_seq=row["event_seq"] + 4) for row in rows]
     rows.append(dict(case, event_seq=9, bsnhash="NA", opleidingcode="2", status="ENROLLED", begindatum=ts("2024-01-10")))
     added = process.close_cases(process.process_log(process.case_key(events(spark, rows)))).added.collect()
-    assert sorted((r["closure_reason"], r["bsnhash"], r["begindatum"]) for r in added) == [
-        ("cutoff", "NA", ts("2024-10-01")), ("switch", "NA", ts("2024-01-10"))]
+    assert sorted((r["closure_reason"], r["begindatum"]) for r in added) == [
+        ("cutoff", ts("2024-10-01")), ("switch", ts("2024-01-10"))]
+
+
+def test_a_cutoff_names_the_first_student_of_a_shared_case(spark):
+    case = dict(schooljaar=2024, createdat=ts("2024-01-05"), startmoment=day("2024-08-01"), opleidingcode="1",
+                instellingserkenningscode="X", status="SUBMITTED")
+    for first, last in [(None, "NA"), ("NA", None)]:
+        log = events(spark, [dict(case, event_seq=1, bsnhash=first, begindatum=ts("2024-01-08")),
+                             dict(case, event_seq=2, bsnhash=last, begindatum=ts("2024-01-09"))]).coalesce(1)
+        added = process.close_cases(process.process_log(process.case_key(log))).added.collect()
+        assert [(r["closure_reason"], r["bsnhash"]) for r in added] == [("cutoff", first)]
 
 
 def test_variants_are_counted_in_one_pass(spark, tmp_path):
